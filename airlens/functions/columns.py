@@ -26,6 +26,9 @@ LABEL_SEPARATOR = r"\s-\s|\s\("
 # A decimal number as text, optionally signed, with an optional exponent.
 DECIMAL_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
+# A whole number as text, optionally signed.
+INTEGER_TEXT = r"^[+-]?[0-9]+$"
+
 HOUR_MS = 3_600_000
 DAY_MS = 86_400_000
 WINDOW_HOURS = 23
@@ -40,7 +43,8 @@ def integer_id(c) -> Column:
 
     Leading zeros are allowed ('007' -> 7); junk and out-of-range numbers give NULL.
     """
-    return F.trim(_col(c)).try_cast("int")
+    t = F.trim(_col(c))
+    return F.when(t.rlike(INTEGER_TEXT), t.try_cast("int"))
 
 
 def nan_to_null(c) -> Column:
@@ -114,7 +118,7 @@ def haversine_km(lon1, lat1, lon2, lat2) -> Column:
     """Great-circle distance in km on a sphere of radius EARTH_RADIUS_KM, in double."""
     lon1, lat1, lon2, lat2 = (_col(c).cast("double") for c in (lon1, lat1, lon2, lat2))
     p1, p2 = F.radians(lat1), F.radians(lat2)
-    dp = p2 - p1
-    dl = F.radians(lon2) - F.radians(lon1)
+    dp = F.radians(lat2 - lat1)
+    dl = F.radians(lon2 - lon1)
     a = F.pow(F.sin(dp / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dl / 2), 2)
     return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
