@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airlens.operators import catalogs, geocode, readings, reports
+from airlens.operators import catalogs, geocode, insights, quality, readings, reports
 from airlens.sources import tables
 
 
@@ -126,3 +126,118 @@ def sort_cities_by_pollution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sort_cities_by_station_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.sort_cities_by_station_count(stations_per_city(spark, data_dir))
+
+
+# -- analytics --------------------------------------------------------------
+
+# Daily-mean limits per category id used by the exceedance report by default.
+DEFAULT_LIMITS = {"101": 50.0, "104": 25.0}
+
+
+def labelled_city_pollution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.labelled_city_pollution(
+        pollution_per_city_and_category(spark, data_dir), tables.categories(spark, data_dir)
+    )
+
+
+def top_cities_per_pollutant(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.top_cities_per_pollutant(pollution_per_city_and_category(spark, data_dir))
+
+
+def daily_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.daily_coverage(
+        station_snapshot(spark, data_dir), clean_readings(spark, data_dir), run_days(spark, data_dir)
+    )
+
+
+def hourly_category_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.hourly_category_profile(clean_readings(spark, data_dir), station_snapshot(spark, data_dir))
+
+
+def local_day_series_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.local_day_series_average(clean_readings(spark, data_dir))
+
+
+def rolling_week_series_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.rolling_week_series_average(series_daily_average(spark, data_dir))
+
+
+def daily_peak_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.daily_peak_hour(clean_readings(spark, data_dir))
+
+
+def category_day_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.category_day_summary(stations_average_value(spark, data_dir))
+
+
+def station_city_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.station_city_disagreement(station_snapshot(spark, data_dir))
+
+
+def threshold_exceedance_days(spark: SparkSession, data_dir: str,
+                              limits: dict[str, float] | None = None) -> DataFrame:
+    return insights.threshold_exceedance_days(
+        stations_average_value(spark, data_dir), DEFAULT_LIMITS if limits is None else limits
+    )
+
+
+def stations_per_state_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.stations_per_state_rollup(station_snapshot(spark, data_dir), run_days(spark, data_dir))
+
+
+def city_pollution_day_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.city_pollution_day_change(pollution_per_city_and_category(spark, data_dir))
+
+
+def series_activity_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.series_activity_span(clean_readings(spark, data_dir))
+
+
+def approx_series_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.approx_series_per_city(stations_average_value(spark, data_dir))
+
+
+def approx_category_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.approx_category_percentiles(clean_readings(spark, data_dir), station_snapshot(spark, data_dir))
+
+
+# -- data quality -----------------------------------------------------------
+
+def readings_quality_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.readings_quality_by_day(tables.readings(spark, data_dir))
+
+
+def quarantine_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.quarantine_readings(tables.readings(spark, data_dir))
+
+
+def station_catalog_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.station_catalog_issues(tables.stations(spark, data_dir))
+
+
+def series_without_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.series_without_readings(stations_average_value(spark, data_dir))
+
+
+def orphan_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.orphan_readings(clean_readings(spark, data_dir), station_snapshot(spark, data_dir))
+
+
+def series_station_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.series_station_mismatch(tables.series(spark, data_dir), tables.stations(spark, data_dir))
+
+
+def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_deliveries(tables.readings(spark, data_dir))
+
+
+def late_landings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.late_landings(tables.readings(spark, data_dir))
+
+
+def unknown_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.unknown_categories(tables.stations(spark, data_dir), tables.categories(spark, data_dir))
+
+
+def series_uom_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.series_uom_conflicts(tables.series(spark, data_dir), tables.stations(spark, data_dir))
