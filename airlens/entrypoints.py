@@ -10,9 +10,16 @@ date present in the readings.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airlens.operators import catalogs, geocode, insights, quality, readings, reports
+from airlens.plans import jobs
+from airlens.plans.workspace import new_lake
+from airlens.schemas import CLEAN_READINGS, READINGS_BATCH, STATION_AVERAGE
+from airlens.sinks.files import replace_days, replace_each_day
 from airlens.sources import tables
+from airlens.sources.files import read_clean_day as read_day_partition
+from airlens.sources.files import read_days
 
 
 def _run_date(spark: SparkSession, data_dir: str, ds: str | None) -> str | None:
@@ -30,12 +37,12 @@ def run_days(spark: SparkSession, data_dir: str) -> list[str]:
 
 # -- readings ---------------------------------------------------------------
 
-def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return readings.clean_readings(tables.readings(spark, data_dir))
+def clean_readings(spark: SparkSession, data_dir: str, landing: str = "latest") -> DataFrame:
+    return readings.clean_readings(tables.readings(spark, data_dir), landing)
 
 
-def series_daily_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    return readings.series_daily_average(clean_readings(spark, data_dir))
+def series_daily_average(spark: SparkSession, data_dir: str, landing: str = "latest") -> DataFrame:
+    return readings.series_daily_average(clean_readings(spark, data_dir, landing))
 
 
 def filter_day_window(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,14 +105,15 @@ def forward_geocode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- reports ----------------------------------------------------------------
 
-def stations_average_value(spark: SparkSession, data_dir: str) -> DataFrame:
+def stations_average_value(spark: SparkSession, data_dir: str, landing: str = "latest") -> DataFrame:
     return reports.stations_average_value(
-        station_snapshot(spark, data_dir), series_daily_average(spark, data_dir), run_days(spark, data_dir)
+        station_snapshot(spark, data_dir), series_daily_average(spark, data_dir, landing),
+        run_days(spark, data_dir),
     )
 
 
-def pollution_per_city_and_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.pollution_per_city_and_category(stations_average_value(spark, data_dir))
+def pollution_per_city_and_category(spark: SparkSession, data_dir: str, landing: str = "latest") -> DataFrame:
+    return reports.pollution_per_city_and_category(stations_average_value(spark, data_dir, landing))
 
 
 def pollution_per_geocoded_city(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,7 +216,10 @@ def readings_quality_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.quarantine_readings(tables.readings(spark, data_dir))
+    """Validates every run date's latest landing, writing accepted points to the
+    clean readings table and rejects to the quarantine; returns the quarantine."""
+    raw = tables.readings(spark, data_dir)
+    return jobs.validate(spark, raw, new_lake(spark, "quarantine"), readings.run_dates(raw))
 
 
 def station_catalog_issues(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -241,3 +252,116 @@ def unknown_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_uom_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.series_uom_conflicts(tables.series(spark, data_dir), tables.stations(spark, data_dir))
+
+
+# -- files, jobs and the warehouse -----------------------------------------
+#
+# These write into a fresh folder under the session's shared folder
+# (``spark.checkpoint.dir``) and return what they read back.
+
+def _latest_day(spark: SparkSession, data_dir: str) -> str:
+    return readings.latest_run_date(tables.readings(spark, data_dir))
+
+
+def read_clean_day(spark: SparkSession, data_dir: str, ds: str | None = None) -> DataFrame:
+    """Writes clean readings for every run date partitioned by ds, then reads one day."""
+    lake = new_lake(spark, "clean-day")
+    replace_days(clean_readings(spark, data_dir), lake.clean("timeseriesdata"), run_days(spark, data_dir))
+    day = ds or _latest_day(spark, data_dir)
+    return read_day_partition(spark, lake.clean("timeseriesdata"), CLEAN_READINGS, day).select(
+        *CLEAN_READINGS.fieldNames()
+    )
+
+
+def land_raw_json(spark: SparkSession, data_dir: str, ds: str | None = None) -> DataFrame:
+    """Lands a run date's resources as JSON lines; returns the readings folder read back."""
+    day = ds or _latest_day(spark, data_dir)
+    lake = new_lake(spark, "land")
+    jobs.ingest(spark, jobs.Landed.from_folder(spark, data_dir), lake, [day])
+    return read_days(spark, lake.raw("timeseriesdata"), READINGS_BATCH, [day], fmt="json").select(
+        "timeseriesdata_id", "values"
+    )
+
+
+def ingest_day(spark: SparkSession, data_dir: str, ds: str | None = None) -> DataFrame:
+    day = ds or _latest_day(spark, data_dir)
+    return jobs.ingest(spark, jobs.Landed.from_folder(spark, data_dir), new_lake(spark, "ingest"), [day])
+
+
+def clean_day(spark: SparkSession, data_dir: str, ds: str | None = None) -> DataFrame:
+    day = ds or _latest_day(spark, data_dir)
+    landed, lake = jobs.Landed.from_folder(spark, data_dir), new_lake(spark, "clean")
+    jobs.ingest(spark, landed, lake, [day])
+    return jobs.clean(spark, lake, landed.places, [day])
+
+
+def aggregate_day(spark: SparkSession, data_dir: str, ds: str | None = None) -> DataFrame:
+    day = ds or _latest_day(spark, data_dir)
+    landed, lake = jobs.Landed.from_folder(spark, data_dir), new_lake(spark, "aggregate")
+    jobs.ingest(spark, landed, lake, [day])
+    jobs.clean(spark, lake, landed.places, [day])
+    return jobs.aggregate(spark, lake, [day])
+
+
+def daily_run(spark: SparkSession, data_dir: str, ds: str | None = None) -> DataFrame:
+    day = ds or _latest_day(spark, data_dir)
+    return jobs.daily_run(spark, jobs.Landed.from_folder(spark, data_dir), new_lake(spark, "daily"), day)
+
+
+def backfill_range(spark: SparkSession, data_dir: str, first: str | None = None,
+                   last: str | None = None) -> DataFrame:
+    days = run_days(spark, data_dir)
+    return jobs.backfill(
+        spark, jobs.Landed.from_folder(spark, data_dir), new_lake(spark, "backfill"),
+        first or days[0], last or days[-1],
+    )
+
+
+def rerun_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publishes every date from its first landing, then reruns the relanded dates."""
+    landed, lake = jobs.Landed.from_folder(spark, data_dir), new_lake(spark, "rerun")
+    jobs.run(spark, landed, lake, run_days(spark, data_dir), landing="first")
+    jobs.rerun_relanded(spark, landed, lake)
+    return jobs.read_published(spark, lake, "stations_average_value")
+
+
+def publish_stations_per_city(spark: SparkSession, data_dir: str, ds: str | None = None) -> DataFrame:
+    """Publishes report 3 of a run date to files and the warehouse; returns the warehouse rows."""
+    day = ds or _latest_day(spark, data_dir)
+    lake = new_lake(spark, "publish")
+    report = stations_per_city(spark, data_dir).where(F.col("ds") == day)
+    jobs.publish(lake, "stations_per_city", report, [day])
+    return jobs.read_warehouse(spark, lake, "stations_per_city").where(F.col("ds") == day)
+
+
+def warehouse_replace_day(spark: SparkSession, data_dir: str, days: list[str] | None = None) -> DataFrame:
+    """Loads report 2 from first landings, then replaces relanded dates with their latest landing."""
+    lake = new_lake(spark, "warehouse")
+    all_days = run_days(spark, data_dir)
+    name = "pollution_per_city_and_category"
+    lake.warehouse.replace_days(pollution_per_city_and_category(spark, data_dir, "first"), name, all_days)
+    todo = days if days is not None else jobs.relanded_dates(tables.readings(spark, data_dir))
+    if todo:
+        fresh = pollution_per_city_and_category(spark, data_dir).where(F.col("ds").isin(todo))
+        lake.warehouse.replace_days(fresh, name, todo)
+    return jobs.read_warehouse(spark, lake, name)
+
+
+def write_clean_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes clean readings from first landings, rewrites relanded dates, reads all back."""
+    lake = new_lake(spark, "clean-tables")
+    table = lake.clean("timeseriesdata")
+    replace_days(clean_readings(spark, data_dir, "first"), table, run_days(spark, data_dir))
+    again = jobs.relanded_dates(tables.readings(spark, data_dir))
+    if again:
+        replace_days(clean_readings(spark, data_dir).where(F.col("ds").isin(again)), table, again)
+    return read_days(spark, table, CLEAN_READINGS).select(*CLEAN_READINGS.fieldNames())
+
+
+def write_reports_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes report 1 partitioned by ds and category; reads it back."""
+    lake = new_lake(spark, "by-category")
+    table = lake.derived("stations_average_value")
+    replace_each_day(stations_average_value(spark, data_dir), table, run_days(spark, data_dir),
+                     partition_by=("station_category_id",))
+    return spark.read.schema(STATION_AVERAGE).parquet(table).select(*STATION_AVERAGE.fieldNames())

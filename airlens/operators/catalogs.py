@@ -34,10 +34,20 @@ def facet_columns(facets: Column, prefix: str) -> list[Column]:
     return cols
 
 
-def clean_categories(categories: DataFrame, ds: str) -> DataFrame:
+def run_date_column(df: DataFrame, ds: str | None) -> Column:
+    """The run date to stamp: ``ds`` when given, else the input's own ``ds`` column
+    (catalogs landed per run date), else NULL."""
+    if ds is not None:
+        return F.lit(ds).cast("string")
+    if "ds" in df.columns:
+        return F.col("ds").cast("string")
+    return F.lit(None).cast("string")
+
+
+def clean_categories(categories: DataFrame, ds: str | None) -> DataFrame:
     """Category catalog renamed and stamped with the run date, values unchanged."""
     return categories.select(
-        F.col("id").alias("category_id"), F.col("label"), F.lit(ds).alias("ds")
+        F.col("id").alias("category_id"), F.col("label"), run_date_column(categories, ds).alias("ds")
     )
 
 
@@ -67,7 +77,7 @@ def series_coordinates(series: DataFrame) -> DataFrame:
     )
 
 
-def clean_series(series: DataFrame, ds: str) -> DataFrame:
+def clean_series(series: DataFrame, ds: str | None) -> DataFrame:
     """Series catalog flattened and typed into eleven columns for run date ``ds``."""
     coords = F.col("station.geometry.coordinates")
     return series.select(
@@ -80,7 +90,7 @@ def clean_series(series: DataFrame, ds: str) -> DataFrame:
         *[decimal_text_to_float(F.get(coords, i)).alias(f"timeseries_station_coordinates_{n}")
           for i, n in enumerate("xyz")],
         F.col("station.geometry.type").alias("timeseries_station_coordinates_type"),
-        F.lit(ds).alias("ds"),
+        run_date_column(series, ds).alias("ds"),
     )
 
 
@@ -131,8 +141,9 @@ def clean_stations(stations: DataFrame, places: DataFrame, ds: str | None) -> Da
 
     Geocoding runs once per distinct position and once per distinct
     (city, country) pair, against the ``places`` gazetteer, before the series
-    maps are exploded; it never adds or drops a station row.  ``ds=None``
-    leaves the run-date column NULL so callers can stamp many dates.
+    maps are exploded; it never adds or drops a station row.  With
+    ``ds=None`` the input's own ``ds`` column is kept (catalogs landed per run
+    date), or the run date is left NULL for callers that stamp many dates.
     """
     from airlens.operators.geocode import forward_geocode, reverse_geocode
 
@@ -144,6 +155,7 @@ def clean_stations(stations: DataFrame, places: DataFrame, ds: str | None) -> Da
         F.col("type").alias("station_type"),
         "lon", "lat", "z",
         F.col("properties.timeseries").alias("series"),
+        run_date_column(stations, ds).alias("_ds"),
     )
     positions = base.select("lon", "lat").where(F.col("lon").isNotNull() & F.col("lat").isNotNull())
     address = reverse_geocode(positions, places).select(
@@ -170,6 +182,6 @@ def clean_stations(stations: DataFrame, places: DataFrame, ds: str | None) -> Da
         F.col("lon").alias("station_coordinates_lon"),
         F.col("lat").alias("station_coordinates_lat"),
         F.col("z").alias("station_coordinates_z"),
-        F.lit(ds).cast("string").alias("ds"),
+        F.col("_ds").alias("ds"),
     )
     return out.select(*CLEAN_STATION_COLUMNS)

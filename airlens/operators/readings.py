@@ -122,14 +122,21 @@ def clean_points(pts: DataFrame) -> DataFrame:
     )
 
 
-def clean_readings(raw: DataFrame, latest_only: bool = True) -> DataFrame:
-    """One typed row per point of every run date's readings.
-
-    With ``latest_only`` (the default) only each run date's latest landing is
-    read; pass ``False`` when ``raw`` already holds one landing per date.
-    """
-    selected = latest_landing(raw) if latest_only else raw
-    return clean_points(window_points(selected))
+def choose_landing(raw: DataFrame, landing: str = "latest") -> DataFrame:
+    """Rows of one landing per run date: ``latest`` (the default), ``first``,
+    or ``all`` for input that already holds one landing per date."""
+    if landing == "latest":
+        return latest_landing(raw)
+    if landing == "first":
+        return select_landing(raw, first_landings(raw))
+    if landing == "all":
+        return raw
+    raise ValueError(f"unknown landing choice {landing!r}")
+
+
+def clean_readings(raw: DataFrame, landing: str = "latest") -> DataFrame:
+    """One typed row per point of every run date's readings (see ``choose_landing``)."""
+    return clean_points(window_points(choose_landing(raw, landing)))
 
 
 def series_daily_average(clean: DataFrame) -> DataFrame:

@@ -89,6 +89,13 @@ def stations_per_city(clean_stations: DataFrame, days: list[str]) -> DataFrame:
     )
 
 
+def distinct_stations_by_day(report: DataFrame) -> DataFrame:
+    """One row per (ds, station id) of report rows, with one row's address."""
+    return report.groupBy("ds", "station_id").agg(
+        F.min(F.struct("station_geopy_county", "station_geopy_city", "station_geopy_state")).alias("_a")
+    ).select("ds", "station_id", "_a.*")
+
+
 def count_stations_per_city(distinct: DataFrame) -> DataFrame:
     """Report 3 from per-day distinct stations, for inputs that differ per day."""
     return distinct.groupBy(

@@ -84,3 +84,60 @@ CLEAN_STATION_COLUMNS = (
 )
 
 STATION_AVERAGE_COLUMNS = CLEAN_STATION_COLUMNS + ("average_value",)
+
+
+def _clean_station_type(name: str) -> T.DataType:
+    if name == "station_id":
+        return T.LongType()
+    if name in ("station_native_city_lon", "station_native_city_lat", "station_coordinates_lon",
+                "station_coordinates_lat", "station_coordinates_z"):
+        return T.FloatType()
+    return T.StringType()
+
+
+CLEAN_STATIONS = T.StructType([T.StructField(c, _clean_station_type(c)) for c in CLEAN_STATION_COLUMNS])
+
+STATION_AVERAGE = T.StructType(CLEAN_STATIONS.fields + [T.StructField("average_value", T.DoubleType())])
+
+CLEAN_CATEGORIES = T.StructType([
+    T.StructField("category_id", T.StringType()),
+    T.StructField("label", T.StringType()),
+    T.StructField("ds", T.StringType()),
+])
+
+CLEAN_SERIES = T.StructType([
+    T.StructField("timeseries_id", T.IntegerType()),
+    T.StructField("timeseries_label", T.StringType()),
+    T.StructField("timeseries_uom", T.StringType()),
+    T.StructField("timeseries_station_id", T.LongType()),
+    T.StructField("timeseries_station_label", T.StringType()),
+    T.StructField("timeseries_station_type", T.StringType()),
+    T.StructField("timeseries_station_coordinates_x", T.FloatType()),
+    T.StructField("timeseries_station_coordinates_y", T.FloatType()),
+    T.StructField("timeseries_station_coordinates_z", T.FloatType()),
+    T.StructField("timeseries_station_coordinates_type", T.StringType()),
+    T.StructField("ds", T.StringType()),
+])
+
+CITY_POLLUTION = T.StructType([
+    T.StructField("station_native_city", T.StringType()),
+    T.StructField("station_category_id", T.StringType()),
+    T.StructField("ds", T.StringType()),
+    T.StructField("city_average_value", T.DoubleType()),
+])
+
+STATIONS_PER_CITY = T.StructType([
+    T.StructField("station_geopy_county", T.StringType()),
+    T.StructField("station_geopy_city", T.StringType()),
+    T.StructField("station_geopy_state", T.StringType()),
+    T.StructField("ds", T.StringType()),
+    T.StructField("number_of_stations", T.LongType()),
+])
+
+QUARANTINE = T.StructType([
+    T.StructField("ds", T.StringType()),
+    T.StructField("timeseriesdata_id", T.StringType()),
+    T.StructField("reason", T.StringType()),
+    T.StructField("epoch_milliseconds", T.LongType()),
+    T.StructField("value", T.DoubleType()),
+])
