@@ -20,7 +20,7 @@ from airlens.functions import (
 )
 from airlens.operators.catalogs import flatten_series, flatten_stations
 from airlens.operators.common import join_bounded
-from airlens.operators.readings import latest_landing, points
+from airlens.operators.readings import choose_landing, latest_landing, points
 from airlens.schemas import FACETS
 
 SENTINEL = -999.0
@@ -76,15 +76,18 @@ def readings_quality_by_day(raw: DataFrame) -> DataFrame:
     )
 
 
-def validate_readings(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+def validate_readings(raw: DataFrame, landing: str = "latest",
+                      keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """Split the latest landings into accepted clean points and a quarantine.
 
     Returns ``(accepted, quarantine)``.  A whole batch is rejected for a bad
     series id, a NULL array or an empty array; otherwise each point is
     rejected when outside the request window, NULL or NaN, or the sentinel
     -999.  Every landed point ends in exactly one of the two outputs.
+    ``landing`` picks the landing per run date as in ``choose_landing``;
+    ``keep`` names input columns carried to both outputs.
     """
-    latest = latest_landing(raw).withColumn("_sid", integer_id("timeseriesdata_id"))
+    latest = choose_landing(raw, landing).withColumn("_sid", integer_id("timeseriesdata_id"))
     row_reason = (
         F.when(F.col("_sid").isNull(), "bad_id")
         .when(F.col("values").isNull(), "null_batch")
@@ -94,6 +97,7 @@ def validate_readings(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     bad_rows = flagged.where(F.col("_row_reason").isNotNull()).select(
         "ds", "timeseriesdata_id", F.col("_row_reason").alias("reason"),
         F.lit(None).cast("long").alias("epoch_milliseconds"), F.lit(None).cast("double").alias("value"),
+        *keep,
     )
     lo, hi = window_bounds_ms(F.col("ds"))
     pts = points(flagged.where(F.col("_row_reason").isNull()))
@@ -105,7 +109,7 @@ def validate_readings(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     judged = pts.withColumn("reason", point_reason)
     bad_points = judged.where(F.col("reason").isNotNull()).select(
         "ds", "timeseriesdata_id", "reason",
-        F.col("timestamp").alias("epoch_milliseconds"), "value",
+        F.col("timestamp").alias("epoch_milliseconds"), "value", *keep,
     )
     accepted = judged.where(F.col("reason").isNull()).select(
         F.col("_sid").alias("timeseriesdata_id"),
@@ -114,7 +118,7 @@ def validate_readings(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
         epoch_seconds("timestamp").alias("epoch_seconds"),
         utc_text("timestamp").alias("timestamp"),
         F.lit("CET").alias("timezone"),
-        "ds",
+        "ds", *keep,
     )
     return accepted, bad_rows.unionByName(bad_points)
 

@@ -109,8 +109,11 @@ def flatten_readings(raw: DataFrame) -> DataFrame:
     )
 
 
-def clean_points(pts: DataFrame) -> DataFrame:
-    """Typed clean-readings columns over window points (``ds``, id text, timestamp, value)."""
+def clean_points(pts: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed clean-readings columns over window points (``ds``, id text, timestamp, value).
+
+    ``keep`` names input columns carried along after the seven clean columns.
+    """
     return pts.select(
         integer_id("timeseriesdata_id").alias("timeseriesdata_id"),
         F.col("timestamp").alias("epoch_milliseconds"),
@@ -119,6 +122,7 @@ def clean_points(pts: DataFrame) -> DataFrame:
         utc_text("timestamp").alias("timestamp"),
         F.lit(CET_ZONE).alias("timezone"),
         F.col("ds"),
+        *keep,
     )
 
 
