@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airlens.operators import catalogs, geocode, insights, quality, readings, reports
+from airlens.operators import catalogs, colocation, geocode, insights, quality, readings, reports
 from airlens.plans import jobs
-from airlens.plans.workspace import new_lake
+from airlens.plans.workspace import new_lake, shared_folder
 from airlens.schemas import CLEAN_READINGS, READINGS_BATCH, STATION_AVERAGE
 from airlens.sinks.files import replace_days, replace_each_day
 from airlens.sources import tables
@@ -209,6 +209,11 @@ def approx_category_percentiles(spark: SparkSession, data_dir: str) -> DataFrame
     return insights.approx_category_percentiles(clean_readings(spark, data_dir), station_snapshot(spark, data_dir))
 
 
+def colocated_station_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    shared_folder(spark)
+    return colocation.colocated_station_groups(tables.stations(spark, data_dir))
+
+
 # -- data quality -----------------------------------------------------------
 
 def readings_quality_by_day(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,20 +26,23 @@ CELL_DEG = 0.1
 LON_CELLS = int(round(360 / CELL_DEG))
 
 
-def _band(lat):
-    return F.floor((lat + F.lit(90.0)) / F.lit(CELL_DEG)).cast("int")
+def _band(lat, cell_deg: float = CELL_DEG):
+    return F.floor((lat + F.lit(90.0)) / F.lit(cell_deg)).cast("int")
 
 
-def _column(lon):
-    return F.pmod(F.floor((lon + F.lit(180.0)) / F.lit(CELL_DEG)).cast("int"), F.lit(LON_CELLS))
+def _column(lon, cell_deg: float = CELL_DEG):
+    cells = int(round(360 / cell_deg))
+    return F.pmod(F.floor((lon + F.lit(180.0)) / F.lit(cell_deg)).cast("int"), F.lit(cells))
 
 
-def place_cells(places: DataFrame) -> DataFrame:
+def place_cells(places: DataFrame, cell_deg: float = CELL_DEG) -> DataFrame:
     """Each place with the grid cell holding it."""
-    return places.withColumn("_band", _band(F.col("lat"))).withColumn("_col", _column(F.col("lon")))
+    return places.withColumn("_band", _band(F.col("lat").cast("double"), cell_deg)) \
+        .withColumn("_col", _column(F.col("lon").cast("double"), cell_deg))
 
 
-def search_cells(points: DataFrame, radius_km: float, lon: str = "lon", lat: str = "lat") -> DataFrame:
+def search_cells(points: DataFrame, radius_km: float, lon: str = "lon", lat: str = "lat",
+                 cell_deg: float = CELL_DEG) -> DataFrame:
     """Each point once per grid cell its search circle can reach.
 
     Latitude reach is the radius as an angle.  Longitude reach follows from the
@@ -47,6 +50,7 @@ def search_cells(points: DataFrame, radius_km: float, lon: str = "lon", lat: str
     |dlon| <= 2 asin(sin(r / 2R) / cos(phi_max)); when that bound reaches the
     whole circle, every longitude cell is used.
     """
+    lon_cells = int(round(360 / cell_deg))
     ang = radius_km / EARTH_RADIUS_KM
     dlat = math.degrees(ang) * 1.000001 + 1e-9
     la = F.col(lat).cast("double")
@@ -55,13 +59,13 @@ def search_cells(points: DataFrame, radius_km: float, lon: str = "lon", lat: str
     cos_max = F.cos(F.radians(phi_max))
     ratio = F.lit(math.sin(ang / 2)) / cos_max
     dlon = F.when(ratio < 1.0, F.degrees(F.asin(ratio)) * 2 * 1.000001 + 1e-9)
-    first_col = F.floor((lo - dlon + 180.0) / CELL_DEG).cast("int")
-    last_col = F.floor((lo + dlon + 180.0) / CELL_DEG).cast("int")
-    whole = dlon.isNull() | (last_col - first_col + 1 >= LON_CELLS)
-    cols = F.when(whole, F.sequence(F.lit(0), F.lit(LON_CELLS - 1))).otherwise(
-        F.transform(F.sequence(first_col, last_col), lambda c: F.pmod(c, F.lit(LON_CELLS)))
+    first_col = F.floor((lo - dlon + 180.0) / cell_deg).cast("int")
+    last_col = F.floor((lo + dlon + 180.0) / cell_deg).cast("int")
+    whole = dlon.isNull() | (last_col - first_col + 1 >= lon_cells)
+    cols = F.when(whole, F.sequence(F.lit(0), F.lit(lon_cells - 1))).otherwise(
+        F.transform(F.sequence(first_col, last_col), lambda c: F.pmod(c, F.lit(lon_cells)))
     )
-    bands = F.sequence(_band(la - dlat), _band(la + dlat))
+    bands = F.sequence(_band(la - dlat, cell_deg), _band(la + dlat, cell_deg))
     return (
         points.withColumn("_band", F.explode(bands))
         .withColumn("_col", F.explode(cols))
