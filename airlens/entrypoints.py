@@ -9,6 +9,7 @@ date present in the readings.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -367,6 +368,9 @@ def write_reports_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes report 1 partitioned by ds and category; reads it back."""
     lake = new_lake(spark, "by-category")
     table = lake.derived("stations_average_value")
-    replace_each_day(stations_average_value(spark, data_dir), table, run_days(spark, data_dir),
-                     partition_by=("station_category_id",))
+    report = stations_average_value(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        replace_each_day(report, table, run_days(spark, data_dir), partition_by=("station_category_id",))
+    finally:
+        report.unpersist()
     return spark.read.schema(STATION_AVERAGE).parquet(table).select(*STATION_AVERAGE.fieldNames())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,11 +14,13 @@ def join_bounded(big: DataFrame, small: DataFrame, on, how: str = "inner",
                  max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Join ``big`` to ``small``, broadcasting ``small`` only when it is proven small.
 
-    ``small`` must be a cheap aggregate (for example one row per run date).  Its
-    rows are counted first; within ``max_rows`` it is broadcast so ``big`` is
-    never shuffled, beyond that the join falls back to a shuffle join that
+    ``small`` must be a cheap aggregate (for example one row per run date).  It
+    is persisted and counted first, so the count materializes it once and
+    the join reuses it.  Within ``max_rows`` it is broadcast and ``big`` is
+    never shuffled; beyond that the join falls back to a shuffle join that
     adaptive execution can still re-plan.
     """
+    small = small.persist(StorageLevel.MEMORY_AND_DISK)
     if small.count() <= max_rows:
         small = F.broadcast(small)
     return big.join(small, on=on, how=how)

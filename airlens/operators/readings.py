@@ -9,6 +9,7 @@ date's 00:00 UTC, both ends included.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,14 +30,17 @@ def run_dates(raw: DataFrame) -> list[str]:
     """Distinct run dates of a readings table, ascending.
 
     The list has one entry per calendar day of the history, so collecting it
-    is bounded by the date span, not by the data volume.
+    is bounded by the date span, not by the data volume.  It is read from the
+    persisted per-date landing table that landing selection also uses.
     """
-    return [r[0] for r in raw.select("ds").distinct().orderBy("ds").collect() if r[0] is not None]
+    per_day = latest_landings(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    return sorted(r[0] for r in per_day.select("ds").collect() if r[0] is not None)
 
 
 def latest_run_date(raw: DataFrame) -> str | None:
     """Greatest run date of a readings table."""
-    return raw.agg(F.max("ds")).first()[0]
+    days = run_dates(raw)
+    return days[-1] if days else None
 
 
 def landings(raw: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from airlens.operators import catalogs, readings, reports
 from airlens.operators.common import explode_days
 from airlens.operators.quality import validate_readings
 from airlens.plans.workspace import Lake
-from airlens.sinks.files import replace_days
+from airlens.sinks.files import count_days, replace_days
 from airlens.sources import tables
 from airlens.sources.files import read_days
 
@@ -117,12 +117,11 @@ def ingest(spark: SparkSession, landed: Landed, lake: Lake, days: list[str],
     for resource, df in sources.items():
         replace_days(explode_days(df, days), lake.raw(resource), days, fmt="json")
     batches = landed_readings(landed.readings, days, landing)
-    expected = replace_days(batches, lake.raw("timeseriesdata"), days, fmt="json")
+    expected = batches.count()
+    written = replace_days(batches, lake.raw("timeseriesdata"), days, fmt="json")
+    if written.rows != expected:
+        raise LostBatches(f"{expected} readings batches delivered for {days}, {written.rows} landed")
     back = read_days(spark, lake.raw("timeseriesdata"), schemas.READINGS_BATCH, days, fmt="json")
-    got = {r["ds"]: r["n"] for r in back.groupBy("ds").agg(F.count(F.lit(1)).alias("n")).collect()}
-    lost = {d: (n, got.get(d, 0)) for d, n in expected.items() if got.get(d, 0) != n}
-    if lost:
-        raise LostBatches(f"readings batches lost while landing (expected, landed): {lost}")
     return back.select("ds", "timeseriesdata_id", "values")
 
 
@@ -148,7 +147,10 @@ def clean(spark: SparkSession, lake: Lake, places: DataFrame, days: list[str]) -
             read_raw(spark, lake, "timeseriesdata", days), landing="all"
         ),
     }
-    counts = {name: replace_days(df, lake.clean(name), days) for name, df in outputs.items()}
+    counts = {}
+    for name, df in outputs.items():
+        replace_days(df, lake.clean(name), days)
+        counts[name] = count_days(read_clean(spark, lake, name, days), days)
     return _summary(spark, "table_name", counts)
 
 
@@ -168,15 +170,10 @@ def daily_reports(stations: DataFrame, clean_points: DataFrame) -> dict[str, Dat
     }
 
 
-def publish(lake: Lake, name: str, df: DataFrame, days: list[str]) -> dict[str, int]:
+def publish(lake: Lake, name: str, df: DataFrame, days: list[str]) -> None:
     """Write a report's dates to its Parquet folder, then replace them in the warehouse."""
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        counts = replace_days(df, lake.derived(name), days)
-        lake.warehouse.replace_days(df, name, days)
-        return counts
-    finally:
-        df.unpersist()
+    replace_days(df, lake.derived(name), days)
+    lake.warehouse.replace_days(df, name, days)
 
 
 def aggregate(spark: SparkSession, lake: Lake, days: list[str]) -> DataFrame:
@@ -192,9 +189,11 @@ def aggregate(spark: SparkSession, lake: Lake, days: list[str]) -> DataFrame:
     base = outs["stations_average_value"].persist(StorageLevel.MEMORY_AND_DISK)
     try:
         outs = dict(outs, stations_average_value=base)
-        counts = {name: publish(lake, name, outs[name], days) for name in REPORTS}
+        for name in REPORTS:
+            publish(lake, name, outs[name], days)
     finally:
         base.unpersist()
+    counts = {name: count_days(read_published(spark, lake, name, days), days) for name in REPORTS}
     return _summary(spark, "report_name", counts)
 
 

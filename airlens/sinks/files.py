@@ -2,14 +2,18 @@
 
 A run replaces exactly the run dates it produced.  Dates with rows are
 replaced through Spark's dynamic partition overwrite, in one job for any
-number of dates; requested dates whose new output is empty are overwritten
-with an empty partition, so no stale rows of an earlier run survive.
+number of dates; requested dates whose new output is empty are then
+overwritten with an empty partition, so no stale rows of an earlier run
+survive.  Which dates had rows is observed while the rows are written
+(``DataFrame.observe``), so the output is computed once and never cached.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+import uuid
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 
@@ -17,46 +21,55 @@ def day_path(table: str, ds: str) -> str:
     return f"{table.rstrip('/')}/ds={ds}"
 
 
+@dataclass(frozen=True)
+class Written:
+    """What a replacement wrote: the dates that received rows and the row total."""
+
+    days_with_rows: frozenset[str]
+    rows: int
+
+
 def replace_days(df: DataFrame, table: str, days: list[str], fmt: str = "parquet",
-                 partition_by: tuple[str, ...] = ()) -> dict[str, int]:
-    """Replace the partitions of ``days`` in ``table`` with ``df``'s rows.
+                 partition_by: tuple[str, ...] = ()) -> Written:
+    """Replace the partitions of ``days`` in ``table`` with ``df``'s rows of those days.
 
-    ``df`` must carry a string ``ds`` column and hold only rows of ``days``.
-    Returns the number of rows written per day.  The output is persisted
-    while it is counted and written, so the plan runs once.
+    ``df`` carries a string ``ds`` column; its rows of other dates are not
+    written.  Further partition columns in ``partition_by`` split each date.
     """
     days = sorted(set(days))
     out = df.where(F.col("ds").isin(days)) if days else df.where(F.lit(False))
-    out = out.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        counts = {r["ds"]: r["n"] for r in out.groupBy("ds").agg(F.count(F.lit(1)).alias("n")).collect()}
-        if counts:
-            (out.where(F.col("ds").isin(list(counts))).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic")
-             .partitionBy("ds", *partition_by).format(fmt).save(table))
-        empty = [d for d in days if d not in counts]
-        for d in empty:
+    seen = Observation(f"written-{uuid.uuid4().hex}")
+    observed = out.observe(seen, F.collect_set("ds").alias("days"), F.count(F.lit(1)).alias("rows"))
+    (observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("ds", *partition_by).format(fmt).save(table))
+    metrics = seen.get
+    present = frozenset(metrics.get("days") or [])
+    for d in days:
+        if d not in present:
             (out.where(F.lit(False)).drop("ds").write.mode("overwrite")
              .partitionBy(*partition_by).format(fmt).save(day_path(table, d)))
-        return {d: counts.get(d, 0) for d in days}
-    finally:
-        out.unpersist()
+    return Written(present, int(metrics.get("rows") or 0))
 
 
 def replace_each_day(df: DataFrame, table: str, days: list[str], fmt: str = "parquet",
-                     partition_by: tuple[str, ...] = ()) -> dict[str, int]:
+                     partition_by: tuple[str, ...] = ()) -> None:
     """Replace each day's folder as a whole, sub-partitions included.
 
     Used when a day is split further (for example by category): every
     sub-folder of a rerun day is replaced, also those the new output lacks.
+    One write per day; ``df`` should be persisted by the caller when many
+    days are written.
     """
-    days = sorted(set(days))
-    out = df.where(F.col("ds").isin(days)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        counts = {r["ds"]: r["n"] for r in out.groupBy("ds").agg(F.count(F.lit(1)).alias("n")).collect()}
-        for d in days:
-            (out.where(F.col("ds") == d).drop("ds").write.mode("overwrite")
-             .partitionBy(*partition_by).format(fmt).save(day_path(table, d)))
-        return {d: counts.get(d, 0) for d in days}
-    finally:
-        out.unpersist()
+    for d in sorted(set(days)):
+        (df.where(F.col("ds") == d).drop("ds").write.mode("overwrite")
+         .partitionBy(*partition_by).format(fmt).save(day_path(table, d)))
+
+
+def count_days(df: DataFrame, days: list[str]) -> dict[str, int]:
+    """Rows per date of a day-partitioned table read back (0 for absent dates).
+
+    On Parquet this reads only footers: no column data is needed.
+    """
+    counts = {r["ds"]: r["n"] for r in df.where(F.col("ds").isin(days)).groupBy("ds")
+              .agg(F.count(F.lit(1)).alias("n")).collect()}
+    return {d: counts.get(d, 0) for d in sorted(set(days))}

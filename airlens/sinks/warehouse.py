@@ -31,13 +31,13 @@ class Warehouse:
     def table_path(self, name: str) -> str:
         return f"{self.root}/{name.upper()}"
 
-    def replace_days(self, df: DataFrame, name: str, days: list[str]) -> dict[str, int]:
+    def replace_days(self, df: DataFrame, name: str, days: list[str]) -> None:
         """Delete ``days``' rows of table ``name`` and insert ``df``'s rows."""
         days = sorted(set(days))
         stray = df.where(~F.col("ds").isin(days) | F.col("ds").isNull()).limit(1).count()
         if stray:
             raise LoadRejected(f"load for {name.upper()} holds rows outside the dates {days}")
-        return replace_days(df, self.table_path(name), days)
+        replace_days(df, self.table_path(name), days)
 
     def read(self, spark: SparkSession, name: str, schema: T.StructType) -> DataFrame:
         """The whole table; ``schema`` declares ``ds`` as a string."""
