@@ -9,7 +9,6 @@ date present in the readings.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +16,7 @@ from airlens.operators import catalogs, colocation, geocode, insights, quality,
 from airlens.plans import jobs
 from airlens.plans.workspace import new_lake, shared_folder
 from airlens.schemas import CLEAN_READINGS, READINGS_BATCH, STATION_AVERAGE
-from airlens.sinks.files import replace_days, replace_each_day
+from airlens.sinks.files import replace_days, replace_days_with_subpartitions
 from airlens.sources import tables
 from airlens.sources.files import read_clean_day as read_day_partition
 from airlens.sources.files import read_days
@@ -368,9 +367,8 @@ def write_reports_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes report 1 partitioned by ds and category; reads it back."""
     lake = new_lake(spark, "by-category")
     table = lake.derived("stations_average_value")
-    report = stations_average_value(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        replace_each_day(report, table, run_days(spark, data_dir), partition_by=("station_category_id",))
-    finally:
-        report.unpersist()
+    replace_days_with_subpartitions(
+        stations_average_value(spark, data_dir), table, run_days(spark, data_dir),
+        partition_by=("station_category_id",),
+    )
     return spark.read.schema(STATION_AVERAGE).parquet(table).select(*STATION_AVERAGE.fieldNames())

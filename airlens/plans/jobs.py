@@ -172,7 +172,7 @@ def daily_reports(stations: DataFrame, clean_points: DataFrame) -> dict[str, Dat
 
 def publish(lake: Lake, name: str, df: DataFrame, days: list[str]) -> None:
     """Write a report's dates to its Parquet folder, then replace them in the warehouse."""
-    replace_days(df, lake.derived(name), days)
+    replace_days(df, lake.derived(name), days, rebalance=True)
     lake.warehouse.replace_days(df, name, days)
 
 

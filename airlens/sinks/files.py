@@ -13,8 +13,10 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def day_path(table: str, ds: str) -> str:
@@ -29,40 +31,72 @@ class Written:
     rows: int
 
 
+def _rebalanced(df: DataFrame, cols: tuple[str, ...], rebalance: bool) -> DataFrame:
+    # Rows that come out of a shuffle are spread over every date, so each task
+    # would write a file per date; rebalancing by the partition columns lets
+    # adaptive execution group them into files of a sensible size, splitting
+    # large partitions and merging small ones.
+    return df.hint("rebalance", *cols) if rebalance else df
+
+
 def replace_days(df: DataFrame, table: str, days: list[str], fmt: str = "parquet",
-                 partition_by: tuple[str, ...] = ()) -> Written:
+                 partition_by: tuple[str, ...] = (), rebalance: bool = False) -> Written:
     """Replace the partitions of ``days`` in ``table`` with ``df``'s rows of those days.
 
     ``df`` carries a string ``ds`` column; its rows of other dates are not
     written.  Further partition columns in ``partition_by`` split each date.
+    ``rebalance`` suits outputs whose rows are spread over all dates (the
+    result of a shuffle); input already clustered by date is written as is.
     """
     days = sorted(set(days))
     out = df.where(F.col("ds").isin(days)) if days else df.where(F.lit(False))
+    out = _rebalanced(out, ("ds", *partition_by), rebalance)
     seen = Observation(f"written-{uuid.uuid4().hex}")
     observed = out.observe(seen, F.collect_set("ds").alias("days"), F.count(F.lit(1)).alias("rows"))
     (observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("ds", *partition_by).format(fmt).save(table))
     metrics = seen.get
     present = frozenset(metrics.get("days") or [])
-    for d in days:
-        if d not in present:
-            (out.where(F.lit(False)).drop("ds").write.mode("overwrite")
-             .partitionBy(*partition_by).format(fmt).save(day_path(table, d)))
+    empty = [d for d in days if d not in present]
+    for d in sorted(existing_days(df.sparkSession, table, empty, fmt)) if empty else []:
+        (out.where(F.lit(False)).drop("ds").write.mode("overwrite")
+         .partitionBy(*partition_by).format(fmt).save(day_path(table, d)))
     return Written(present, int(metrics.get("rows") or 0))
 
 
-def replace_each_day(df: DataFrame, table: str, days: list[str], fmt: str = "parquet",
-                     partition_by: tuple[str, ...] = ()) -> None:
-    """Replace each day's folder as a whole, sub-partitions included.
+def existing_days(spark: SparkSession, table: str, days: list[str], fmt: str = "parquet") -> set[str]:
+    """The dates among ``days`` that ``table`` already holds a folder for.
+
+    Only partition values are read (folder names and file footers); a table
+    that does not exist yet holds none.
+    """
+    try:
+        held = spark.read.schema(T.StructType([T.StructField("ds", T.StringType())])).format(fmt).load(table)
+        return {r["ds"] for r in held.where(F.col("ds").isin(days)).select("ds").distinct().collect()}
+    except AnalysisException:
+        return set()
+
+
+def replace_days_with_subpartitions(df: DataFrame, table: str, days: list[str], partition_by: tuple[str, ...],
+                                    fmt: str = "parquet") -> Written:
+    """Replace whole days of a table whose days are split further (for example by category).
 
-    Used when a day is split further (for example by category): every
-    sub-folder of a rerun day is replaced, also those the new output lacks.
-    One write per day; ``df`` should be persisted by the caller when many
-    days are written.
+    Every sub-folder of a rerun day is replaced, also those the new output
+    lacks: the folder of each date the table already holds is first
+    overwritten empty by Spark's writer, then all dates' rows are appended
+    in one job.  Readers may see a rerun date empty while the job runs.
     """
-    for d in sorted(set(days)):
-        (df.where(F.col("ds") == d).drop("ds").write.mode("overwrite")
+    days = sorted(set(days))
+    for d in sorted(existing_days(df.sparkSession, table, days, fmt)):
+        (df.where(F.lit(False)).drop("ds").write.mode("overwrite")
          .partitionBy(*partition_by).format(fmt).save(day_path(table, d)))
+    out = df.where(F.col("ds").isin(days)) if days else df.where(F.lit(False))
+    out = _rebalanced(out, ("ds", *partition_by), True)
+    seen = Observation(f"written-{uuid.uuid4().hex}")
+    observed = out.observe(seen, F.collect_set("ds").alias("days"), F.count(F.lit(1)).alias("rows"))
+    observed.write.mode("append").partitionBy("ds", *partition_by).format(fmt).save(table)
+    metrics = seen.get
+    return Written(frozenset(metrics.get("days") or []), int(metrics.get("rows") or 0))
 
 
 def count_days(df: DataFrame, days: list[str]) -> dict[str, int]:

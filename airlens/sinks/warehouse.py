@@ -37,7 +37,7 @@ class Warehouse:
         stray = df.where(~F.col("ds").isin(days) | F.col("ds").isNull()).limit(1).count()
         if stray:
             raise LoadRejected(f"load for {name.upper()} holds rows outside the dates {days}")
-        replace_days(df, self.table_path(name), days)
+        replace_days(df, self.table_path(name), days, rebalance=True)
 
     def read(self, spark: SparkSession, name: str, schema: T.StructType) -> DataFrame:
         """The whole table; ``schema`` declares ``ds`` as a string."""

@@ -122,3 +122,20 @@ def test_reading_one_day_prunes_partitions(spark, small_dir, scratch_dir):
     assert "PartitionFilters: [isnotnull(ds" in plan and days[3] in plan
     assert dict(df.dtypes)["ds"] == "string"
     assert read_clean_day(spark, table, CLEAN_READINGS, "1999-01-01").count() == 0
+
+
+def test_category_rerun_removes_vanished_categories(spark, small_dir, scratch_dir):
+    from airlens.schemas import STATION_AVERAGE
+    from airlens.sinks.files import replace_days_with_subpartitions
+
+    table = f"{scratch_dir}/by_category"
+    report = q.stations_average_value(spark, small_dir)
+    d1, d2 = q.run_days(spark, small_dir)[:2]
+    replace_days_with_subpartitions(report, table, [d1, d2], ("station_category_id",))
+    dropped = report.where(F.col("ds") == d1).select("station_category_id").where(
+        F.col("station_category_id").isNotNull()).first()[0]
+    rerun = report.where(~F.col("station_category_id").eqNullSafe(F.lit(dropped)))
+    replace_days_with_subpartitions(rerun, table, [d1], ("station_category_id",))
+    back = spark.read.schema(STATION_AVERAGE).parquet(table).select(*STATION_AVERAGE.fieldNames())
+    same(back.where(F.col("ds") == d1), rerun.where(F.col("ds") == d1))
+    same(back.where(F.col("ds") == d2), report.where(F.col("ds") == d2))
