@@ -212,7 +212,13 @@ def _value_token(v: Column) -> Column:
 
 def duplicate_deliveries(raw: DataFrame) -> DataFrame:
     """Repeated batches over all landings and repeated points within the latest landing."""
-    rows = raw.groupBy("ds", "landed_at", "timeseriesdata_id", "values").agg(F.count(F.lit(1)).alias("_n")) \
+    # Rows are compared through a 128-bit fingerprint (two independent 64-bit
+    # hashes), so the shuffle carries a few bytes per distinct row instead of
+    # whole batches; -0.0 is folded into 0.0 first, as equality does.
+    pts = F.transform("values", lambda p: F.struct(p["timestamp"], (p["value"] + F.lit(0.0)).alias("value")))
+    h1 = F.xxhash64("ds", "landed_at", "timeseriesdata_id", pts)
+    h2 = F.xxhash64(pts, F.lit("second"), "timeseriesdata_id", "landed_at", "ds")
+    rows = raw.groupBy("ds", h1.alias("_h1"), h2.alias("_h2")).agg(F.count(F.lit(1)).alias("_n")) \
         .groupBy("ds").agg(F.sum(F.col("_n") - 1).cast("long").alias("duplicate_rows"))
     pts = points(latest_landing(raw)).groupBy("ds", "timeseriesdata_id", "timestamp").agg(
         F.count(F.lit(1)).alias("_n"), F.countDistinct(_value_token(F.col("value"))).alias("_v")
