@@ -162,6 +162,10 @@ def hourly_category_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.hourly_category_profile(clean_readings(spark, data_dir), station_snapshot(spark, data_dir))
 
 
+def series_daily_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.series_daily_statistics(clean_readings(spark, data_dir))
+
+
 def local_day_series_average(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.local_day_series_average(clean_readings(spark, data_dir))
 

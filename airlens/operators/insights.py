@@ -106,6 +106,20 @@ def hourly_category_profile(clean: DataFrame, clean_stations: DataFrame) -> Data
     )
 
 
+def series_daily_statistics(clean: DataFrame) -> DataFrame:
+    """Count, least, greatest and mean of the values per (ds, series id), next to report 1's mean.
+
+    NULL values are ignored; groups of only NULL values have count 0 and
+    NULL statistics.  One pass with map-side partial aggregation.
+    """
+    return clean.groupBy("ds", "timeseriesdata_id").agg(
+        F.count("value").alias("readings"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+        F.avg("value").alias("average_value"),
+    )
+
+
 def local_day_series_average(clean: DataFrame) -> DataFrame:
     """Series means over Central European calendar days."""
     return clean.groupBy(

@@ -1,4 +1,7 @@
-"""Column functions and small operators on rows built here, odd cases included."""
+"""Column functions and small operators on rows built here, odd cases included.
+
+All labels, ids, positions and readings here are made up for the tests.
+"""
 
 from __future__ import annotations
 
