@@ -160,3 +160,22 @@ def test_grid_reverse_geocode_equals_brute_force(spark):
     want = _brute_nearest(set(points), places, 10.0)
     assert got == want
     assert any(v is not None for v in want.values()) and any(v is None for v in want.values())
+
+
+def test_results_do_not_depend_on_ansi_mode(spark, odd_dir):
+    from airlens import entrypoints as q
+
+    def rows(name):
+        return sorted(map(repr, getattr(q, name)(spark, odd_dir).collect()))
+
+    names = ["clean_readings", "clean_series", "city_from_label", "stations_average_value", "series_station_mismatch"]
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
+        strict = {n: rows(n) for n in names}
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        lenient = {n: rows(n) for n in names}
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+    for n in names:
+        assert strict[n] == lenient[n], n
