@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,7 +45,11 @@ def read_days(spark: SparkSession, table: str, schema: T.StructType, days: list[
     folders of ``days`` are listed and read.
     """
     full = with_ds(schema)
-    df = spark.read.schema(full).format(fmt).load(table).select(*full.fieldNames())
+    try:
+        df = spark.read.schema(full).format(fmt).load(table).select(*full.fieldNames())
+    except AnalysisException:
+        # A table no run has written to yet holds no rows.
+        return spark.createDataFrame([], full)
     if days is not None:
         df = df.where(F.col("ds").isin(list(days)))
     return df

@@ -139,3 +139,16 @@ def test_category_rerun_removes_vanished_categories(spark, small_dir, scratch_di
     back = spark.read.schema(STATION_AVERAGE).parquet(table).select(*STATION_AVERAGE.fieldNames())
     same(back.where(F.col("ds") == d1), rerun.where(F.col("ds") == d1))
     same(back.where(F.col("ds") == d2), report.where(F.col("ds") == d2))
+
+
+def test_date_without_readings_runs_and_publishes_empty_means(spark, small_dir, scratch_dir):
+    landed = jobs.Landed.from_folder(spark, small_dir)
+    lake = Lake(scratch_dir)
+    day = "2030-01-01"
+    assert jobs.ingest(spark, landed, lake, [day]).count() == 0
+    cleaned = {r["table_name"]: r["rows_written"] for r in jobs.clean(spark, lake, landed.places, [day]).collect()}
+    assert cleaned["timeseriesdata"] == 0 and cleaned["stations"] > 0
+    jobs.aggregate(spark, lake, [day])
+    report = jobs.read_published(spark, lake, "stations_average_value", [day])
+    assert report.count() == cleaned["stations"]
+    assert report.where(F.col("average_value").isNotNull()).count() == 0
