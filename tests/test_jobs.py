@@ -152,3 +152,19 @@ def test_date_without_readings_runs_and_publishes_empty_means(spark, small_dir,
     report = jobs.read_published(spark, lake, "stations_average_value", [day])
     assert report.count() == cleaned["stations"]
     assert report.where(F.col("average_value").isNotNull()).count() == 0
+
+
+def test_validation_routes_every_point_once(spark, odd_dir, scratch_dir):
+    from airlens.functions import integer_id
+    from airlens.operators.readings import latest_landing, points
+
+    raw = tables.readings(spark, odd_dir)
+    days = q.run_days(spark, odd_dir)
+    lake = Lake(scratch_dir)
+    quarantine = jobs.validate(spark, raw, lake, days)
+    accepted = jobs.read_clean(spark, lake, "timeseriesdata", days)
+    good_rows = latest_landing(raw).where(integer_id("timeseriesdata_id").isNotNull())
+    landed_points = points(good_rows).count()
+    point_rejects = quarantine.where(F.col("epoch_milliseconds").isNotNull()).count()
+    assert accepted.count() + point_rejects == landed_points
+    assert accepted.where(F.col("value").isNull() | (F.col("value") == -999)).count() == 0
