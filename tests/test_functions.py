@@ -179,3 +179,18 @@ def test_results_do_not_depend_on_ansi_mode(spark, odd_dir):
         spark.conf.set("spark.sql.ansi.enabled", before)
     for n in names:
         assert strict[n] == lenient[n], n
+
+
+def test_forward_geocode_rules(spark):
+    # Places and pairs made up for the test.
+    places = spark.createDataFrame(
+        [(7, "Oakford", "Ardenia", 4.0, 50.0), (3, " oakford ", "Ardenia", 5.0, 51.0),
+         (1, "Oakford", "Lowlandia", 6.0, 52.0), (9, "Élan", "Ardenia", 7.0, 53.0)],
+        "place_id long, name string, country string, lon double, lat double")
+    pairs = spark.createDataFrame(
+        [("OAKFORD", "Ardenia"), ("Oakford", "ardenia"), ("", "Ardenia"), ("  ", "Ardenia"),
+         ("élan", "Ardenia"), (None, "Ardenia"), ("Oakford", None), ("OAKFORD", "Ardenia")],
+        "station_native_city string, station_geopy_country string")
+    got = {(r[0], r[1]): r[2] for r in geocode.forward_geocode(pairs, places).collect()}
+    assert got == {("OAKFORD", "Ardenia"): 3, ("Oakford", "ardenia"): None, ("", "Ardenia"): None,
+                   ("  ", "Ardenia"): None, ("élan", "Ardenia"): 9}
