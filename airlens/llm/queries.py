@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlens.llm import fingerprints as prints
-from airlens.llm import mixing, quality, simhash, token_files, url_filter, web_archive
+from airlens.llm import mixing, pieces, quality, simhash, suffix_dedup, token_files, url_filter, web_archive
 from airlens.plans.workspace import shared_folder
 
 
@@ -61,3 +61,15 @@ def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
 def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Write every page to WARC archives; return what reading them back gives."""
     return web_archive.archive_pages(_table(spark, folder, "pages"), _new_folder(spark, "archives"))
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document once strings that occur elsewhere are cut out."""
+    return suffix_dedup.removal_report(_table(spark, folder, "documents"))
+
+
+def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """The piece ids of every document."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return pieces.encode(_table(spark, folder, "documents").select("doc_id", "text"), model) \
+        .select("doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), "piece_ids")
