@@ -1,12 +1,12 @@
 """Connected components of an undirected graph held as a table of edges.
 
 Randomised contraction: in every round each node picks the neighbour (or
-itself) with the least random priority as its representative, and the edges
-are rewritten between representatives.  The expected number of nodes shrinks by
-a constant factor each round whatever the shape of the graph, so a long chain
-needs O(log n) rounds, and a node with very many edges costs one partially
-aggregated minimum.  Each round is checkpointed to the shared checkpoint
-folder, so lost executors cost no earlier round.
+itself) with the least hash as its representative, and the edges are rewritten
+between representatives.  The expected number of nodes shrinks by a constant
+factor each round, also along a chain, and a node with very many edges costs one
+partially aggregated minimum.  The node of greatest hash is never picked, so every
+round makes progress.  Rounds are checkpointed to the shared checkpoint folder: lost
+executors cost no earlier round, and plans stay short and alike.
 """
 
 from __future__ import annotations
@@ -24,19 +24,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.select("a", "b").where(F.col("a") != F.col("b"))
     links = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))) \
         .distinct().checkpoint()
-    found = links.select(F.col("a").alias("node"), F.col("a").alias("top")).distinct()
-    step = 0
-    while not links.isEmpty():
-        pick = F.min(F.struct(F.xxhash64("b", F.lit(step)).alias("p"), F.col("b").alias("v")))
-        own = F.struct(F.xxhash64("a", F.lit(step)).alias("p"), F.col("a").alias("v"))
-        chosen = links.groupBy("a").agg(pick.alias("near")) \
-            .select("a", F.least("near", own)["v"].alias("rep")).checkpoint()
-        found = found.join(chosen.withColumnRenamed("a", "top"), "top", "left") \
-            .select("node", F.coalesce("rep", "top").alias("top"))
+    ranked = lambda name: F.struct(F.xxhash64(name).alias("p"), F.col(name).alias("v"))
+    found = None
+    while found is None or not links.isEmpty():
+        chosen = links.groupBy("a").agg(F.min(ranked("b")).alias("near")) \
+            .select("a", F.least("near", ranked("a"))["v"].alias("rep")).checkpoint()
+        if found is None:
+            found = chosen.select(F.col("a").alias("node"), F.col("rep").alias("top"))
+        else:
+            found = found.join(chosen.withColumnRenamed("a", "top"), "top", "left") \
+                .select("node", F.coalesce("rep", "top").alias("top")).checkpoint()
         links = links.join(chosen, "a").select("b", F.col("rep").alias("ra")) \
             .join(chosen.withColumnRenamed("a", "b"), "b") \
             .where(F.col("ra") != F.col("rep")) \
             .select(F.col("ra").alias("a"), F.col("rep").alias("b")).distinct().checkpoint()
-        step += 1
     least = found.groupBy("top").agg(F.min("node").alias("label"))
     return found.join(least, "top").select("node", "label")
