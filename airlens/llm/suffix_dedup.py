@@ -42,10 +42,16 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+_known_powers: dict[int, np.ndarray] = {}
+
+
 def _powers(base: int, count: int) -> np.ndarray:
-    out = np.full(count, base, np.uint64)
-    out[:1] = 1
-    return np.multiply.accumulate(out)
+    """The first powers of ``base``; kept for the texts that follow."""
+    if len(_known_powers.get(base, ())) < count:
+        out = np.full(max(count, 1 << 16), base, np.uint64)
+        out[0] = 1
+        _known_powers[base] = np.multiply.accumulate(out)
+    return _known_powers[base][:count]
 
 
 def anchors(data: bytes, length: int = LENGTH, gram: int = GRAM) -> tuple[np.ndarray, ...]:
@@ -206,11 +212,14 @@ def _with_cut(docs: DataFrame, key: str, text: str, length: int, gram: int) -> D
     fields = "key bigint, segment bigint, at bigint, first bigint, last bigint"
 
     def marked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        names = ["key", "segment", "at", "first", "last"]
         for batch in batches:
-            for k, h, data in batch.itertuples(index=False, name=None):
-                found = pd.DataFrame(dict(zip(["key", "segment", "at", "first", "last"], anchors(data, length, gram))))
-                if len(found):
-                    yield found.assign(k=pd.array([None if pd.isna(k) else int(k)] * len(found), "Int64"), h=h)
+            for low in range(0, len(batch), 1000):
+                some = batch.iloc[low:low + 1000]
+                found = [anchors(data, length, gram) for data in some["_text"]]
+                owner = np.repeat(np.arange(len(some)), [len(f[0]) for f in found])
+                columns = {name: np.concatenate(parts) for name, parts in zip(names, zip(*found))}
+                yield pd.DataFrame(columns).assign(k=some["k"].astype("Int64").array[owner], h=some["h"].array[owner])
 
     # Read three times below, so it is written once, where every executor can read it.
     path = f"{shared_folder(spark).rstrip('/')}/anchors-{uuid.uuid4().hex}"
@@ -225,9 +234,10 @@ def _with_cut(docs: DataFrame, key: str, text: str, length: int, gram: int) -> D
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for data, wanted_here in zip(batch["_text"], batch["wanted"]):
+            for low in range(0, len(batch), 1000):
                 out = [(w["key"], w["segment"], w["at"] - w["first"], w["at"] - w["last"],
-                        data[w["first"]:w["at"]][::-1], data[w["at"]:w["last"] + length]) for w in wanted_here]
+                        data[w["first"]:w["at"]][::-1], data[w["at"]:w["last"] + length])
+                       for data, own in zip(batch["_text"][low:low + 1000], batch["wanted"][low:low + 1000]) for w in own]
                 yield pd.DataFrame(out, columns=["key", "segment", "first", "last", "before", "onward"])
 
     def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
