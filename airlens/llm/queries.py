@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlens.llm import fingerprints as prints
-from airlens.llm import mixing, pieces, quality, simhash, suffix_dedup, token_files, url_filter, web_archive
+from airlens.llm import mixing, passages, pieces, quality, simhash, suffix_dedup, token_files, url_filter, web_archive
 from airlens.plans.workspace import shared_folder
 
 
@@ -73,3 +73,8 @@ def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return pieces.encode(_table(spark, folder, "documents").select("doc_id", "text"), model) \
         .select("doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), "piece_ids")
+
+
+def near_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that share a passage of 50 words or more with another, nearly or exactly."""
+    return passages.near_passages(_table(spark, folder, "documents"))
