@@ -15,7 +15,9 @@ all passages of the least length or more.
 from __future__ import annotations
 
 import uuid
+from collections import Counter
 from collections.abc import Iterator
+from heapq import nsmallest
 
 import numpy as np
 import pandas as pd
@@ -80,22 +82,30 @@ def compare_group(group: list[tuple[np.ndarray, int]], least: int = PASSAGE,
                   similarity: float = SIMILARITY) -> list[tuple[int, int, int, int]]:
     """(member, the member it is a near copy of, first and last offset) for surroundings of one shingle.
 
-    Each member is compared with those before it that stand for themselves and have one of its
-    nearest shingles.  Similar passages differ in few shingles, so one of the nearest on
-    the longer side is common to both.
+    Each member is compared with those before it that stand for themselves, if enough
+    shingles are common to both.  A passage reaches over half its length to one side of the shared
+    shingle, and similar passages differ in few shingles.  So of one more than that
+    many on this side one is common, and the rarest are looked up: a short phrase that
+    many texts have brings no candidates.
     """
-    near = int(least * (1 - similarity) / (1 + similarity)) + 1
+    half = (least - 1) // 2
+    spare = int(least * (1 - similarity) / (1 + similarity)) + 1
+    enough = least - spare + 1
+    sets = [set(own.tolist()) for own, _ in group]
+    seen = Counter(value for own in sets for value in own)
     index: dict[int, list[int]] = {}
     out = []
     for i, (own, at) in enumerate(group):
-        close = np.concatenate((own[max(0, at - near):at], own[at + 1:at + 1 + near])).tolist()
-        for j in dict.fromkeys(j for value in close for j in index.get(value, ())):
-            if reach := _near(own, at, *group[j], least, similarity):
+        sides = (own[max(0, at - half):at].tolist(), own[at + 1:at + 1 + half].tolist())
+        rare = [v for side in sides if len(side) == half for v in nsmallest(spare, side, key=seen.__getitem__)]
+        for j in dict.fromkeys(j for value in rare if seen[value] > 1 for j in index.get(value, ())):
+            if len(sets[i] & sets[j]) >= enough and (reach := _near(own, at, *group[j], least, similarity)):
                 out += [(i, j, *reach), (j, j, *reach)]
                 break
         else:
-            for value in set(own.tolist()) - {int(own[at])}:
-                index.setdefault(value, []).append(i)
+            for value in sets[i]:
+                if seen[value] > 1:
+                    index.setdefault(value, []).append(i)
     return out
 
 
