@@ -2,28 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest side, in rows, that a join ships to every task instead of shuffling.
-BROADCAST_ROW_LIMIT = 200_000
 
+def _literal(value, kind: str) -> str:
+    if value is None:
+        return f"CAST(NULL AS {kind})"
+    if kind == "timestamp":
+        return f"timestamp_micros({value})"
+    text = str(value).replace("\\", "\\\\").replace("'", "\\'")
+    return f"CAST('{text}' AS {kind})"
 
-def join_bounded(big: DataFrame, small: DataFrame, on, how: str = "inner",
-                 max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join ``big`` to ``small``, broadcasting ``small`` only when it is proven small.
 
-    ``small`` must be a cheap aggregate (for example one row per run date).  It
-    is persisted and counted first, so the count materializes it once and
-    the join reuses it.  Within ``max_rows`` it is broadcast and ``big`` is
-    never shuffled; beyond that the join falls back to a shuffle join that
-    adaptive execution can still re-plan.
+def join_per_date(big: DataFrame, small: DataFrame, on, how: str = "inner") -> DataFrame:
+    """Join ``big`` to ``small``, which has one row per run date or landing.
+
+    ``small`` is collected (its size is bounded by the calendar) and put into the plan as
+    constant rows.  Spark then knows its size and broadcasts it by itself, and nothing is
+    cached, so a later query sees what has landed since.  Times travel as microseconds,
+    independent of the session's time zone.
     """
-    small = small.persist(StorageLevel.MEMORY_AND_DISK)
-    if small.count() <= max_rows:
-        small = F.broadcast(small)
-    return big.join(small, on=on, how=how)
+    kinds = dict(small.dtypes)
+    rows = small.select(*[F.unix_micros(c).alias(c) if k == "timestamp" else F.col(c) for c, k in kinds.items()]).collect()
+    if not rows:
+        return big.join(small.sparkSession.createDataFrame([], small.schema), on=on, how=how)
+    values = ", ".join("(" + ", ".join(_literal(v, k) for v, k in zip(row, kinds.values())) + ")" for row in rows)
+    names = ", ".join(f"`{c}`" for c in kinds)
+    return big.join(small.sparkSession.sql(f"SELECT * FROM VALUES {values} AS t({names})"), on=on, how=how)
 
 
 def explode_days(df: DataFrame, days: list[str], name: str = "ds") -> DataFrame:

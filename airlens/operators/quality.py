@@ -19,7 +19,7 @@ from airlens.functions import (
     window_bounds_ms,
 )
 from airlens.operators.catalogs import flatten_series, flatten_stations
-from airlens.operators.common import join_bounded
+from airlens.operators.common import join_per_date
 from airlens.operators.readings import choose_landing, latest_landing, points
 from airlens.schemas import FACETS
 
@@ -243,7 +243,7 @@ def late_landings(raw: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("_rows"),
     ).where(F.col("landings") >= 2)
     ends = per_ds.select("ds", "first_landed_at", "last_landed_at")
-    tagged = join_bounded(raw, ends, on="ds", how="inner").withColumn(
+    tagged = join_per_date(raw, ends, on="ds", how="inner").withColumn(
         "_role",
         F.when(F.col("landed_at") == F.col("first_landed_at"), 1)
         .when(F.col("landed_at") == F.col("last_landed_at"), 2),

@@ -9,7 +9,6 @@ date's 00:00 UTC, both ends included.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,18 +22,17 @@ from airlens.functions import (
     utc_text,
     window_bounds_ms,
 )
-from airlens.operators.common import join_bounded
+from airlens.operators.common import join_per_date
 
 
 def run_dates(raw: DataFrame) -> list[str]:
     """Distinct run dates of a readings table, ascending.
 
     The list has one entry per calendar day of the history, so collecting it
-    is bounded by the date span, not by the data volume.  It is read from the
-    persisted per-date landing table that landing selection also uses.
+    is bounded by the date span, not by the data volume.  Nothing is cached:
+    the next query sees the dates that have landed since.
     """
-    per_day = latest_landings(raw).persist(StorageLevel.MEMORY_AND_DISK)
-    return sorted(r[0] for r in per_day.select("ds").collect() if r[0] is not None)
+    return sorted(r[0] for r in raw.select("ds").distinct().collect() if r[0] is not None)
 
 
 def latest_run_date(raw: DataFrame) -> str | None:
@@ -61,10 +59,10 @@ def first_landings(raw: DataFrame) -> DataFrame:
 def select_landing(raw: DataFrame, chosen: DataFrame) -> DataFrame:
     """Rows of ``raw`` that belong to the landings in ``chosen`` (ds, landed_at).
 
-    ``chosen`` has one row per run date, so it is broadcast and ``raw`` is
-    filtered where it lies, without a shuffle.
+    ``chosen`` has one row per run date; it becomes part of the plan, and ``raw``
+    is filtered where it lies, without a shuffle.
     """
-    return join_bounded(raw, chosen, on=["ds", "landed_at"], how="left_semi")
+    return join_per_date(raw, chosen, on=["ds", "landed_at"], how="left_semi")
 
 
 def latest_landing(raw: DataFrame) -> DataFrame:
