@@ -47,7 +47,9 @@ def read_days(spark: SparkSession, table: str, schema: T.StructType, days: list[
     full = with_ds(schema)
     try:
         df = spark.read.schema(full).format(fmt).load(table).select(*full.fieldNames())
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         # A table no run has written to yet holds no rows.
         return spark.createDataFrame([], full)
     if days is not None:
