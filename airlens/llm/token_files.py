@@ -30,6 +30,9 @@ _ESCAPE = 15
 #: A block is closed once it has this many ids.
 BLOCK_IDS = 1 << 18
 
+#: A private character that stands between words while they are encoded.
+_MARK = "\ue000"
+
 BLOCK_SCHEMA = "doc_ids array<bigint>, lengths array<bigint>, offsets array<bigint>, words binary"
 
 
@@ -38,12 +41,15 @@ def pack(ids: np.ndarray) -> np.ndarray:
     n = len(ids)
     ids = ids.astype(np.uint64)
     step = np.zeros(n, np.int64)  # the selector to use if a word starts here
-    for selector in range(len(COUNTS), 0, -1):
+    widest = int(ids.max(initial=0)).bit_length()
+    starts = np.arange(n)
+    for selector in range(len(COUNTS), 0, -1):  # what fits in fewer bits fits in more
         count = COUNTS[selector - 1]
-        wide = np.concatenate(([0], np.cumsum(ids >> np.uint64(60 // count) != 0)))
-        last = np.minimum(np.arange(n) + count, n)
-        fits = (wide[last] == wide[:n]) & (np.arange(n) + count <= n)
-        step[fits] = selector
+        width = 60 // count
+        starts = starts[:np.searchsorted(starts, n - count, side="right")]
+        for k in range(count if widest > width else 0):
+            starts = starts[ids[starts + k] >> np.uint64(width) == 0]
+        step[starts] = selector
     step[step == 0] = _ESCAPE
     jump = np.array([0, *COUNTS, 1])[step].tolist()
     starts, at = [], 0
@@ -90,7 +96,7 @@ class WordTokenizer:
     A word's ids are kept for the texts that follow, up to ``most`` words.
     """
 
-    def __init__(self, file: str, most: int = 1 << 18):
+    def __init__(self, file: str, most: int = 1 << 20):
         from tokenizers import Tokenizer
 
         self._encoder, self._known, self._most = Tokenizer.from_file(file), {}, most
@@ -101,11 +107,26 @@ class WordTokenizer:
             self._known = {}
         known = self._known
         new = list({word for words in split for word in words if word not in known})
-        for word, found in zip(new, self._encoder.encode_batch_fast(new, add_special_tokens=False)):
-            known[word] = np.array(found.ids, np.uint32).tobytes()
+        for low in range(0, len(new), 4096):
+            self._learn(new[low:low + 4096])
         return [np.frombuffer(b"".join([known[word] for word in words]), np.uint32) for words in split]
 
 
+    def _learn(self, words: list[str]) -> None:
+        """Encode many words as one text, which is cut again at a mark that stands between them."""
+        ids = lambda text: np.array(self._encoder.encode(text, add_special_tokens=False).ids, np.uint32)
+        marked = [word for word in words if _MARK in word]
+        self._known.update((word, ids(word).tobytes()) for word in marked)
+        plain = [word for word in words if _MARK not in word]
+        found, mark = ids("".join(f"{word} {_MARK} " for word in plain)), ids(_MARK)
+        count = len(found) - len(mark) + 1
+        ends = np.flatnonzero(np.all([found[k:k + count] == m for k, m in enumerate(mark)], axis=0)) if plain else []
+        data, at = found.tobytes(), 0
+        for word, end in zip(plain, ends, strict=True):
+            self._known[word] = data[4 * at:4 * int(end)]
+            at = int(end) + len(mark)
+
+
 def write_ids(docs: DataFrame, path: str, file: str, end_id: int, key: str = "doc_id", text: str = "text",
               block_ids: int = BLOCK_IDS) -> None:
     """Encode every text, append ``end_id`` and write the blocks to ``path`` in ascending key order.
