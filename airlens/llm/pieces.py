@@ -25,8 +25,8 @@ _INVERSE = pow(_BASE, -1, 1 << 64)
 #: Log-likelihood of a byte piece; below any path of ordinary pieces.
 _BYTE_SCORE = -100.0
 #: Words whose pieces a task keeps for the texts that follow, and characters in one lattice.
-KNOWN_WORDS = 1 << 19
-LATTICE_CHARS = 1 << 21
+KNOWN_WORDS = 1 << 17
+LATTICE_CHARS = 1 << 18
 
 
 def _powers(base: int, count: int) -> np.ndarray:

@@ -206,10 +206,11 @@ def _cut(data: bytes, starts: list, length: int) -> tuple[bytes, int]:
 def _with_cut(docs: DataFrame, key: str, text: str, length: int, gram: int) -> DataFrame:
     """``docs`` with the bytes of the text (``_text``) and what is left of them (``_cut``)."""
     spark = docs.sparkSession
-    rows = docs.withColumn("_id", F.struct(F.col(key).alias("k"), F.xxhash64(text).alias("h"))) \
-        .withColumn("_text", F.encode(F.coalesce(F.col(text), F.lit("")), "UTF-8"))
-    slim = rows.select("_id.k", "_id.h", "_text")
-    fields = "key bigint, segment bigint, at bigint, first bigint, last bigint"
+    rows = docs.withColumn("_id", F.struct(F.col(key).alias("k"), F.xxhash64(text).alias("h")))
+    data = F.encode(F.coalesce(F.col(text), F.lit("")), "UTF-8").alias("_text")
+    slim = rows.select("_id.k", "_id.h", F.col(text).alias("text"))
+    as_bytes = F.encode("text", "UTF-8").alias("_text")
+    fields = "key bigint, segment bigint, at int, first int, last int"
 
     def marked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         names = ["key", "segment", "at", "first", "last"]
@@ -223,7 +224,7 @@ def _with_cut(docs: DataFrame, key: str, text: str, length: int, gram: int) -> D
 
     # Read three times below, so it is written once, where every executor can read it.
     path = f"{shared_folder(spark).rstrip('/')}/anchors-{uuid.uuid4().hex}"
-    slim.mapInPandas(marked, f"{fields}, k bigint, h bigint").write.parquet(path)
+    slim.where(F.octet_length("text") >= length).select("k", "h", as_bytes).mapInPandas(marked, f"{fields}, k bigint, h bigint").write.parquet(path)
     places = spark.read.schema(f"{fields}, k bigint, h bigint").parquet(path)
 
     one = F.min(F.struct("k", "h", "at", "first", "last")).alias("one")
@@ -262,7 +263,7 @@ def _with_cut(docs: DataFrame, key: str, text: str, length: int, gram: int) -> D
             yield result(held.reset_index(drop=True))
 
     cut_out = slim.join(wanted, slim["k"].eqNullSafe(wanted["k"]) & (slim["h"] == wanted["h"])) \
-        .select("_text", "wanted") \
+        .select(as_bytes, "wanted") \
         .mapInPandas(pieces, "key bigint, segment bigint, first bigint, last bigint, before binary, onward binary") \
         .repartition("key").sortWithinPartitions("key", "segment")
     partly = cut_out.mapInPandas(compared, "key bigint, segment bigint, low bigint, high bigint")
@@ -280,7 +281,7 @@ def _with_cut(docs: DataFrame, key: str, text: str, length: int, gram: int) -> D
         return pd.DataFrame(found, columns=["kept", "n_spans"])
 
     return rows.join(starts, F.col("_id.k").eqNullSafe(F.col("_k")) & (F.col("_id.h") == F.col("_h")), "left") \
-        .withColumn("_cut", cut("_text", "_starts")) \
+        .withColumn("_text", data).withColumn("_cut", cut("_text", "_starts")) \
         .drop("_id", "_k", "_h", "_starts")
 
 
