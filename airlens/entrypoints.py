@@ -376,3 +376,26 @@ def write_reports_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
         partition_by=("station_category_id",),
     )
     return spark.read.schema(STATION_AVERAGE).parquet(table).select(*STATION_AVERAGE.fieldNames())
+
+
+def keyed_response_to_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return readings.keyed_response_to_rows(tables.responses(spark, data_dir))
+
+
+def station_label_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.station_label_changes(tables.stations(spark, data_dir))
+
+
+def series_hours_over_limit(spark: SparkSession, data_dir: str,
+                            limits: dict[str, float] | None = None) -> DataFrame:
+    raw = tables.readings(spark, data_dir)
+    return insights.series_hours_over_limit(
+        readings.clean_readings(raw), catalogs.flatten_stations(tables.stations(spark, data_dir)),
+        readings.run_dates(raw), DEFAULT_LIMITS if limits is None else limits)
+
+
+def category_unit_mix_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.category_unit_mix_by_day(
+        readings.clean_readings(tables.readings(spark, data_dir)),
+        catalogs.flatten_stations(tables.stations(spark, data_dir)),
+        catalogs.flatten_series(tables.series(spark, data_dir)))

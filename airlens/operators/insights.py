@@ -262,3 +262,43 @@ def approx_category_percentiles(clean: DataFrame, clean_stations: DataFrame,
         "ds", "station_category_id", "readings",
         F.col("_p")[0].alias("p50"), F.col("_p")[1].alias("p90"), F.col("_p")[2].alias("p98"),
     )
+
+
+def series_hours_over_limit(clean: DataFrame, flat_stations: DataFrame, days: list[str],
+                            limits: dict[str, float]) -> DataFrame:
+    """Hours per run date and station series with a reading over its category's limit.
+
+    Hours are reduced to their highest reading per series before they meet the
+    stations, so a series with many readings an hour moves one row for each.
+    """
+    limit_map = F.create_map(*[x for k, v in limits.items() for x in (F.lit(k), F.lit(float(v)))])
+    series = flat_stations.where(F.col("timeseries_category_id").isin(list(limits))).select(
+        "station_id", "timeseries_id", F.col("timeseries_category_id").alias("station_category_id"),
+        integer_id("timeseries_id").alias("_sid")).distinct()
+    hours = clean.where(F.col("value").isNotNull()).groupBy(
+        "ds", F.col("timeseriesdata_id").alias("_sid"), F.floor(F.col("epoch_seconds") / 3600).alias("_hour")
+    ).agg(F.max("value").alias("_top"))
+    over = F.col("_top") > F.element_at(limit_map, F.col("station_category_id"))
+    keys = ["ds", "station_id", "timeseries_id", "station_category_id"]
+    counts = series.join(hours, "_sid").groupBy(*keys).agg(
+        F.count(F.when(over, True)).alias("hours_over"), F.count(F.lit(1)).alias("hours_with_data"))
+    on = [F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")) for c in keys]
+    return explode_days(series.drop("_sid"), days).alias("a").join(counts.alias("b"), on, "left").select(
+        *[f"a.{c}" for c in keys], F.coalesce("hours_over", F.lit(0)).alias("hours_over"),
+        F.coalesce("hours_with_data", F.lit(0)).alias("hours_with_data"))
+
+
+def category_unit_mix_by_day(clean: DataFrame, flat_stations: DataFrame, flat_series: DataFrame) -> DataFrame:
+    """Readings per run date, category and unit, with the unit's share of the category's day.
+
+    Readings are counted per series before any join.
+    """
+    counts = clean.where(F.col("value").isNotNull() & F.col("timeseriesdata_id").isNotNull()) \
+        .groupBy("ds", F.col("timeseriesdata_id").alias("_sid")).agg(F.count(F.lit(1)).alias("_n"))
+    categories = flat_stations.select(integer_id("timeseries_id").alias("_sid"),
+                                      F.col("timeseries_category_id").alias("category_id")).distinct()
+    units = flat_series.select(integer_id("timeseries_id").alias("_sid"), F.col("timeseries_uom").alias("uom")).distinct()
+    mixed = counts.join(categories, "_sid").join(units, "_sid", "left") \
+        .groupBy("ds", "category_id", "uom").agg(F.sum("_n").alias("readings"))
+    return mixed.withColumn("unit_share", F.col("readings") / F.sum("readings").over(
+        Window.partitionBy("ds", "category_id")))

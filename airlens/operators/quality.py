@@ -205,23 +205,24 @@ def series_station_mismatch(series: DataFrame, stations: DataFrame) -> DataFrame
     return joined.select("timeseries_id", "series_station_id", "catalog_station_ids", status.alias("status"))
 
 
-def _value_token(v: Column) -> Column:
-    # NULL and NaN are values of their own; every NaN is the same value.
-    return F.when(v.isNull(), F.lit("null")).when(F.isnan(v), F.lit("nan")).otherwise(v.cast("string"))
-
-
 def duplicate_deliveries(raw: DataFrame) -> DataFrame:
     """Repeated batches over all landings and repeated points within the latest landing."""
     # Rows are compared through a 128-bit fingerprint (two independent 64-bit
     # hashes), so the shuffle carries a few bytes per distinct row instead of
-    # whole batches; -0.0 is folded into 0.0 first, as equality does.
-    pts = F.transform("values", lambda p: F.struct(p["timestamp"], (p["value"] + F.lit(0.0)).alias("value")))
-    h1 = F.xxhash64("ds", "landed_at", "timeseriesdata_id", pts)
-    h2 = F.xxhash64(pts, F.lit("second"), "timeseriesdata_id", "landed_at", "ds")
-    rows = raw.groupBy("ds", h1.alias("_h1"), h2.alias("_h2")).agg(F.count(F.lit(1)).alias("_n")) \
+    # whole batches.  Hashes skip NULLs, so NULL fields are marked; -0.0 is folded
+    # into 0.0 first, as equality does.
+    pts = F.transform("values", lambda p: F.struct(
+        p["timestamp"].isNull(), p["timestamp"], p["value"].isNull(), p["value"] + F.lit(0.0)))
+    size = F.coalesce(F.size("values"), F.lit(-1))
+    h1 = F.xxhash64("ds", "landed_at", "timeseriesdata_id", size, pts)
+    h2 = F.xxhash64(pts, F.lit("second"), size, "timeseriesdata_id", "landed_at", "ds")
+    rows = raw.groupBy("ds", F.col("values").isNull().alias("_null"), h1.alias("_h1"), h2.alias("_h2")) \
+        .agg(F.count(F.lit(1)).alias("_n")) \
         .groupBy("ds").agg(F.sum(F.col("_n") - 1).cast("long").alias("duplicate_rows"))
+    # Values conflict if they differ, or if only some are NULL; NaN equals NaN.
+    mixed = (F.min("value") != F.max("value")) | (F.count("value").between(1, F.count(F.lit(1)) - 1))
     pts = points(latest_landing(raw)).groupBy("ds", "timeseriesdata_id", "timestamp").agg(
-        F.count(F.lit(1)).alias("_n"), F.countDistinct(_value_token(F.col("value"))).alias("_v")
+        F.count(F.lit(1)).alias("_n"), F.when(mixed, 2).otherwise(1).alias("_v")
     ).groupBy("ds").agg(
         (F.sum("_n") - F.count(F.lit(1))).cast("long").alias("duplicate_points"),
         F.count(F.when(F.col("_v") > 1, True)).cast("long").alias("conflicting_points"),
@@ -301,3 +302,14 @@ def series_uom_conflicts(series: DataFrame, stations: DataFrame) -> DataFrame:
         F.countDistinct("_sid").alias("series"),
     )
     return units.where(F.size("units") >= 2).select("category_id", "units", "series")
+
+
+def station_label_changes(stations: DataFrame) -> DataFrame:
+    """Every pair of different labels among the catalog rows of a station, NULL first."""
+    label = F.col("properties.label")
+    labels = stations.where(F.col("properties.id").isNotNull()).groupBy(F.col("properties.id").alias("station_id")) \
+        .agg(F.sort_array(F.collect_set(F.struct(label.alias("label")))).alias("labels"))
+    return labels.select("station_id", F.posexplode("labels").alias("_at", "first"), "labels") \
+        .select("station_id", F.col("first.label").alias("first_label"),
+                F.explode(F.slice("labels", F.col("_at") + 2, F.size("labels"))).alias("second")) \
+        .select("station_id", "first_label", F.col("second.label").alias("second_label"))

@@ -165,3 +165,15 @@ def reading_time_texts(raw: DataFrame) -> DataFrame:
         local_text("timestamp").alias("local_text"),
         F.lit(CET_ZONE).alias("timezone"),
     )
+
+
+def keyed_response_to_rows(responses: DataFrame) -> DataFrame:
+    """One row per series of every readings response: ``(ds, timeseriesdata_id, values)``.
+
+    ``body`` is a JSON object keyed by series id, each with an array ``values``.  Other
+    members are dropped.  Empty and NULL arrays keep their row; a body that is no
+    complete JSON object has none.
+    """
+    schema = "map<string, struct<`values`: array<struct<timestamp: bigint, value: double>>>>"
+    return responses.select("ds", F.explode(F.from_json("body", schema)).alias("timeseriesdata_id", "_r")) \
+        .select("ds", "timeseriesdata_id", F.col("_r.values").alias("values"))

@@ -9,6 +9,7 @@ PLACES = "places"
 STATIONS = "station_catalog"
 SERIES = "series_catalog"
 READINGS = "raw_readings"
+RESPONSES = "readings_responses"
 
 ALL_TABLES = (CATEGORIES, PLACES, STATIONS, SERIES, READINGS)
 
@@ -36,3 +37,7 @@ def series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, READINGS)
+
+
+def responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, RESPONSES)
