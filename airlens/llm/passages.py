@@ -65,10 +65,15 @@ def compact_windows(hashes: np.ndarray, least: int = PASSAGE) -> list[tuple[int,
     return out
 
 
+def _offsets(least: int) -> list[int]:
+    """How far before the shared shingle the compared passages start."""
+    return [*range(0, least - 1, _STEP), least - 1]
+
+
 def _near(a: np.ndarray, at: int, b: np.ndarray, other: int, least: int, similarity: float) -> tuple[int, int] | None:
     """Reach of the near-equal passages around two equal shingles, as offsets from them."""
     found = []
-    for before in [*range(0, least - 1, _STEP), least - 1]:
+    for before in _offsets(least):
         i, j = at - before, other - before
         if i >= 0 and j >= 0 and i + least <= len(a) and j + least <= len(b):
             x, y = set(a[i:i + least].tolist()), set(b[j:j + least].tolist())
@@ -82,29 +87,32 @@ def compare_group(group: list[tuple[np.ndarray, int]], least: int = PASSAGE,
                   similarity: float = SIMILARITY) -> list[tuple[int, int, int, int]]:
     """(member, the member it is a near copy of, first and last offset) for surroundings of one shingle.
 
-    Each member is compared with those before it that stand for themselves, if enough
-    shingles are common to both.  A passage reaches over half its length to one side of the shared
-    shingle, and similar passages differ in few shingles.  So of one more than that
-    many on this side one is common, and the rarest are looked up: a short phrase that
-    many texts have brings no candidates.
+    Each member is compared with those before it that stand for themselves and may be alike.
+    Similar passages differ in few shingles, so of one more than that many in a passage one is
+    common to both.  The rarest of each passage are looked up: a phrase that many texts have,
+    but that is shorter than a passage, always leaves rare ones and brings no candidates.
     """
-    half = (least - 1) // 2
     spare = int(least * (1 - similarity) / (1 + similarity)) + 1
-    enough = least - spare + 1
-    sets = [set(own.tolist()) for own, _ in group]
-    seen = Counter(value for own in sets for value in own)
+    lists = [own.tolist() for own, _ in group]
+    seen = Counter(value for own in lists for value in set(own))
     index: dict[int, list[int]] = {}
     out = []
     for i, (own, at) in enumerate(group):
-        sides = (own[max(0, at - half):at].tolist(), own[at + 1:at + 1 + half].tolist())
-        rare = [v for side in sides if len(side) == half for v in nsmallest(spare, side, key=seen.__getitem__)]
+        values, rare = lists[i], set()
+        counts = [seen[value] for value in values]
+        distinct = len(set(values)) == len(values)
+        for before in _offsets(least):
+            low, high = at - before, at - before + least
+            if low < 0 or high > len(values) or distinct and counts[low:high].count(1) >= spare:
+                continue
+            rare.update(nsmallest(spare, set(values[low:high]), key=seen.__getitem__))
         for j in dict.fromkeys(j for value in rare if seen[value] > 1 for j in index.get(value, ())):
-            if len(sets[i] & sets[j]) >= enough and (reach := _near(own, at, *group[j], least, similarity)):
+            if reach := _near(own, at, *group[j], least, similarity):
                 out += [(i, j, *reach), (j, j, *reach)]
                 break
         else:
-            for value in sets[i]:
-                if seen[value] > 1:
+            for value, count in dict(zip(values, counts)).items():
+                if count > 1:
                     index.setdefault(value, []).append(i)
     return out
 
