@@ -17,7 +17,6 @@ from __future__ import annotations
 import uuid
 from collections import Counter
 from collections.abc import Iterator
-from heapq import nsmallest
 
 import numpy as np
 import pandas as pd
@@ -71,7 +70,19 @@ def _offsets(least: int) -> list[int]:
 
 
 def _near(a: np.ndarray, at: int, b: np.ndarray, other: int, least: int, similarity: float) -> tuple[int, int] | None:
-    """Reach of the near-equal passages around two equal shingles, as offsets from them."""
+    """Reach of the near-equal passages around two equal shingles, as offsets from them.
+
+    Shingles at equal distances are compared first, for all passages at once.  Only if that is
+    not enough, because words were added or left out, passages are compared as sets.
+    """
+    before, after = min(at, other), min(len(a) - at, len(b) - other)
+    if before + after >= least:
+        same = np.concatenate(([0], np.cumsum(a[at - before:at + after] == b[other - before:other + after])))
+        common = same[least:] - same[:-least]
+        near = np.flatnonzero(common >= similarity * (2 * least - common))
+        near = near[(near <= before) & (near > before - least)]
+        if len(near):
+            return int(near[0]) - before, int(near[-1]) - before + least
     found = []
     for before in _offsets(least):
         i, j = at - before, other - before
@@ -101,11 +112,19 @@ def compare_group(group: list[tuple[np.ndarray, int]], least: int = PASSAGE,
         values, rare = lists[i], set()
         counts = [seen[value] for value in values]
         distinct = len(set(values)) == len(values)
+        by_count = None
         for before in _offsets(least):
             low, high = at - before, at - before + least
             if low < 0 or high > len(values) or distinct and counts[low:high].count(1) >= spare:
                 continue
-            rare.update(nsmallest(spare, set(values[low:high]), key=seen.__getitem__))
+            by_count = by_count or sorted(range(len(values)), key=counts.__getitem__)
+            own_rare: set[int] = set()
+            for place in by_count:
+                if low <= place < high:
+                    own_rare.add(values[place])
+                    if len(own_rare) == spare:
+                        break
+            rare |= own_rare
         for j in dict.fromkeys(j for value in rare if seen[value] > 1 for j in index.get(value, ())):
             if reach := _near(own, at, *group[j], least, similarity):
                 out += [(i, j, *reach), (j, j, *reach)]
