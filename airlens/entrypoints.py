@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from airlens.operators import catalogs, colocation, geocode, insights, quality, readings, reports
 from airlens.plans import jobs
 from airlens.plans.workspace import new_lake, shared_folder
-from airlens.schemas import CLEAN_READINGS, READINGS_BATCH, STATION_AVERAGE
-from airlens.sinks.files import replace_days, replace_days_with_subpartitions
+from airlens.schemas import CLEAN_READINGS
+from airlens.sinks.files import replace_days
 from airlens.sources import tables
 from airlens.sources.files import read_clean_day as read_day_partition
 from airlens.sources.files import read_days
@@ -285,11 +285,8 @@ def read_clean_day(spark: SparkSession, data_dir: str, ds: str | None = None) ->
 def land_raw_json(spark: SparkSession, data_dir: str, ds: str | None = None) -> DataFrame:
     """Lands a run date's resources as JSON lines; returns the readings folder read back."""
     day = ds or _latest_day(spark, data_dir)
-    lake = new_lake(spark, "land")
-    jobs.ingest(spark, jobs.Landed.from_folder(spark, data_dir), lake, [day])
-    return read_days(spark, lake.raw("timeseriesdata"), READINGS_BATCH, [day], fmt="json").select(
-        "timeseriesdata_id", "values"
-    )
+    return jobs.land_day(spark, jobs.Landed.from_folder(spark, data_dir), f"{new_lake(spark, 'land').root}/raw", day) \
+        .select("timeseriesdata_id", "values")
 
 
 def ingest_day(spark: SparkSession, data_dir: str, ds: str | None = None) -> DataFrame:
@@ -319,11 +316,11 @@ def daily_run(spark: SparkSession, data_dir: str, ds: str | None = None) -> Data
 
 def backfill_range(spark: SparkSession, data_dir: str, first: str | None = None,
                    last: str | None = None) -> DataFrame:
+    """Every landed run date, or every calendar date of the given range, in one run."""
     days = run_days(spark, data_dir)
-    return jobs.backfill(
-        spark, jobs.Landed.from_folder(spark, data_dir), new_lake(spark, "backfill"),
-        first or days[0], last or days[-1],
-    )
+    if first or last:
+        days = jobs.date_range(first or days[0], last or days[-1])
+    return jobs.backfill(spark, jobs.Landed.from_folder(spark, data_dir), new_lake(spark, "backfill"), days)
 
 
 def rerun_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -334,6 +331,26 @@ def rerun_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.read_published(spark, lake, "stations_average_value")
 
 
+def _published(spark: SparkSession, data_dir: str, name: str, report: DataFrame) -> DataFrame:
+    return jobs.publish(new_lake(spark, "publish"), name, report, run_days(spark, data_dir)).select(*report.columns)
+
+
+def published_station_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publishes report 1 of every run date to files and the warehouse; returns the files' rows."""
+    return _published(spark, data_dir, "stations_average_value", stations_average_value(spark, data_dir))
+
+
+def published_city_pollution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publishes report 2 of every run date to files and the warehouse; returns the files' rows."""
+    return _published(spark, data_dir, "pollution_per_city_and_category",
+                      pollution_per_city_and_category(spark, data_dir))
+
+
+def published_station_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publishes report 3 of every run date to files and the warehouse; returns the files' rows."""
+    return _published(spark, data_dir, "stations_per_city", stations_per_city(spark, data_dir))
+
+
 def publish_stations_per_city(spark: SparkSession, data_dir: str, ds: str | None = None) -> DataFrame:
     """Publishes report 3 of a run date to files and the warehouse; returns the warehouse rows."""
     day = ds or _latest_day(spark, data_dir)
@@ -370,12 +387,8 @@ def write_clean_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_reports_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes report 1 partitioned by ds and category; reads it back."""
     lake = new_lake(spark, "by-category")
-    table = lake.derived("stations_average_value")
-    replace_days_with_subpartitions(
-        stations_average_value(spark, data_dir), table, run_days(spark, data_dir),
-        partition_by=("station_category_id",),
-    )
-    return spark.read.schema(STATION_AVERAGE).parquet(table).select(*STATION_AVERAGE.fieldNames())
+    jobs.publish_by_category(lake, stations_average_value(spark, data_dir), run_days(spark, data_dir))
+    return jobs.read_by_category(spark, lake)
 
 
 def keyed_response_to_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -102,7 +102,7 @@ def validate_readings(raw: DataFrame, landing: str = "latest",
     lo, hi = window_bounds_ms(F.col("ds"))
     pts = points(flagged.where(F.col("_row_reason").isNull()))
     point_reason = (
-        F.when(~F.col("timestamp").between(lo, hi), "outside_window")
+        F.when(F.col("timestamp").isNull() | ~F.col("timestamp").between(lo, hi), "outside_window")
         .when(F.col("value").isNull() | F.isnan("value"), "missing_value")
         .when(F.col("value") == SENTINEL, "sentinel")
     )

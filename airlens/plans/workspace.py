@@ -29,6 +29,10 @@ class Lake:
     def derived(self, report: str) -> str:
         return f"{self.root.rstrip('/')}/derived/{report.lower()}"
 
+    def completed(self, step: str) -> str:
+        """Where a job records the run dates it has completed."""
+        return f"{self.root.rstrip('/')}/completed/{step}"
+
     @property
     def warehouse(self) -> Warehouse:
         return Warehouse(f"{self.root.rstrip('/')}/warehouse")
@@ -43,7 +47,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if not spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.split("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     folder = tempfile.mkdtemp(prefix="airlens-")
     spark.sparkContext.setCheckpointDir(folder)

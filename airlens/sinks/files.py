@@ -73,32 +73,12 @@ def existing_days(spark: SparkSession, table: str, days: list[str], fmt: str = "
     try:
         held = spark.read.schema(T.StructType([T.StructField("ds", T.StringType())])).format(fmt).load(table)
         return {r["ds"] for r in held.where(F.col("ds").isin(days)).select("ds").distinct().collect()}
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return set()
 
 
-def replace_days_with_subpartitions(df: DataFrame, table: str, days: list[str], partition_by: tuple[str, ...],
-                                    fmt: str = "parquet") -> Written:
-    """Replace whole days of a table whose days are split further (for example by category).
-
-    Every sub-folder of a rerun day is replaced, also those the new output
-    lacks: the folder of each date the table already holds is first
-    overwritten empty by Spark's writer, then all dates' rows are appended
-    in one job.  Readers may see a rerun date empty while the job runs.
-    """
-    days = sorted(set(days))
-    for d in sorted(existing_days(df.sparkSession, table, days, fmt)):
-        (df.where(F.lit(False)).drop("ds").write.mode("overwrite")
-         .partitionBy(*partition_by).format(fmt).save(day_path(table, d)))
-    out = df.where(F.col("ds").isin(days)) if days else df.where(F.lit(False))
-    out = _rebalanced(out, ("ds", *partition_by), True)
-    seen = Observation(f"written-{uuid.uuid4().hex}")
-    observed = out.observe(seen, F.collect_set("ds").alias("days"), F.count(F.lit(1)).alias("rows"))
-    observed.write.mode("append").partitionBy("ds", *partition_by).format(fmt).save(table)
-    metrics = seen.get
-    return Written(frozenset(metrics.get("days") or []), int(metrics.get("rows") or 0))
-
-
 def count_days(df: DataFrame, days: list[str]) -> dict[str, int]:
     """Rows per date of a day-partitioned table read back (0 for absent dates).
 

@@ -1,21 +1,28 @@
-"""Warehouse tables that accumulate history and are replaced a run date at a time.
-
-A warehouse table here is a Parquet table partitioned by ``ds`` under the
-warehouse root, named in upper case.  Replacing dates deletes and inserts
-their rows through Spark's dynamic partition overwrite: the new rows are
-staged by the job and moved into place when it commits, so a failed load
-leaves the table as it was.  A load holding a row of a date that is not
-being replaced is rejected before anything is written, since a rerun would
-otherwise duplicate that row.
+"""Tables that accumulate history and switch all replaced run dates at once.
+
+A load writes its rows under a fresh version folder and then appends one small
+file that names the version of every replaced date.  Readers take each date's newest
+version, so they see all old or all new rows, and a load that fails, or holds
+rows of dates it does not replace, changes nothing.  Rows of older versions and of failed
+loads stay on disk, unread.  One load per table runs at a time.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from airlens.sinks.files import replace_days
+from airlens.operators.common import join_per_date
+from airlens.sources.files import read_days
+
+COMMITS = T.StructType([
+    T.StructField("ds", T.StringType()),
+    T.StructField("load", T.LongType()),
+    T.StructField("version", T.StringType()),
+])
 
 
 class LoadRejected(ValueError):
@@ -31,14 +38,37 @@ class Warehouse:
     def table_path(self, name: str) -> str:
         return f"{self.root}/{name.upper()}"
 
-    def replace_days(self, df: DataFrame, name: str, days: list[str]) -> None:
-        """Delete ``days``' rows of table ``name`` and insert ``df``'s rows."""
-        days = sorted(set(days))
-        stray = df.where(~F.col("ds").isin(days) | F.col("ds").isNull()).limit(1).count()
-        if stray:
+    def _commits(self, spark: SparkSession, name: str) -> DataFrame:
+        return read_days(spark, f"{self.table_path(name)}/commits", COMMITS)
+
+    def stage(self, df: DataFrame, name: str, days: list[str], folders: tuple[str, ...] = ()) -> str:
+        """Write ``df`` as a new version that no reader sees yet; returns the version.
+
+        ``folders`` names columns that split each date into further folders.
+        """
+        version = f"v{uuid.uuid4().hex}"
+        stray = F.count_if(F.col("ds").isNull() | ~F.col("ds").isin(days))
+        seen = Observation(f"load-{version}")
+        df.observe(seen, stray.alias("stray")).hint("rebalance", "ds", *folders) \
+            .write.partitionBy("ds", *folders).parquet(f"{self.table_path(name)}/rows/version={version}")
+        if seen.get.get("stray"):
             raise LoadRejected(f"load for {name.upper()} holds rows outside the dates {days}")
-        replace_days(df, self.table_path(name), days, rebalance=True)
+        return version
+
+    def commit(self, spark: SparkSession, name: str, days: list[str], version: str) -> None:
+        """Make ``version`` the current one of all ``days``, by adding a single file."""
+        load = (self._commits(spark, name).agg(F.max("load")).first()[0] or 0) + 1
+        spark.createDataFrame([(d, load, version) for d in days], COMMITS).coalesce(1) \
+            .write.mode("append").parquet(f"{self.table_path(name)}/commits")
+
+    def replace_days(self, df: DataFrame, name: str, days: list[str], folders: tuple[str, ...] = ()) -> None:
+        """Replace the rows of ``days`` in table ``name`` by those of ``df``, all at once."""
+        days = sorted(set(days))
+        self.commit(df.sparkSession, name, days, self.stage(df, name, days, folders))
 
     def read(self, spark: SparkSession, name: str, schema: T.StructType) -> DataFrame:
-        """The whole table; ``schema`` declares ``ds`` as a string."""
-        return spark.read.schema(schema).parquet(self.table_path(name)).select(*schema.fieldNames())
+        """The newest rows of every date; ``schema`` declares ``ds`` as a string."""
+        newest = self._commits(spark, name).groupBy("ds").agg(F.max_by("version", "load").alias("version"))
+        full = T.StructType([*schema.fields, T.StructField("version", T.StringType())])
+        rows = read_days(spark, f"{self.table_path(name)}/rows", full)
+        return join_per_date(rows, newest, on=["ds", "version"], how="left_semi").select(*schema.fieldNames())

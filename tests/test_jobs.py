@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import pathlib
+
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from airlens import entrypoints as q
 from airlens.plans import jobs
@@ -125,20 +128,63 @@ def test_reading_one_day_prunes_partitions(spark, small_dir, scratch_dir):
 
 
 def test_category_rerun_removes_vanished_categories(spark, small_dir, scratch_dir):
-    from airlens.schemas import STATION_AVERAGE
-    from airlens.sinks.files import replace_days_with_subpartitions
-
-    table = f"{scratch_dir}/by_category"
+    lake = Lake(scratch_dir)
     report = q.stations_average_value(spark, small_dir)
     d1, d2 = q.run_days(spark, small_dir)[:2]
-    replace_days_with_subpartitions(report, table, [d1, d2], ("station_category_id",))
-    dropped = report.where(F.col("ds") == d1).select("station_category_id").where(
-        F.col("station_category_id").isNotNull()).first()[0]
-    rerun = report.where(~F.col("station_category_id").eqNullSafe(F.lit(dropped)))
-    replace_days_with_subpartitions(rerun, table, [d1], ("station_category_id",))
-    back = spark.read.schema(STATION_AVERAGE).parquet(table).select(*STATION_AVERAGE.fieldNames())
-    same(back.where(F.col("ds") == d1), rerun.where(F.col("ds") == d1))
-    same(back.where(F.col("ds") == d2), report.where(F.col("ds") == d2))
+    empty = F.when(F.col("station_category_id") == "101", "").otherwise(F.col("station_category_id"))
+    report = report.where(F.col("ds").isin(d1, d2)).withColumn("station_category_id", empty)
+    jobs.publish_by_category(lake, report, [d1, d2])
+    same(jobs.read_by_category(spark, lake), report)
+    dropped = report.select("station_category_id").where("station_category_id <> ''").first()[0]
+    rerun = report.where((F.col("ds") == d1) & ~F.col("station_category_id").eqNullSafe(F.lit(dropped)))
+    jobs.publish_by_category(lake, rerun, [d1])
+    same(jobs.read_by_category(spark, lake), rerun.unionByName(report.where(F.col("ds") == d2)))
+
+
+def test_readers_see_old_rows_until_a_load_commits(spark, scratch_dir):
+    table = Lake(scratch_dir).warehouse
+    schema = T.StructType([T.StructField("ds", T.StringType()), T.StructField("n", T.LongType())])
+    rows = lambda *values: spark.createDataFrame(list(values), schema)
+    held = lambda: sorted(tuple(r) for r in table.read(spark, "counts", schema).collect())
+    table.replace_days(rows(("2024-03-01", 1), ("2024-03-02", 2)), "counts", ["2024-03-01", "2024-03-02"])
+    version = table.stage(rows(("2024-03-01", 10)), "counts", ["2024-03-01", "2024-03-02"])
+    assert held() == [("2024-03-01", 1), ("2024-03-02", 2)]
+    table.commit(spark, "counts", ["2024-03-01", "2024-03-02"], version)
+    assert held() == [("2024-03-01", 10)]
+    failing = rows(("2024-03-01", 3)).withColumn("n", F.raise_error(F.lit("made-up failure")).cast("long"))
+    with pytest.raises(Exception, match="made-up failure"):
+        table.replace_days(failing, "counts", ["2024-03-01"])
+    assert held() == [("2024-03-01", 10)]
+
+
+def test_steps_refuse_dates_the_step_before_has_not_completed(spark, small_dir, scratch_dir):
+    landed, lake = jobs.Landed.from_folder(spark, small_dir), Lake(scratch_dir)
+    day, other = q.run_days(spark, small_dir)[:2]
+    jobs.ingest(spark, landed, lake, [day])
+    with pytest.raises(jobs.StepMissing):
+        jobs.aggregate(spark, lake, [day])
+    jobs.clean(spark, lake, landed.places, [day])
+    before = jobs.read_clean(spark, lake, "timeseriesdata").count()
+    with pytest.raises(jobs.StepMissing):
+        jobs.clean(spark, lake, landed.places, [day, other])
+    for file in pathlib.Path(lake.raw("timeseriesdata")).rglob("part-*"):
+        file.write_text("")  # the raw readings of the day are lost
+        file.with_name(f".{file.name}.crc").unlink()
+    with pytest.raises(jobs.LostBatches):
+        jobs.clean(spark, lake, landed.places, [day])
+    assert before > 0 and jobs.read_clean(spark, lake, "timeseriesdata").count() == before
+
+
+def test_landing_a_day_writes_four_folders_once(spark, small_dir, scratch_dir):
+    landed = jobs.Landed.from_folder(spark, small_dir)
+    day = q.run_days(spark, small_dir)[0]
+    first = jobs.land_day(spark, landed, scratch_dir, day).count()
+    assert jobs.land_day(spark, landed, scratch_dir, day).count() == first > 0
+    assert sorted(p.name for p in pathlib.Path(scratch_dir, day).iterdir()) == sorted(jobs.RAW_RESOURCES)
+
+
+def test_published_reports_equal_the_reports(spark, small_dir):
+    same(q.published_station_counts(spark, small_dir), q.stations_per_city(spark, small_dir))
 
 
 def test_date_without_readings_runs_and_publishes_empty_means(spark, small_dir, scratch_dir):

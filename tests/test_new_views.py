@@ -55,3 +55,14 @@ def test_duplicates_tell_null_from_empty_and_nan(spark):
     row = quality.duplicate_deliveries(raw).first()
     assert (row["duplicate_rows"], row["duplicate_points"], row["conflicting_points"]) == (1, 3, 2)
     assert readings.run_dates(raw) == ["2024-03-01"]
+
+
+def test_sorted_reports_are_in_order(spark, small_dir):
+    from airlens import entrypoints as q
+
+    means = [r["city_average_value"] for r in q.sort_cities_by_pollution(spark, small_dir).collect()]
+    known = [m for m in means if m is not None]
+    assert len(known) > 1 and known == sorted(known, reverse=True)
+    ordered = q.sort_cities_by_station_count(spark, small_dir)
+    counts = [r["number_of_stations"] for r in ordered.collect()]
+    assert len(counts) > 1 and counts == sorted(counts, reverse=True)
