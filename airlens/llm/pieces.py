@@ -1,72 +1,56 @@
-"""SentencePiece encoding and decoding by the best path through a lattice of pieces.
-
-The words of a batch of texts form one relation.  Their substrings of at most the longest
-piece's length are joined to the piece table by hash, which gives the lattice's edges;
-a fold over the end positions of all words together keeps the best path to each.
-A character that no piece covers falls back to the pieces of its UTF-8 bytes.
-
-The lattice stays inside the task that reads the texts.  As joins between tables of the
-whole corpus, it would move every rare word twice and every text once.
+"""SentencePiece encoding and decoding by the best path through a relational lattice of pieces.
+
+1. Texts are cut into words, and each distinct word is kept once.
+2. Its substrings up to the longest piece's length are exploded and equi-joined to the piece
+   table.  The matches are the lattice's edges.  A character that is no piece gets an
+   edge of its own and becomes the pieces of its UTF-8 bytes.
+3. Edges are grouped by word, and ``aggregate`` folds them over the end positions to the
+   best path.
+4. The paths go back to the texts.  Words that make up more than one in ``MOST_FREQUENT`` of all
+   words are broadcast, since there can be no more than that many of them.  All others are
+   joined to the texts that have them.
 """
 
 from __future__ import annotations
 
+import re
+import uuid
 from collections.abc import Iterable
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-SPACE = "▁"
-
-_BASE = 0x9E3779B97F4A7C15
-_INVERSE = pow(_BASE, -1, 1 << 64)
-#: Log-likelihood of a byte piece; below any path of ordinary pieces.
-_BYTE_SCORE = -100.0
-#: Words whose pieces a task keeps for the texts that follow, and characters in one lattice.
-KNOWN_WORDS = 1 << 17
-LATTICE_CHARS = 1 << 18
-
-
-def _powers(base: int, count: int) -> np.ndarray:
-    out = np.full(count, base, np.uint64)
-    out[:1] = 1
-    return np.multiply.accumulate(out)
-
-
-def _code_points(texts: Iterable[str]) -> np.ndarray:
-    return np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
-
+from airlens.plans.workspace import shared_folder
 
-def _prefix_hashes(points: np.ndarray) -> np.ndarray:
-    sums = np.zeros(len(points) + 1, np.uint64)
-    np.cumsum((points.astype(np.uint64) + np.uint64(7)) * _powers(_BASE, len(points)), out=sums[1:])
-    return sums
+#: A word has the space or line break before it; strings without either are cut every 64 characters.
+WORD = r"[ \n][^ \n]{0,63}|[^ \n]{1,64}"
+#: Bound on the number of words that are broadcast.
+MOST_FREQUENT = 1 << 20
+#: Log-likelihood of a character that is no piece; below any path of ordinary pieces.
+_UNKNOWN = -100.0
 
 
 class PieceTable:
-    """Pieces of a SentencePiece model with a log-likelihood each.
+    """Pieces of a SentencePiece model with a log-likelihood each; spaces are written as such.
 
     A byte-pair model scores pieces by the rank of their merge.  Word frequencies fall
     with rank, so the log-likelihood is taken as minus the log of the rank.
     """
 
     def __init__(self, pieces: list[str], scores: list[float]):
-        self.pieces = pieces
-        self.bytes = np.full(256, -1, np.int32)
-        by_size: dict[int, list[tuple[int, float, int]]] = {}
+        self.bytes = [0] * 256
+        self.scores: dict[str, tuple[int, float]] = {}
+        self.values: dict[int, bytes] = {}
         for i, (piece, score) in enumerate(zip(pieces, scores)):
             if len(piece) == 6 and piece.startswith("<0x"):
                 self.bytes[int(piece[3:5], 16)] = i
+                self.values[i] = bytes([int(piece[3:5], 16)])
             elif i > 2:  # after the marks for unknown, start and end
-                points = _code_points([piece])
-                by_size.setdefault(len(points), []).append((int(_prefix_hashes(points)[-1]), score, i))
-        self.by_size = {}
-        for size, rows in sorted(by_size.items()):
-            rows.sort()
-            self.by_size[size] = (np.array([r[0] for r in rows], np.uint64), np.array([r[1] for r in rows]),
-                                  np.array([r[2] for r in rows], np.int32))
+                text = piece.replace("▁", " ")
+                self.scores[text] = (i, score)
+                self.values[i] = text.encode()
 
     @classmethod
     def load(cls, model_file: str) -> PieceTable:
@@ -79,94 +63,90 @@ class PieceTable:
         rank = lambda i: min(-model.get_score(i), len(ids))
         return cls([model.id_to_piece(i) for i in ids], [-float(np.log(rank(i) + 2)) - 3 for i in ids])
 
-    def encode_words(self, words: list[str]) -> list[bytes]:
-        """Ids (32-bit integers) of the best path through each of ``words``, which are not empty."""
-        points = _code_points(words)
-        sizes = np.fromiter(map(len, words), np.int64, len(words))
-        ends = np.cumsum(sizes)
-        starts = ends - sizes
-        left = np.repeat(ends, sizes) - np.arange(len(points))  # characters from here to the word's end
-        sums, back = _prefix_hashes(points), _powers(_INVERSE, len(points))
-        edges = []  # for each piece length: score and piece of the edge that starts at each character
-        for size, (hashes, scores, ids) in self.by_size.items():
-            at = np.flatnonzero(left >= size)
-            own = (sums[at + size] - sums[at]) * back[at]
-            row = np.minimum(np.searchsorted(hashes, own), len(hashes) - 1)
-            hit = hashes[row] == own
-            score, piece = np.full(len(points), -np.inf), np.full(len(points), -1, np.int32)
-            score[at[hit]], piece[at[hit]] = scores[row[hit]], ids[row[hit]]
-            if size == 1:
-                score[piece < 0] = _BYTE_SCORE
-            edges.append((size, score, piece))
-        best, chosen = np.full(len(points), -np.inf), np.zeros(len(points), np.int64)
-        order = np.argsort(-sizes, kind="stable")
-        longest = -sizes[order]
-        for end in range(int(sizes.max(initial=0))):
-            last = starts[order[:np.searchsorted(longest, -end)]] + end
-            for k, (size, score, _) in enumerate(edges):
-                if size > end + 1:
-                    break
-                first = last - size + 1
-                total = score[first] + (best[first - 1] if size <= end else 0.0)
-                better = total > best[last]
-                best[last[better]], chosen[last[better]] = total[better], k
-        lengths = np.array([size for size, _, _ in edges])
-        picked = np.zeros(len(points), np.int32)  # piece by first character, one more than its id
-        at, word = ends - 1, starts
-        while len(at):
-            size = lengths[chosen[at]]
-            first = at - size + 1
-            for k in np.unique(chosen[at]):
-                own = first[chosen[at] == k]
-                picked[own] = edges[k][2][own] + 1
-            picked[first[picked[first] == 0]] = -1
-            more = first > word
-            at, word = first[more] - 1, word[more]
-        places = np.flatnonzero(picked)
-        out, cuts = picked[places] - 1, np.searchsorted(places, np.concatenate((starts, ends[-1:])))
-        found, missing = [], set(np.searchsorted(ends, places[out < -1], side="right").tolist())
-        data = out.tobytes()
-        for i, (a, b) in enumerate(zip(cuts.tolist(), cuts[1:].tolist())):
-            if i in missing:
-                parts = [[p] if p >= 0 else self.bytes[list(chr(points[c]).encode("utf-8", "surrogatepass"))]
-                         for p, c in zip(out[a:b], places[a:b])]
-                found.append(np.concatenate(parts).astype(np.int32).tobytes())
-            else:
-                found.append(data[4 * a:4 * b])
-        return found
+    def rows(self, spark: SparkSession) -> DataFrame:
+        return spark.createDataFrame([(p, i, s) for p, (i, s) in self.scores.items()], "piece string, id int, score double")
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text that ``ids`` encode."""
-        value = {int(p): bytes([b]) for b, p in enumerate(self.bytes) if p >= 0}
-        data = b"".join(value[i] if i in value else self.pieces[i].encode() for i in map(int, ids))
-        return data.decode("utf-8", "replace").replace(SPACE, " ")[1:]
+        return b"".join(self.values[i] for i in map(int, ids)).decode("utf-8", "replace")[1:]
+
+
+def _utf8(point: Column) -> Column:
+    """The bytes of a code point as an array of integers."""
+    tail = lambda bits: F.shiftright(point, bits).bitwiseAND(63) + 0x80
+    return F.when(point < 0x80, F.array(point)) \
+        .when(point < 0x800, F.array(F.shiftright(point, 6) + 0xC0, tail(0))) \
+        .when(point < 0x10000, F.array(F.shiftright(point, 12) + 0xE0, tail(6), tail(0))) \
+        .otherwise(F.array(F.shiftright(point, 18) + 0xF0, tail(12), tail(6), tail(0)))
+
+
+def best_paths(words: DataFrame, table: PieceTable) -> DataFrame:
+    """``(word, n, ids)``: the ids of the best path through each of the distinct ``(word, n)``."""
+    longest = max(map(len, table.scores))
+    spans = words.withColumn("length", F.char_length("word")) \
+        .withColumn("end", F.explode(F.sequence(F.lit(1), "length"))) \
+        .withColumn("size", F.explode(F.sequence(F.lit(1), F.least("end", F.lit(longest))))) \
+        .withColumn("part", F.substring("word", F.col("end") - F.col("size") + 1, F.col("size")))
+    # The piece table is as small as the model file.
+    edges = spans.join(F.broadcast(table.rows(words.sparkSession)), F.col("part") == F.col("piece"), "left") \
+        .where(F.col("id").isNotNull() | (F.col("size") == 1)) \
+        .select("word", "n", F.struct("end", "size", F.coalesce("score", F.lit(_UNKNOWN)).alias("score"),
+                                      F.coalesce("id", -F.ascii("part") - 1).alias("id")).alias("edge"))
+    lattices = edges.groupBy("word").agg(F.first("n").alias("n"), F.collect_list("edge").alias("edges"))
+
+    def step(best: Column, end: Column) -> Column:
+        into = F.filter("edges", lambda e: e["end"] == end)
+        top = F.array_max(F.transform(into, lambda e: F.struct(
+            (F.get(best, end - e["size"])["score"] + e["score"]).alias("score"), e["size"].alias("size"), e["id"].alias("id"))))
+        return F.concat(best, F.transform(F.array(top), lambda t: F.struct(
+            t["score"].alias("score"), F.concat(F.get(best, end - t["size"])["path"], F.array(t["id"])).alias("path"))))
+
+    start = F.array(F.struct(F.lit(0.0).alias("score"), F.array().cast("array<int>").alias("path")))
+    path = F.aggregate(F.sequence(F.lit(1), F.char_length("word")), start, step, lambda best: F.element_at(best, -1)["path"])
+    byte_ids = F.array(*map(F.lit, table.bytes))
+    spelled = F.flatten(F.transform("path", lambda i: F.when(i >= 0, F.array(i)).otherwise(
+        F.transform(_utf8(-i - 1), lambda b: F.get(byte_ids, b)))))
+    return lattices.select("word", "n", path.alias("path")) \
+        .select("word", "n", F.when(F.exists("path", lambda i: i < 0), spelled).otherwise(F.col("path")).alias("ids"))
 
 
 def encode(docs: DataFrame, model_file: str, text: str = "text", name: str = "piece_ids") -> DataFrame:
     """``docs`` with the ids of the pieces of ``text`` in column ``name`` (array of integers).
 
-    A word starts with the space before it, and the text gets one in front, as the model
-    expects.  A NULL or empty text has no pieces.  A column called ``name`` is replaced.
+    The text gets a space in front, as the model expects.  A NULL or empty text has no
+    pieces.  A column called ``name`` is replaced.
     """
-    table = docs.sparkSession.sparkContext.broadcast(PieceTable.load(model_file))
-    known: dict[str, bytes] = {}
+    spark, table = docs.sparkSession, PieceTable.load(model_file)
+    found = F.regexp_extract_all(F.concat(F.lit(" "), F.col(text)), F.lit(WORD), F.lit(0))
+    filled = docs.where(F.length(text) > 0)
+    counts = filled.select(F.explode(found).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    path = f"{shared_folder(spark).rstrip('/')}/word-pieces-{uuid.uuid4().hex}"
+    best_paths(counts, table).write.parquet(path)
+    words = spark.read.schema("word string, n bigint, ids array<int>").parquet(path)
+
+    least = (words.agg(F.sum("n")).first()[0] or 0) // MOST_FREQUENT
+    frequent = words.where(F.col("n") > least)
+    known = spark.sparkContext.broadcast(
+        {r["word"]: np.array(r["ids"], np.int32).tobytes() for r in frequent.select("word", "ids").toLocalIterator()})
+
+    # Texts are told apart by a hash; should two share one, each gets the other's words too, which does no harm.
+    rows = docs.withColumn("_row", F.xxhash64(text))
+    rare = filled.select(F.xxhash64(text).alias("_of"), F.explode(F.array_distinct(found)).alias("word")) \
+        .join(F.broadcast(frequent.select("word")), "word", "left_anti") \
+        .join(words.where(F.col("n") <= least).select("word", "ids"), "word") \
+        .groupBy("_of").agg(F.collect_set(F.struct("word", "ids")).alias("_rare"))  # a set, as copies repeat words
 
     @F.pandas_udf("array<int>")
-    def ids(texts: pd.Series) -> pd.Series:
-        out = []
-        for low in range(0, len(texts), 500):
-            split = [t.replace("\n", " \n").split(" ") if t else [] for t in texts.iloc[low:low + 500]]
-            if len(known) > KNOWN_WORDS:
-                known.clear()
-            new = list({w for words in split for w in words if w not in known})
-            while new:
-                room = max(1, int(np.searchsorted(np.cumsum([len(w) + 1 for w in new]), LATTICE_CHARS)))
-                some, new = new[:room], new[room:]
-                known.update(zip(some, table.value.encode_words([w if w[:1] == "\n" else SPACE + w for w in some])))
-            out += [np.frombuffer(b"".join([known[w] for w in words]), np.int32) for words in split]
+    def joined(texts: pd.Series, others: pd.Series, paths: pd.Series) -> pd.Series:
+        cut, common, out = re.compile(WORD).findall, known.value, []
+        for t, own, ids in zip(texts, others, paths):
+            more = {} if own is None else {w: np.asarray(i, np.int32).tobytes() for w, i in zip(own, ids)}
+            parts = [common[w] if w in common else more[w] for w in cut(" " + t)] if t else []
+            out.append(np.frombuffer(b"".join(parts), np.int32))
         return pd.Series(out)
 
-    return docs.withColumn(name, ids(F.col(text)))
+    return rows.join(rare, F.col("_row") == F.col("_of"), "left") \
+        .withColumn(name, joined(text, "_rare.word", "_rare.ids")).drop("_row", "_of", "_rare")
 
 
 def decode(rows: DataFrame, model_file: str, ids: str = "piece_ids", name: str = "decoded") -> DataFrame:

@@ -15,28 +15,37 @@ MODEL = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
 
 def test_texts_come_back(spark):
     docs, texts = documents(spark, 150)
-    more = {-1: "a\x00b \x1f ☃ 𝔘 \r\n\n x", -2: "  two  spaces  ", -3: "ab" * 5000, -4: "\n"}
+    more = {-1: "a\x00b \x1f ☃ 𝔘 \r\n\n x", -2: "  two  spaces  ", -3: "ab" * 5000, -4: "\n", -5: "a▁b" + "x☃" * 70}
     docs = docs.select("doc_id", "text").union(spark.createDataFrame(list(more.items()), "doc_id bigint, text string"))
     found = pieces.decode(pieces.encode(docs, MODEL), MODEL).collect()
     assert {r["doc_id"]: r["decoded"] for r in found} == {k: t or "" for k, t in (texts | more).items()}
 
 
-def test_paths_are_best():
+def test_paths_are_best(spark):
     scores = {"a": -2.0, "b": -2.5, "ab": -3.0, "aba": -6.0, "ba": -3.5, "abab": -6.4, "c": -1.0, "bc": -3.6}
-    table = pieces.PieceTable(["<unk>", "<s>", "</s>", *scores], [0, 0, 0, *scores.values()])
+    names = ["<unk>", "<s>", "</s>", *scores]
+    table = pieces.PieceTable(names, [0, 0, 0, *scores.values()])
 
     @lru_cache(None)
     def best(word: str) -> float:
         return max((scores[word[:k]] + best(word[k:]) for k in range(1, 5) if word[:k] in scores), default=0.0)
 
     words = ["abab", "ababc", "aaabbc", "cabbac", "b", "abababab"]
-    import numpy as np
-    for word, data in zip(words, table.encode_words(words)):
-        parts = [table.pieces[i] for i in np.frombuffer(data, np.int32)]
+    rows = spark.createDataFrame([(w, 1) for w in words], "word string, n bigint")
+    found = {r["word"]: [names[i] for i in r["ids"]] for r in pieces.best_paths(rows, table).collect()}
+    assert set(found) == set(words)
+    for word, parts in found.items():
         assert "".join(parts) == word
         assert sum(scores[p] for p in parts) == pytest.approx(best(word))
 
 
+def test_rare_words_are_joined(spark, monkeypatch):
+    docs, texts = documents(spark, 150)
+    monkeypatch.setattr(pieces, "MOST_FREQUENT", 50)
+    found = pieces.decode(pieces.encode(docs, MODEL), MODEL).collect()
+    assert {r["doc_id"]: r["decoded"] for r in found} == {k: t or "" for k, t in texts.items()}
+
+
 @pytest.mark.parametrize("rows", [odd_rows, no_rows])
 def test_odd_and_empty_tables(spark, rows):
     docs = rows(spark)
