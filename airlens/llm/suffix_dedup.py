@@ -206,10 +206,10 @@ def _cut(data: bytes, starts: list, length: int) -> tuple[bytes, int]:
 def _with_cut(docs: DataFrame, key: str, text: str, length: int, gram: int) -> DataFrame:
     """``docs`` with the bytes of the text (``_text``) and what is left of them (``_cut``)."""
     spark = docs.sparkSession
-    rows = docs.withColumn("_id", F.struct(F.col(key).alias("k"), F.xxhash64(text).alias("h")))
+    rows = docs.withColumn("_hash", F.xxhash64(text))
     data = F.encode(F.coalesce(F.col(text), F.lit("")), "UTF-8").alias("_text")
-    slim = rows.select("_id.k", "_id.h", F.col(text).alias("text"))
-    as_bytes = F.encode("text", "UTF-8").alias("_text")
+    slim = rows.select(key, text, "_hash")  # Spark shuffles it once for both joins if docs has no other columns
+    as_bytes = F.encode(text, "UTF-8").alias("_text")
     fields = "key bigint, segment bigint, at int, first int, last int"
 
     def marked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -222,10 +222,15 @@ def _with_cut(docs: DataFrame, key: str, text: str, length: int, gram: int) -> D
                 columns = {name: np.concatenate(parts) for name, parts in zip(names, zip(*found))}
                 yield pd.DataFrame(columns).assign(k=some["k"].astype("Int64").array[owner], h=some["h"].array[owner])
 
-    # Read three times below, so it is written once, where every executor can read it.
+    # Written where every executor can read it.  Most grams occur once and go before anything else is shuffled.
     path = f"{shared_folder(spark).rstrip('/')}/anchors-{uuid.uuid4().hex}"
-    slim.where(F.octet_length("text") >= length).select("k", "h", as_bytes).mapInPandas(marked, f"{fields}, k bigint, h bigint").write.parquet(path)
-    places = spark.read.schema(f"{fields}, k bigint, h bigint").parquet(path)
+    stored = spark.read.schema(f"{fields}, k bigint, h bigint")
+    slim.where(F.octet_length(text) >= length).select(F.col(key).alias("k"), F.col("_hash").alias("h"), as_bytes) \
+        .mapInPandas(marked, f"{fields}, k bigint, h bigint").write.parquet(f"{path}/all")
+    found = stored.parquet(f"{path}/all")
+    again = found.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
+    found.join(again, "key", "left_semi").write.parquet(f"{path}/again")
+    places = stored.parquet(f"{path}/again")
 
     one = F.min(F.struct("k", "h", "at", "first", "last")).alias("one")
     segments = places.groupBy("key", "segment").agg(F.count(F.lit(1)).alias("n"), one)
@@ -262,7 +267,7 @@ def _with_cut(docs: DataFrame, key: str, text: str, length: int, gram: int) -> D
         if len(held):
             yield result(held.reset_index(drop=True))
 
-    cut_out = slim.join(wanted, slim["k"].eqNullSafe(wanted["k"]) & (slim["h"] == wanted["h"])) \
+    cut_out = slim.join(wanted, F.col(key).eqNullSafe(F.col("k")) & (F.col("_hash") == F.col("h"))) \
         .select(as_bytes, "wanted") \
         .mapInPandas(pieces, "key bigint, segment bigint, first bigint, last bigint, before binary, onward binary") \
         .repartition("key").sortWithinPartitions("key", "segment")
@@ -280,9 +285,9 @@ def _with_cut(docs: DataFrame, key: str, text: str, length: int, gram: int) -> D
                  for data, own in zip(texts, ranges)]
         return pd.DataFrame(found, columns=["kept", "n_spans"])
 
-    return rows.join(starts, F.col("_id.k").eqNullSafe(F.col("_k")) & (F.col("_id.h") == F.col("_h")), "left") \
+    return rows.join(starts, F.col(key).eqNullSafe(F.col("_k")) & (F.col("_hash") == F.col("_h")), "left") \
         .withColumn("_text", data).withColumn("_cut", cut("_text", "_starts")) \
-        .drop("_id", "_k", "_h", "_starts")
+        .drop("_hash", "_k", "_h", "_starts")
 
 
 def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text",
