@@ -145,10 +145,14 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
 
 def keep_one_each(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose key is the least of their group of near copies.
+    """Exactly one row of ``docs`` for every group of near copies; columns are those of ``docs``.
 
-    Of rows that repeat such a key, all stay.  Columns are those of ``docs``.
+    It is a row with the group's least key, or with a NULL key if the group has no other.
+    Rows may repeat keys and texts, so the row is known by the hashes of both.
     """
-    kept = near_duplicates(docs, key, text).where(F.col(key).eqNullSafe(F.col("component_id"))) \
-        .select(F.col(key).alias("_kept")).distinct()
-    return docs.join(kept, docs[key].eqNullSafe(F.col("_kept")), "left_semi")
+    marks = docs.select(F.col(key).alias("k"), F.xxhash64(text).alias("h"), fingerprint(F.col(text)).alias("value")) \
+        .groupBy("value").agg(F.min(F.struct(F.col("k").isNull().alias("no_key"), "k", "h")).alias("one")).checkpoint()
+    kept = marks.join(near_groups(marks), "value").groupBy("label").agg(F.min("one").alias("one")) \
+        .select(F.xxhash64("one.k").alias("_key"), F.col("one.h").alias("_text"))
+    return docs.withColumns({"_key": F.xxhash64(key), "_text": F.xxhash64(text)}) \
+        .join(kept, ["_key", "_text"], "left_semi").dropDuplicates(["_key", "_text"]).select(*docs.columns)
