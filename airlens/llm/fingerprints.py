@@ -32,7 +32,16 @@ def with_fingerprint(rows: DataFrame, text: str, name: str) -> DataFrame:
     slot = lambda h: F.shiftright(h, 64 - SLOT_BITS)
     kmer = F.transform("_h", lambda h, i: F.struct(
         F.xxhash64(h, *[F.get("_h", i + k) for k in range(1, KMER_WORDS)]).alias("h"), i.alias("at")))
-    # Sorted by hash, a slot is one stretch, and occurrences of one k-mer follow in text order.
+    # Sorted by hash, the occurrences of one k-mer are a run in text order.  The first keeps its hash, and the
+    # others get one of the k-mer and their number, so each occurrence is dealt for itself.
+    same = lambda i, j: F.get("_kmers", i)["h"].eqNullSafe(F.get("_kmers", j)["h"])
+    place = lambda test: F.array_compact(F.transform("_kmers", lambda x, i: F.when(test(i), i)))
+    starts = place(lambda i: ~same(i, i - 1) & same(i, i + 1))
+    ends = place(lambda i: same(i, i - 1) & ~same(i, i + 1))
+    again = F.flatten(F.zip_with(starts, ends, lambda a, b: F.transform(F.sequence(a + 1, b), lambda i: F.struct(
+        F.xxhash64(F.get("_kmers", i)["h"], i - a).alias("h"), F.get("_kmers", i)["at"].alias("at")))))
+    numbered = F.concat(F.filter("_kmers", lambda x, i: ~same(i, i - 1)), again)
+    # Sorted again, a slot is one stretch.
     minimal = F.filter("_sorted", lambda x, i: ~slot(x["h"]).eqNullSafe(slot(F.get("_sorted", i - TUPLE)["h"])))
     # The last selected k-mer of a slot speaks for the slot, together with the one before it.
     def entry(x: Column, i: Column) -> Column:
@@ -45,9 +54,10 @@ def with_fingerprint(rows: DataFrame, text: str, name: str) -> DataFrame:
         return F.when(~slot(x["h"]).eqNullSafe(slot(after["h"])), mark)
     return rows.withColumn("_w", words_of(F.col(text))) \
         .withColumn("_h", F.transform("_w", lambda w: F.xxhash64(w))) \
-        .withColumn("_sorted", F.sort_array(kmer)).withColumn("_min", minimal) \
+        .withColumn("_kmers", F.sort_array(kmer)).withColumn("_sorted", F.sort_array(numbered)) \
+        .withColumn("_min", minimal) \
         .withColumn(name, F.array_compact(F.transform("_min", entry))) \
-        .drop("_w", "_h", "_sorted", "_min")
+        .drop("_w", "_h", "_kmers", "_sorted", "_min")
 
 
 def likeness(one: str, other: str) -> Column:
