@@ -32,8 +32,6 @@ PASSAGE = 46
 SIMILARITY = 0.8
 #: A pair at the least similarity is missed by all functions once in 5 ** 3, if it has a single window.
 FUNCTIONS = 3
-#: Starts of the passages that are compared, in shingles from one to the next.
-_STEP = 5
 BATCH = 20_000
 
 
@@ -64,9 +62,9 @@ def compact_windows(hashes: np.ndarray, least: int = PASSAGE) -> list[tuple[int,
     return out
 
 
-def _offsets(least: int) -> list[int]:
+def _offsets(least: int) -> range:
     """How far before the shared shingle the compared passages start."""
-    return [*range(0, least - 1, _STEP), least - 1]
+    return range(least)
 
 
 def _near(a: np.ndarray, at: int, b: np.ndarray, other: int, least: int, similarity: float) -> tuple[int, int] | None:

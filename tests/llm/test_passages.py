@@ -46,6 +46,16 @@ def test_planted_passages_are_found(spark):
         assert abs(span["first"] - first) <= 12 and abs(span["last"] - last) <= 12
 
 
+def test_shortest_passage_with_a_changed_word():
+    """Only one start compares the two passages in line."""
+    stem = np.random.default_rng(1).integers(1, 1 << 60, 50)
+    changed = stem.copy()
+    changed[20] += 1
+    one, two = passages.shingles(stem), passages.shingles(changed)
+    for at in np.flatnonzero(one == two).tolist():
+        assert passages.compare_group([(one, at), (two, at)]) == [(1, 0, -at, 46 - at), (0, 0, -at, 46 - at)]
+
+
 @pytest.mark.parametrize("rows", [odd_rows, no_rows])
 def test_odd_and_empty_tables(spark, rows):
     assert passages.near_passages(rows(spark)).count() == 0
