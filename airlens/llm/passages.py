@@ -33,6 +33,8 @@ SIMILARITY = 0.8
 #: A pair at the least similarity is missed by all functions once in 5 ** 3, if it has a single window.
 FUNCTIONS = 3
 BATCH = 20_000
+#: Groups of up to so many surroundings are compared pair by pair, larger ones by their rare shingles.
+SMALL = 24
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -62,76 +64,186 @@ def compact_windows(hashes: np.ndarray, least: int = PASSAGE) -> list[tuple[int,
     return out
 
 
-def _offsets(least: int) -> range:
-    """How far before the shared shingle the compared passages start."""
-    return range(least)
+def _laid_out(members: list[tuple[np.ndarray, int]], least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles of each member by their distance from the shared one, and where its text starts and ends.
 
-
-def _near(a: np.ndarray, at: int, b: np.ndarray, other: int, least: int, similarity: float) -> tuple[int, int] | None:
-    """Reach of the near-equal passages around two equal shingles, as offsets from them.
-
-    Shingles at equal distances are compared first, for all passages at once.  Only if that is
-    not enough, because words were added or left out, passages are compared as sets.
+    Places outside of the text hold values that no other member has.
+    """
+    wide = 2 * least - 1
+    rows = _mixed(np.arange(1 << 40, (1 << 40) + len(members) * wide, dtype=np.uint64)).reshape(-1, wide)
+    edges = np.zeros((len(members), 2), np.int64)
+    for n, (own, at) in enumerate(members):
+        first = least - 1 - at
+        rows[n, first:first + len(own)] = own
+        edges[n] = first, first + len(own)
+    return rows, edges
+
+
+def _near_with_repeats(x: np.ndarray, y: np.ndarray, least: int, similarity: float) -> np.ndarray:
+    """For every start, whether the passages are near as sets or place by place; a step costs constant time."""
+    same = np.concatenate(([0], np.cumsum(x == y)))
+    common = same[least:] - same[:-least]
+    near = common >= similarity * (2 * least - common)
+    sides, both = (Counter(), Counter()), 0
+    values = x.tolist(), y.tolist()
+    for end in range(len(x)):
+        for own, other, row in zip(sides, sides[::-1], values):
+            own[row[end]] += 1
+            both += own[row[end]] == 1 and row[end] in other
+            if end >= least:
+                gone = row[end - least]
+                own[gone] -= 1
+                if not own[gone]:
+                    del own[gone]
+                    both -= gone in other
+        if end >= least - 1:
+            near[end - least + 1] |= both >= similarity * (len(sides[0]) + len(sides[1]) - both)
+    return near
+
+
+def _compared(rows: np.ndarray, edges: np.ndarray, repeats: np.ndarray, a: np.ndarray, b: np.ndarray,
+              least: int, similarity: float) -> np.ndarray:
+    """(a, b, first and last offset) of the pairs that have near-equal passages around the shared shingle.
+
+    Passages with every start are compared.  A shingle that stands at two places counts for
+    the starts that reach both, so their counts are running sums of where these begin and end.
     """
-    before, after = min(at, other), min(len(a) - at, len(b) - other)
-    if before + after >= least:
-        same = np.concatenate(([0], np.cumsum(a[at - before:at + after] == b[other - before:other + after])))
-        common = same[least:] - same[:-least]
-        near = np.flatnonzero(common >= similarity * (2 * least - common))
-        near = near[(near <= before) & (near > before - least)]
-        if len(near):
-            return int(near[0]) - before, int(near[-1]) - before + least
-    found = []
-    for before in _offsets(least):
-        i, j = at - before, other - before
-        if i >= 0 and j >= 0 and i + least <= len(a) and j + least <= len(b):
-            x, y = set(a[i:i + least].tolist()), set(b[j:j + least].tolist())
-            both = len(x & y)
-            if both >= similarity * (len(x) + len(y) - both):
-                found.append(before)
-    return (-max(found), least - min(found)) if found else None
-
-
-def compare_group(group: list[tuple[np.ndarray, int]], least: int = PASSAGE,
-                  similarity: float = SIMILARITY) -> list[tuple[int, int, int, int]]:
-    """(member, the member it is a near copy of, first and last offset) for surroundings of one shingle.
-
-    Each member is compared with those before it that stand for themselves and may be alike.
-    Similar passages differ in few shingles, so of one more than that many in a passage one is
-    common to both.  The rarest of each passage are looked up: a phrase that many texts have,
-    but that is shorter than a passage, always leaves rare ones and brings no candidates.
+    bits, reach, found = np.uint64((2 * least).bit_length()), least - 1, []
+    column, side = np.arange(2 * least - 1, dtype=np.uint64), np.uint64(1) << bits
+    starts = np.arange(least)
+    for k in range(0, len(a), 4096):
+        i, j = a[k:k + 4096], b[k:k + 4096]
+        keys = np.concatenate((rows[i] >> bits + np.uint64(1) << bits + np.uint64(1) | column,
+                               rows[j] >> bits + np.uint64(1) << bits + np.uint64(1) | column | side), axis=1)
+        keys.sort(axis=1)
+        pair, at = np.nonzero((keys[:, 1:] ^ keys[:, :-1]) >> bits == 1)
+        u, v = (keys[pair, at] & side - np.uint64(1)).astype(np.int64), (keys[pair, at + 1] & side - np.uint64(1)).astype(np.int64)
+        low, high = np.maximum(np.maximum(u, v) - reach, 0), np.minimum(np.minimum(u, v), reach) + 1
+        some, size = low < high, len(i) * (least + 1)
+        base = pair[some] * (least + 1)
+        steps = np.bincount(base + low[some], minlength=size) - np.bincount(base + high[some], minlength=size)
+        both = np.cumsum(steps.reshape(-1, least + 1), axis=1)[:, :least]
+        near = both >= similarity * (2 * least - both)
+        for n in np.flatnonzero(repeats[i] | repeats[j]).tolist():
+            near[n] = _near_with_repeats(rows[i[n]], rows[j[n]], least, similarity)
+        near &= (starts >= np.maximum(edges[i, 0], edges[j, 0])[:, None]) \
+            & (starts + least <= np.minimum(edges[i, 1], edges[j, 1])[:, None])
+        hit = np.flatnonzero(near.any(axis=1))
+        found.append(np.stack((i[hit], j[hit], near[hit].argmax(axis=1) - reach,
+                               least - near[hit, ::-1].argmax(axis=1)), axis=1).astype(np.int32))
+    return np.concatenate(found) if found else np.zeros((0, 4), np.int32)
+
+
+def rare_shingles(ranks: np.ndarray, edges: np.ndarray, repeats: np.ndarray, least: int,
+                  similarity: float, any_repeats: bool) -> tuple[np.ndarray, np.ndarray]:
+    """(member, rank) of the first shingles of all its passages, in an order that all members share.
+
+    Near-equal passages differ in few shingles, so the first one that they share is among the
+    first few of both.  Ranked by count, phrases that many texts have, but that are shorter than a
+    passage, come last and bring no candidates.
     """
-    spare = int(least * (1 - similarity) / (1 + similarity)) + 1
-    lists = [own.tolist() for own, _ in group]
-    seen = Counter(value for own in lists for value in set(own))
-    index: dict[int, list[int]] = {}
-    out = []
-    for i, (own, at) in enumerate(group):
-        values, rare = lists[i], set()
-        counts = [seen[value] for value in values]
-        distinct = len(set(values)) == len(values)
-        by_count = None
-        for before in _offsets(least):
-            low, high = at - before, at - before + least
-            if low < 0 or high > len(values) or distinct and counts[low:high].count(1) >= spare:
-                continue
-            by_count = by_count or sorted(range(len(values)), key=counts.__getitem__)
-            own_rare: set[int] = set()
-            for place in by_count:
-                if low <= place < high:
-                    own_rare.add(values[place])
-                    if len(own_rare) == spare:
-                        break
-            rare |= own_rare
-        for j in dict.fromkeys(j for value in rare if seen[value] > 1 for j in index.get(value, ())):
-            if reach := _near(own, at, *group[j], least, similarity):
-                out += [(i, j, *reach), (j, j, *reach)]
-                break
+    # A passage with repeats has fewer different shingles, so more of the other's may be missing.
+    spare = int(least * (1 - similarity) / (1 if any_repeats else 1 + similarity) + 1e-9) + 1
+    owners, values = [], []
+    starts = np.arange(least)
+    for k in range(0, len(ranks), 500):
+        part, edge = ranks[k:k + 500], edges[k:k + 500]
+        first = np.partition(np.lib.stride_tricks.sliding_window_view(part, least, axis=1), spare - 1, axis=2)[:, :, :spare]
+        valid = (starts >= edge[:, :1]) & (starts + least <= edge[:, 1:]) & ~repeats[k:k + 500, None]
+        owner, _ = np.nonzero(valid)
+        whole = np.flatnonzero(repeats[k:k + 500])
+        owners += [np.repeat(owner, spare) + k, np.repeat(whole, part.shape[1]) + k]
+        values += [first[valid].ravel(), part[whole].ravel()]
+    found = np.unique(np.stack((np.concatenate(owners), np.concatenate(values)), axis=1), axis=0)
+    return found[:, 0], found[:, 1]
+
+
+def _candidates(rows: np.ndarray, edges: np.ndarray, repeats: np.ndarray, least: int,
+                similarity: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of a large group's members that share a rare shingle, some at a time."""
+    _, kind, counts = np.unique(rows, return_inverse=True, return_counts=True)
+    rank = np.empty(len(counts), np.int64)
+    rank[np.argsort(counts, kind="stable")] = np.arange(len(counts))
+    alone = int((counts == 1).sum())
+    owner, value = rare_shingles(rank[kind].reshape(rows.shape), edges, repeats, least, similarity, bool(repeats.any()))
+    owner, value = owner[value >= alone], value[value >= alone]
+    by_value = np.argsort(value, kind="stable")
+    lists, ordered = owner[by_value], value[by_value]
+    low, high = np.searchsorted(ordered, value), np.searchsorted(ordered, value, "right")
+    bounds = np.searchsorted(owner, np.arange(len(rows) + 1))
+    a, b, held = [], [], 0
+    for i in range(len(rows)):
+        met = np.zeros(len(rows), bool)
+        for n in range(bounds[i], bounds[i + 1]):
+            met[lists[low[n]:high[n]]] = True
+        others = np.flatnonzero(met[:i])
+        a.append(np.full(len(others), i))
+        b.append(others)
+        held += len(others)
+        if held > 1 << 16:
+            yield np.concatenate(a), np.concatenate(b)
+            a, b, held = [], [], 0
+    if held:
+        yield np.concatenate(a), np.concatenate(b)
+
+
+def covering_groups(count: int, links: np.ndarray) -> Iterator[list[int]]:
+    """Groups whose members are all linked to each other; every link is in one of them."""
+    linked = [0] * count
+    for i, j in links.tolist():
+        linked[i] |= 1 << j
+        linked[j] |= 1 << i
+    left = list(linked)
+    for i in range(count):
+        while left[i]:
+            group, mask, rest = [i], 1 << i, left[i]
+            while rest:
+                j = (rest & -rest).bit_length() - 1
+                group.append(j)
+                mask |= 1 << j
+                rest &= linked[j]
+            for j in group:
+                left[j] &= ~mask
+            yield group
+
+
+def compare_groups(members: list[tuple[np.ndarray, int]], cuts: list[int], least: int = PASSAGE,
+                   similarity: float = SIMILARITY) -> Iterator[list[tuple[int, int, int]]]:
+    """Groups of (member, first and last offset) that are near copies of each other.
+
+    ``members`` are surroundings, those of one shingle from one of ``cuts`` to the next.
+    Likeness does not carry over from one pair to another, so a member can be in several groups.
+    """
+    rows, edges = _laid_out(members, least)
+    ordered = np.sort(rows, axis=1)
+    repeats = (ordered[:, 1:] == ordered[:, :-1]).any(axis=1)
+    a, b, found = [], [], []
+    for low, high in zip(cuts, cuts[1:]):
+        if high - low <= SMALL:
+            i, j = np.tril_indices(high - low, -1)
+            a.append(i + low)
+            b.append(j + low)
         else:
-            for value, count in dict(zip(values, counts)).items():
-                if count > 1:
-                    index.setdefault(value, []).append(i)
-    return out
+            for i, j in _candidates(rows[low:high], edges[low:high], repeats[low:high], least, similarity):
+                found.append(_compared(rows, edges, repeats, i + low, j + low, least, similarity))
+    if a:
+        found.append(_compared(rows, edges, repeats, np.concatenate(a), np.concatenate(b), least, similarity))
+    links = np.concatenate(found) if found else np.zeros((0, 4), np.int32)
+    links = np.concatenate((links, links[:, [1, 0, 2, 3]]))
+    links = links[np.argsort(links[:, 0], kind="stable")]
+    at = np.searchsorted(links[:, 0], np.arange(len(members) + 1))
+    for low, high in zip(cuts, cuts[1:]):
+        own = links[at[low]:at[high]]
+        inside = np.zeros(high - low, bool)
+        for group in covering_groups(high - low, own[own[:, 0] > own[:, 1], :2] - low) if len(own) else ():
+            inside[group] = True
+            out = []
+            for i in group:
+                reach = links[at[low + i]:at[low + i + 1]]
+                reach = reach[inside[reach[:, 1] - low]]
+                out.append((low + i, int(reach[:, 2].min()), int(reach[:, 3].max())))
+            inside[group] = False
+            yield out
 
 
 def near_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", least: int = PASSAGE,
@@ -197,9 +309,11 @@ def near_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", leas
             signature, around = part["signature"].to_numpy(), part["around"].to_numpy()
             cuts = [0, *(np.flatnonzero(np.diff(signature)) + 1).tolist(), len(part)]
             members = [(np.frombuffer(x, np.uint64), at) for x, at in zip(part["own"], part["at"])]
-            out = [(signature[a], around[a + i], around[a + j], low, high)
-                   for a, b in zip(cuts, cuts[1:]) if b > a + 1
-                   for i, j, low, high in compare_group(members[a:b], least, similarity)]
+            out = []
+            for group in compare_groups(members, cuts, least, similarity):
+                own = [i for i, _, _ in group]
+                name = _mixed(around[own].view(np.uint64)).sum().view(np.int64)
+                out += [(signature[i], around[i], name, low, high) for i, low, high in group]
             # Copies of one surrounding are near copies as far as it reaches.
             out += [(signature[i], around[i], around[i], -members[i][1], len(members[i][0]) - members[i][1])
                     for i in np.flatnonzero(part["n"].to_numpy() > 1).tolist() if len(members[i][0]) >= least]

@@ -46,6 +46,43 @@ def test_planted_passages_are_found(spark):
         assert abs(span["first"] - first) <= 12 and abs(span["last"] - last) <= 12
 
 
+def _brute_force(x: np.ndarray, at: int, y: np.ndarray, other: int, least: int) -> tuple[int, int] | None:
+    near = []
+    for before in range(least):
+        i, j = at - before, other - before
+        if min(i, j) >= 0 and i + least <= len(x) and j + least <= len(y):
+            one, two = set(x[i:i + least].tolist()), set(y[j:j + least].tolist())
+            if len(one & two) >= 0.8 * len(one | two):
+                near.append(before)
+    return (-max(near), least - min(near)) if near else None
+
+
+@pytest.mark.parametrize("count", [12, 60])
+def test_every_link_is_in_a_group(count):
+    """Copies with a word changed, added or left out are near the original, but often not near each other."""
+    rng = np.random.default_rng(count)
+    stem, members = rng.integers(1, 1 << 60, 60), []
+    for n in range(count):
+        own = stem.copy()
+        if n:
+            at = int(rng.integers(4, 56))
+            new = rng.integers(1, 1 << 60, 1)
+            own = np.concatenate((own[:at], new[:n % 3 > 0], own[at + (n % 3 < 2):]))
+        hashes = passages.shingles(own)
+        places = np.flatnonzero(hashes == passages.shingles(stem)[28])
+        if len(places):
+            at = int(places[0])
+            members.append((hashes[max(0, at - 45):at + 46], min(at, 45)))
+    expected = {(i, j) for i in range(len(members)) for j in range(i) if _brute_force(*members[i], *members[j], 46)}
+    groups = list(passages.compare_groups(members, [0, len(members)]))
+    found = {(i, j) for group in groups for i, _, _ in group for j, _, _ in group if i > j}
+    assert found == expected and len(expected) < len(members) * (len(members) - 1) / 2
+    for group in groups:
+        for i, low, high in group:
+            reach = [_brute_force(*members[i], *members[j], 46) for j, _, _ in group if i != j]
+            assert (low, high) == (min(r[0] for r in reach), max(r[1] for r in reach))
+
+
 def test_shortest_passage_with_a_changed_word():
     """Only one start compares the two passages in line."""
     stem = np.random.default_rng(1).integers(1, 1 << 60, 50)
@@ -53,7 +90,7 @@ def test_shortest_passage_with_a_changed_word():
     changed[20] += 1
     one, two = passages.shingles(stem), passages.shingles(changed)
     for at in np.flatnonzero(one == two).tolist():
-        assert passages.compare_group([(one, at), (two, at)]) == [(1, 0, -at, 46 - at), (0, 0, -at, 46 - at)]
+        assert list(passages.compare_groups([(one, at), (two, at)], [0, 2])) == [[(0, -at, 46 - at), (1, -at, 46 - at)]]
 
 
 @pytest.mark.parametrize("rows", [odd_rows, no_rows])
