@@ -9,7 +9,8 @@ all passages of the least length or more.
    window drop out, and equal surroundings count as copies of one.
 2. One of each different surroundings is cut out and compared around the shared shingle:
    two passages are near copies if their shingles have a Jaccard similarity of 0.8 or more.
-3. The intervals found with any of the hash functions are merged for every document.
+3. The intervals found with any of the hash functions are merged for every document, which
+   also keeps the groups of near copies that each of its passages is in.
 """
 
 from __future__ import annotations
@@ -248,10 +249,12 @@ def compare_groups(members: list[tuple[np.ndarray, int]], cuts: list[int], least
 
 def near_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", least: int = PASSAGE,
                   similarity: float = SIMILARITY) -> DataFrame:
-    """``(key, like, n_passages, n_words, passages)`` for every key with a near-duplicate passage.
+    """``(key, like, n_passages, n_words, passages, n_links, groups)`` for every key with a near-duplicate passage.
 
     ``passages`` lists the first and last word of each merged passage, ``n_words`` adds them
-    up, and ``like`` is a key that has a near copy of one of them.  Texts without such a
+    up, and ``like`` is a key that has a near copy of one of them.  ``groups`` has every single
+    passage with the id of its group: two keys have a near copy in common if, and only if, they
+    have a group in common.  ``n_links`` adds up the other keys of all groups.  Texts without such a
     passage, NULL texts and those under ``least + 4`` words have no row.  Rows that repeat a key
     count as one document with the passages of all.
     """
@@ -334,15 +337,17 @@ def near_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", leas
         .dropDuplicates(["signature", "around"]).repartition("signature").sortWithinPartitions("signature", "around")
     links = cut_out.mapInPandas(compared, "signature bigint, around bigint, group bigint, low bigint, high bigint") \
         .groupBy("signature", "around", "group").agg(F.min("low").alias("low"), F.max("high").alias("high"))
+    span = F.struct((F.col("at") + F.col("low")).alias("first"), (F.col("at") + F.col("high") + SHINGLE_WORDS - 2).alias("last"))
     found = places.where(F.col("k").isNotNull()).join(links, ["signature", "around"]) \
-        .select("signature", "group", "k", (F.col("at") + F.col("low")).alias("first"),
-                (F.col("at") + F.col("high") + SHINGLE_WORDS - 2).alias("last"))
+        .groupBy(F.xxhash64("signature", "group").alias("group"), "k").agg(F.collect_set(span).alias("spans"))
     # Of the least and the greatest key of a group, every member has one that is not itself.
-    least_key = found.groupBy("signature", "group").agg(F.min("k").alias("k1"), F.max("k").alias("k2"))
-    joined = found.join(least_key, ["signature", "group"]).where("k1 < k2") \
-        .withColumn("like", F.when(F.col("k") == F.col("k1"), F.col("k2")).otherwise(F.col("k1")))
-    ordered = joined.groupBy("k").agg(F.min("like").alias("like"),
-                                      F.sort_array(F.collect_set(F.struct("first", "last"))).alias("spans"))
+    sizes = found.groupBy("group").agg(F.min("k").alias("k1"), F.max("k").alias("k2"), F.count(F.lit(1)).alias("n"))
+    joined = found.join(sizes, "group").where("n > 1") \
+        .withColumn("like", F.when(F.col("k") == F.col("k1"), F.col("k2")).otherwise(F.col("k1"))) \
+        .withColumn("own", F.transform("spans", lambda s: F.struct(F.col("group"), s["first"].alias("first"), s["last"].alias("last"))))
+    ordered = joined.groupBy("k").agg(F.min("like").alias("like"), F.sum(F.col("n") - 1).alias("n_links"),
+                                      F.flatten(F.collect_list("own")).alias("groups")) \
+        .withColumn("spans", F.sort_array(F.array_distinct(F.transform("groups", lambda g: F.struct(g["first"], g["last"])))))
 
     @F.pandas_udf("array<struct<first:bigint,last:bigint>>")
     def merged(spans: pd.Series) -> pd.Series:
@@ -358,4 +363,5 @@ def near_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", leas
 
     size = F.aggregate("passages", F.lit(0).cast("bigint"), lambda n, p: n + p["last"] - p["first"] + 1)
     return ordered.withColumn("passages", merged("spans")).select(
-        F.col("k").alias(key), "like", F.size("passages").cast("long").alias("n_passages"), size.alias("n_words"), "passages")
+        F.col("k").alias(key), "like", F.size("passages").cast("long").alias("n_passages"), size.alias("n_words"), "passages",
+        "n_links", "groups")

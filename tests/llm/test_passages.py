@@ -93,6 +93,17 @@ def test_shortest_passage_with_a_changed_word():
         assert list(passages.compare_groups([(one, at), (two, at)], [0, 2])) == [[(0, -at, 46 - at), (1, -at, 46 - at)]]
 
 
+def test_links_of_different_passages_stay(spark):
+    """Each two of the first three texts share a passage that the third does not have."""
+    prose = lambda name: " ".join(f"{name}{i}" for i in range(70))
+    texts = [(1, "a", "b"), (2, "a", "c"), (3, "b", "c"), (4, "d", "e"), (5, "f", "e")]
+    docs = spark.createDataFrame([(k, f"{prose(x)} {prose(f'own{k}x')} {prose(y)}") for k, x, y in texts], "doc_id bigint, text string")
+    found = {r["doc_id"]: r for r in passages.near_passages(docs).collect()}
+    groups = {k: {g["group"] for g in r["groups"]} for k, r in found.items()}
+    assert {(a, b) for a in groups for b in groups if a < b and groups[a] & groups[b]} == {(1, 2), (1, 3), (2, 3), (4, 5)}
+    assert all(r["n_links"] == len(groups[k]) for k, r in found.items())
+
+
 @pytest.mark.parametrize("rows", [odd_rows, no_rows])
 def test_odd_and_empty_tables(spark, rows):
     assert passages.near_passages(rows(spark)).count() == 0
