@@ -247,8 +247,46 @@ def compare_groups(members: list[tuple[np.ndarray, int]], cuts: list[int], least
             yield out
 
 
+def _split(unique: DataFrame, large: DataFrame, least: int, similarity: float, most: int) -> DataFrame:
+    """``unique`` with a column ``part``; surroundings of the signatures in ``large`` are in a part for each rare shingle.
+
+    Shingles in over ``most`` surroundings of a signature come last in the order that tells which are rare.
+    """
+
+    def values(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            own = [np.unique(np.frombuffer(x, np.int64)) for x in batch["own"]]
+            if own:
+                yield pd.DataFrame({"signature": np.repeat(batch["signature"].to_numpy(), list(map(len, own))), "value": np.concatenate(own)})
+
+    def parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for signature, some in batch.groupby("signature"):
+                rows, edges = _laid_out([(np.frombuffer(x, np.uint64), at) for x, at in zip(some["own"], some["at"])], least)
+                ordered = np.sort(rows, axis=1)
+                ranks = (rows >> np.uint64(2)).view(np.int64)
+                common = some["common"].iloc[0]
+                for n, value in enumerate(common if common is not None else ()):
+                    ranks[rows.view(np.int64) == value["value"]] = (1 << 62) + n
+                owner, rank = rare_shingles(ranks, edges, (ordered[:, 1:] == ordered[:, :-1]).any(axis=1), least, similarity, True)
+                yield pd.DataFrame({"signature": signature, "around": some["around"].to_numpy()[owner], "part": rank})
+
+    many = unique.join(large, "signature", "left_semi")
+    common = many.select("signature", "own").mapInPandas(values, "signature bigint, value bigint") \
+        .groupBy("signature", "value").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > most) \
+        .groupBy("signature").agg(F.sort_array(F.collect_list(F.struct("n", "value"))).alias("common"))
+    dealt = many.join(common, "signature", "left").select("signature", "around", "at", "own", "common") \
+        .mapInPandas(parts, "signature bigint, around bigint, part bigint")
+    met = dealt.groupBy("signature", "part").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    # Surroundings that have copies also get a part of their own, for those that meet no other.
+    kept = dealt.join(met, ["signature", "part"], "left_semi").select("signature", "around", "part") \
+        .unionByName(many.where("n > 1").select("signature", "around", F.col("around").alias("part")))
+    return unique.join(large, "signature", "left_anti").withColumn("part", F.lit(0).cast("bigint")) \
+        .unionByName(many.join(kept, ["signature", "around"]))
+
+
 def near_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", least: int = PASSAGE,
-                  similarity: float = SIMILARITY) -> DataFrame:
+                  similarity: float = SIMILARITY, most: int = BATCH) -> DataFrame:
     """``(key, like, n_passages, n_words, passages, n_links, groups)`` for every key with a near-duplicate passage.
 
     ``passages`` lists the first and last word of each merged passage, ``n_words`` adds them
@@ -256,7 +294,8 @@ def near_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", leas
     passage with the id of its group: two keys have a near copy in common if, and only if, they
     have a group in common.  ``n_links`` adds up the other keys of all groups.  Texts without such a
     passage, NULL texts and those under ``least + 4`` words have no row.  Rows that repeat a key
-    count as one document with the passages of all.
+    count as one document with the passages of all.  A shingle with over ``most`` different
+    surroundings is dealt to several tasks.
     """
     spark, reach = docs.sparkSession, least - 1
     rows = docs.select(F.col(key).alias("k"), words_of(F.col(text)).alias("w")) \
@@ -307,10 +346,14 @@ def near_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", leas
                              own[max(0, x["at"] - reach):x["at"] + reach + 1].tobytes()) for x in asked]
                 yield pd.DataFrame(out, columns=["signature", "around", "n", "at", "own"])
 
+    def edges(part: pd.DataFrame) -> list[int]:
+        keys = part[["signature", "part"]].to_numpy()
+        return (np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1).tolist()
+
     def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def result(part: pd.DataFrame) -> pd.DataFrame:
             signature, around = part["signature"].to_numpy(), part["around"].to_numpy()
-            cuts = [0, *(np.flatnonzero(np.diff(signature)) + 1).tolist(), len(part)]
+            cuts = [0, *edges(part), len(part)]
             members = [(np.frombuffer(x, np.uint64), at) for x, at in zip(part["own"], part["at"])]
             out = []
             for group in compare_groups(members, cuts, least, similarity):
@@ -325,16 +368,19 @@ def near_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", leas
         held = pd.DataFrame()
         for batch in batches:
             held = pd.concat([held, batch], ignore_index=True)
-            whole = int(np.searchsorted(held["signature"].to_numpy(), held["signature"].iloc[-1])) if len(held) else 0
+            whole = [0, *edges(held)][-1] if len(held) else 0
             if whole >= BATCH:
                 yield result(held[:whole].reset_index(drop=True))
                 held = held[whole:]
         if len(held):
             yield result(held.reset_index(drop=True))
 
-    cut_out = hashed.join(wanted, ["k", "h"]).select("w", "wanted") \
+    unique = hashed.join(wanted, ["k", "h"]).select("w", "wanted") \
         .mapInPandas(surroundings, "signature bigint, around bigint, n bigint, at bigint, own binary") \
-        .dropDuplicates(["signature", "around"]).repartition("signature").sortWithinPartitions("signature", "around")
+        .dropDuplicates(["signature", "around"])
+    large = kinds.groupBy("signature").agg(F.count(F.lit(1)).alias("kinds")).where(F.col("kinds") > most).select("signature")
+    dealt = unique.withColumn("part", F.lit(0).cast("bigint")) if large.isEmpty() else _split(unique, large, least, similarity, most)
+    cut_out = dealt.repartition("signature", "part").sortWithinPartitions("signature", "part", "around")
     links = cut_out.mapInPandas(compared, "signature bigint, around bigint, group bigint, low bigint, high bigint") \
         .groupBy("signature", "around", "group").agg(F.min("low").alias("low"), F.max("high").alias("high"))
     span = F.struct((F.col("at") + F.col("low")).alias("first"), (F.col("at") + F.col("high") + SHINGLE_WORDS - 2).alias("last"))

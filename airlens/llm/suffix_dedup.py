@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
@@ -30,8 +31,10 @@ GRAM = 100
 #: Bytes that multikey quicksort compares before blind tries take over, in steps of ``_STEP``.
 SHALLOW = 32
 _STEP = 8
-#: Segments that are handled together; a gram's segments are never parted.
+#: Segments that are handled together.  A gram with more different segments is split.
 BATCH = 20_000
+#: Starts of stretches that stay together when a gram is split.
+_BLOCK = 50
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -203,7 +206,21 @@ def _cut(data: bytes, starts: list, length: int) -> tuple[bytes, int]:
     return b"".join(kept), runs
 
 
-def _with_cut(docs: DataFrame, key: str, text: str, length: int, gram: int) -> DataFrame:
+def split_segment(data: bytes, at: int, first: int, last: int, length: int, gram: int) -> Iterator[tuple[int, int, int]]:
+    """(part, largest and least distance before the anchor) for blocks of the segment's stretches.
+
+    All stretches of a block have the bytes around the anchor in common that the part is a hash of.  So
+    equal stretches are in equal parts, and a phrase shorter than these bytes does not bring texts together.
+    """
+    for low in range(0, length - gram + 1, _BLOCK):
+        high = min(low + _BLOCK - 1, length - gram)
+        if low <= at - first and at - last <= high:
+            core = low.to_bytes(4, "big") + data[at - low:at + length - high]
+            part = int.from_bytes(blake2b(core, digest_size=8).digest(), "big", signed=True)
+            yield part, min(at - first, high), max(at - last, low)
+
+
+def _with_cut(docs: DataFrame, key: str, text: str, length: int, gram: int, most: int = BATCH) -> DataFrame:
     """``docs`` with the bytes of the text (``_text``) and what is left of them (``_cut``)."""
     spark = docs.sparkSession
     rows = docs.withColumn("_hash", F.xxhash64(text))
@@ -234,23 +251,32 @@ def _with_cut(docs: DataFrame, key: str, text: str, length: int, gram: int) -> D
 
     one = F.min(F.struct("k", "h", "at", "first", "last")).alias("one")
     segments = places.groupBy("key", "segment").agg(F.count(F.lit(1)).alias("n"), one)
-    mixed = segments.groupBy("key").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select("key")
-    wanted = segments.join(mixed, "key", "left_semi").select("key", "segment", "one.*") \
-        .groupBy("k", "h").agg(F.collect_list(F.struct("key", "segment", "at", "first", "last")).alias("wanted"))
+    mixed = segments.groupBy("key").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1") \
+        .select("key", (F.col("kinds") > most).alias("split"))
+    wanted = segments.join(mixed, "key").select("key", "segment", "split", "one.*") \
+        .groupBy("k", "h").agg(F.collect_list(F.struct("key", "segment", "split", "at", "first", "last")).alias("wanted"))
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for low in range(0, len(batch), 1000):
-                out = [(w["key"], w["segment"], w["at"] - w["first"], w["at"] - w["last"],
-                        data[w["first"]:w["at"]][::-1], data[w["at"]:w["last"] + length])
-                       for data, own in zip(batch["_text"][low:low + 1000], batch["wanted"][low:low + 1000]) for w in own]
-                yield pd.DataFrame(out, columns=["key", "segment", "first", "last", "before", "onward"])
+                out = []
+                for data, own in zip(batch["_text"][low:low + 1000], batch["wanted"][low:low + 1000]):
+                    for w in own:
+                        at = w["at"]
+                        parts = split_segment(data, at, w["first"], w["last"], length, gram) if w["split"] \
+                            else [(0, at - w["first"], at - w["last"])]
+                        out += [(w["key"], part, w["segment"], first, last, data[at - first:at][::-1], data[at:at - last + length])
+                                for part, first, last in parts]
+                yield pd.DataFrame(out, columns=["key", "part", "segment", "first", "last", "before", "onward"])
+
+    def edges(part: pd.DataFrame) -> list[int]:
+        keys = part[["key", "part"]].to_numpy()
+        return (np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1).tolist()
 
     def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def result(part: pd.DataFrame) -> pd.DataFrame:
-            edges = np.flatnonzero(np.diff(part["key"].to_numpy())) + 1
             pairs = list(zip(part["before"], part["onward"]))
-            cuts = [0, *edges.tolist(), len(part)]
+            cuts = [0, *edges(part), len(part)]
             flags = repeated_starts([pairs[a:b] for a, b in zip(cuts, cuts[1:])], part["first"].to_numpy(),
                                     part["last"].to_numpy(), length, gram)
             out = [(key, segment, -high, -low) for key, segment, own in zip(part["key"], part["segment"], flags)
@@ -260,7 +286,7 @@ def _with_cut(docs: DataFrame, key: str, text: str, length: int, gram: int) -> D
         held = pd.DataFrame()
         for batch in batches:
             held = pd.concat([held, batch], ignore_index=True)
-            whole = int(np.searchsorted(held["key"].to_numpy(), held["key"].iloc[-1])) if len(held) else 0
+            whole = [0, *edges(held)][-1] if len(held) else 0
             if whole >= BATCH:
                 yield result(held[:whole])
                 held = held[whole:]
@@ -269,8 +295,8 @@ def _with_cut(docs: DataFrame, key: str, text: str, length: int, gram: int) -> D
 
     cut_out = slim.join(wanted, F.col(key).eqNullSafe(F.col("k")) & (F.col("_hash") == F.col("h"))) \
         .select(as_bytes, "wanted") \
-        .mapInPandas(pieces, "key bigint, segment bigint, first bigint, last bigint, before binary, onward binary") \
-        .repartition("key").sortWithinPartitions("key", "segment")
+        .mapInPandas(pieces, "key bigint, part bigint, segment bigint, first bigint, last bigint, before binary, onward binary") \
+        .repartition("key", "part").sortWithinPartitions("key", "part", "segment")
     partly = cut_out.mapInPandas(compared, "key bigint, segment bigint, low bigint, high bigint")
     copied = segments.where("n > 1").select("key", "segment", (F.col("one.first") - F.col("one.at")).alias("low"),
                                             (F.col("one.last") - F.col("one.at")).alias("high"))
@@ -291,15 +317,15 @@ def _with_cut(docs: DataFrame, key: str, text: str, length: int, gram: int) -> D
 
 
 def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text",
-                    length: int = LENGTH, gram: int = GRAM) -> DataFrame:
+                    length: int = LENGTH, gram: int = GRAM, most: int = BATCH) -> DataFrame:
     """``(key, n_bytes, n_spans, kept)`` for every row of ``docs``.
 
     Every byte inside a string of ``length`` bytes that also starts elsewhere, in any
     row or the same one, is removed.  ``kept`` has the remaining UTF-8 bytes and ``n_spans``
     counts the removed runs.  A NULL text is empty.  Rows that repeat a text are each
-    other's copies.
+    other's copies.  A gram with over ``most`` different surroundings is dealt to several tasks.
     """
-    return _with_cut(docs.select(key, text), key, text, length, gram).select(
+    return _with_cut(docs.select(key, text), key, text, length, gram, most).select(
         key, F.octet_length("_text").cast("long").alias("n_bytes"), "_cut.n_spans", "_cut.kept")
 
 

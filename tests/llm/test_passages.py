@@ -104,6 +104,23 @@ def test_links_of_different_passages_stay(spark):
     assert all(r["n_links"] == len(groups[k]) for k, r in found.items())
 
 
+def test_splitting_common_shingles_loses_no_link(spark):
+    rng = random.Random(3)
+    prose = lambda n: [f"w{rng.randrange(9000)}" for _ in range(n)]
+    phrase, stem, rows = prose(30), prose(60), []
+    for k in range(40):
+        own = list(stem)
+        own[rng.randrange(60)] = f"new{k}"
+        rows.append((k, " ".join(prose(50) + (own if k % 4 == 0 else phrase) + prose(50))))
+    rows += [(40, rows[1][1]), (41, rows[4][1])]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    links = []
+    for most in (20_000, 8):
+        groups = {r["doc_id"]: {g["group"] for g in r["groups"]} for r in passages.near_passages(docs, most=most).collect()}
+        links.append({(a, b) for a in groups for b in groups if a < b and groups[a] & groups[b]})
+    assert links[0] == links[1] and {(1, 40), (4, 41)} < links[0]
+
+
 @pytest.mark.parametrize("rows", [odd_rows, no_rows])
 def test_odd_and_empty_tables(spark, rows):
     assert passages.near_passages(rows(spark)).count() == 0

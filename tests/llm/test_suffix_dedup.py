@@ -37,8 +37,25 @@ def _expected(texts: dict, length: int) -> dict:
     return out
 
 
-@pytest.mark.parametrize("length,gram", [(40, 10), (400, 100)])
-def test_repeats_match_brute_force(spark, length, gram):
+def test_a_common_phrase_is_split():
+    """Texts that share a phrase only are parted, and equal stretches stay together."""
+    rng = random.Random(6)
+    own = lambda n: bytes(rng.choices(b"abcdefgh", k=n))
+    phrase, parts = own(300), Counter()
+    for _ in range(200):
+        data = own(300) + phrase + own(300)
+        parts.update(part for part, _, _ in suffix_dedup.split_segment(data, 400, 100, 400, 400, 100))
+    assert max(parts.values()) == 1
+    stretch = own(400)
+    one, other = own(300) + stretch + own(300), own(300) + stretch + own(300)
+    for at in range(300, 601):
+        found = [{part for part, high, low in suffix_dedup.split_segment(data, at, at - 300, at, 400, 100) if low <= at - 300 <= high}
+                 for data in (one, other)]
+        assert found[0] == found[1] and len(found[0]) == 1
+
+
+@pytest.mark.parametrize("length,gram,most", [(40, 10, 20_000), (400, 100, 20_000), (400, 100, 1)])
+def test_repeats_match_brute_force(spark, length, gram, most):
     rng = random.Random(length)
     word = lambda: "".join(rng.choices("abcdefghé", k=5))
     prose = lambda n: " ".join(word() for _ in range(n))
@@ -53,7 +70,7 @@ def test_repeats_match_brute_force(spark, length, gram):
             own = own[:at] + some[low:len(some) - rng.choice([0, 0, 1, 5])] + own[at:]
         texts[k] = own
     docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
-    found = suffix_dedup.without_repeats(docs, length=length, gram=gram).collect()
+    found = suffix_dedup.without_repeats(docs, length=length, gram=gram, most=most).collect()
     got = {r["doc_id"]: (r["n_bytes"], r["n_bytes"] - len(r["kept"]), r["n_spans"],
                          hashlib.sha256(r["kept"]).hexdigest()) for r in found}
     assert got == _expected(texts, length)
