@@ -298,8 +298,9 @@ def near_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", leas
     surroundings is dealt to several tasks.
     """
     spark, reach = docs.sparkSession, least - 1
-    rows = docs.select(F.col(key).alias("k"), words_of(F.col(text)).alias("w")) \
-        .select("k", F.transform("w", lambda w: F.xxhash64(w)).alias("w"))
+    rows = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("k"), F.col(text).alias("t"), F.xxhash64(text).alias("h"))
+    hashed = lambda df, *more: df.select(words_of(F.col("t")).alias("w"), *more) \
+        .select(F.transform("w", lambda w: F.xxhash64(w)).alias("w"), *more)
     fields = "signature bigint, around bigint, at bigint, k bigint, h bigint"
 
     def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -324,16 +325,17 @@ def near_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", leas
                     yield pd.DataFrame(dict(zip(["signature", "around", "at"], columns))).assign(
                         k=some["k"].astype("Int64").array[owner], h=some["h"].array[owner])
 
-    # Read twice below, so it is written once, where every executor can read it.
+    # Written where every executor can read it.  Most signatures occur once and go before anything else is shuffled.
     path = f"{shared_folder(spark).rstrip('/')}/windows-{uuid.uuid4().hex}"
-    hashed = rows.withColumn("h", F.xxhash64("w"))
-    hashed.mapInPandas(windows, fields).write.parquet(path)
-    places = spark.read.schema(fields).parquet(path)
+    hashed(rows, "k", "h").mapInPandas(windows, fields).write.parquet(f"{path}/all")
+    found = spark.read.schema(fields).parquet(f"{path}/all")
+    again = found.groupBy("signature").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("signature")
+    found.join(again, "signature", "left_semi").write.parquet(f"{path}/again")
+    places = spark.read.schema(fields).parquet(f"{path}/again")
 
     kinds = places.groupBy("signature", "around").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct("k", "h", "at")).alias("one"))
-    met = kinds.groupBy("signature").agg(F.sum("n").alias("all")).where(F.col("all") > 1).select("signature")
-    wanted = kinds.join(met, "signature", "left_semi").select("signature", "around", "n", "one.*") \
+    wanted = kinds.select("signature", "around", "n", "one.*") \
         .groupBy("k", "h").agg(F.collect_list(F.struct("signature", "around", "at", "n")).alias("wanted"))
 
     def surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -352,6 +354,8 @@ def near_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", leas
 
     def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def result(part: pd.DataFrame) -> pd.DataFrame:
+            # Rows that repeat a document cut out the same surroundings.
+            part = part.drop_duplicates(["signature", "part", "around"], ignore_index=True)
             signature, around = part["signature"].to_numpy(), part["around"].to_numpy()
             cuts = [0, *edges(part), len(part)]
             members = [(np.frombuffer(x, np.uint64), at) for x, at in zip(part["own"], part["at"])]
@@ -370,21 +374,20 @@ def near_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", leas
             held = pd.concat([held, batch], ignore_index=True)
             whole = [0, *edges(held)][-1] if len(held) else 0
             if whole >= BATCH:
-                yield result(held[:whole].reset_index(drop=True))
+                yield result(held[:whole])
                 held = held[whole:]
         if len(held):
-            yield result(held.reset_index(drop=True))
+            yield result(held)
 
-    unique = hashed.join(wanted, ["k", "h"]).select("w", "wanted") \
-        .mapInPandas(surroundings, "signature bigint, around bigint, n bigint, at bigint, own binary") \
-        .dropDuplicates(["signature", "around"])
+    unique = hashed(rows.join(wanted, ["k", "h"]), "wanted") \
+        .mapInPandas(surroundings, "signature bigint, around bigint, n bigint, at bigint, own binary")
     large = kinds.groupBy("signature").agg(F.count(F.lit(1)).alias("kinds")).where(F.col("kinds") > most).select("signature")
     dealt = unique.withColumn("part", F.lit(0).cast("bigint")) if large.isEmpty() else _split(unique, large, least, similarity, most)
     cut_out = dealt.repartition("signature", "part").sortWithinPartitions("signature", "part", "around")
     links = cut_out.mapInPandas(compared, "signature bigint, around bigint, group bigint, low bigint, high bigint") \
         .groupBy("signature", "around", "group").agg(F.min("low").alias("low"), F.max("high").alias("high"))
     span = F.struct((F.col("at") + F.col("low")).alias("first"), (F.col("at") + F.col("high") + SHINGLE_WORDS - 2).alias("last"))
-    found = places.where(F.col("k").isNotNull()).join(links, ["signature", "around"]) \
+    found = places.join(links, ["signature", "around"]) \
         .groupBy(F.xxhash64("signature", "group").alias("group"), "k").agg(F.collect_set(span).alias("spans"))
     # Of the least and the greatest key of a group, every member has one that is not itself.
     sizes = found.groupBy("group").agg(F.min("k").alias("k1"), F.max("k").alias("k2"), F.count(F.lit(1)).alias("n"))
