@@ -12,8 +12,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airlens.operators import catalogs, colocation, geocode, insights, quality, readings, reports
-from airlens.plans import jobs
+from airlens.operators import (
+    catalogs,
+    colocation,
+    geocode,
+    insights,
+    place_estimates,
+    quality,
+    readings,
+    reports,
+    sensors,
+    series_versions,
+)
+from airlens.plans import dated_catalogs, jobs, responses
 from airlens.plans.workspace import new_lake, shared_folder
 from airlens.schemas import CLEAN_READINGS
 from airlens.sinks.files import replace_days
@@ -412,3 +423,34 @@ def category_unit_mix_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
         readings.clean_readings(tables.readings(spark, data_dir)),
         catalogs.flatten_stations(tables.stations(spark, data_dir)),
         catalogs.flatten_series(tables.series(spark, data_dir)))
+
+
+def ingest_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lands every readings response; returns per run date what was asked for, answered and lost."""
+    return responses.ingest_responses(tables.responses(spark, data_dir), new_lake(spark, "responses"))
+
+
+# -- history ------------------------------------------------------------------
+
+def dated_catalog_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publishes the reports of all run dates with the station catalogs of their time; returns report 2."""
+    return dated_catalogs.dated_reports(
+        tables.station_snapshots(spark, data_dir), tables.places(spark, data_dir), tables.readings(spark, data_dir),
+        new_lake(spark, "dated")).select("station_native_city", "station_category_id", "ds", "city_average_value")
+
+
+def stuck_series(spark: SparkSession, data_dir: str, least_hours: float = sensors.RUN_HOURS) -> DataFrame:
+    return sensors.stuck_series(clean_readings(spark, data_dir), least_hours)
+
+
+def place_pollution_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return place_estimates.place_pollution_estimates(
+        tables.places(spark, data_dir), tables.stations(spark, data_dir), series_daily_average(spark, data_dir))
+
+
+def series_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series_versions.series_history(tables.series_snapshots(spark, data_dir))
+
+
+def daily_max_8h_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sensors.daily_max_8h_mean(clean_readings(spark, data_dir), run_days(spark, data_dir))

@@ -2,8 +2,7 @@
 
 Beside the modules lie ``<query>.sql`` files: reference SQL that computes a
 query's expected result in DuckDB's dialect over the landed tables,
-registered as views under their own names (``pollutant_categories``,
-``places``, ``station_catalog``, ``series_catalog``, ``raw_readings``).  The
+registered as views under their own names (``places``, ``raw_readings`` and so on).  The
 tests run them against the same Parquet files and compare with the Spark
 result.  They are deliberately brute force (for example every position
 against every place) and are meant for small test tables only.

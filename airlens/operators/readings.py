@@ -9,7 +9,7 @@ date's 00:00 UTC, both ends included.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airlens.functions import (
@@ -167,13 +167,31 @@ def reading_time_texts(raw: DataFrame) -> DataFrame:
     )
 
 
+def response_series(body) -> Column:
+    """The series in a readings response, as an array of ``(timeseriesdata_id, values)``.
+
+    ``body`` is a JSON object keyed by series id, each with an array ``values``.  NULL unless
+    it is one complete object: the parser stops at the end of what it was asked for, so the
+    body is read as the first of two array items.  Text after the object then
+    breaks the array, adds items to it or keeps the second one from being read.
+    """
+    mark = F.md5(body)
+    items = F.from_json(
+        F.concat(F.lit("["), body, F.lit(',{"'), mark, F.lit('":null}]')),
+        "array<map<string, struct<`values`: array<struct<timestamp: bigint, value: double>>>>>")
+    # Bound to a lambda variable, so that the text is parsed once.
+    whole = F.filter(F.array(items), lambda x: (F.size(x) == 2) & F.get(x, 0).isNotNull()
+                     & F.coalesce(F.map_contains_key(F.get(x, 1), mark), F.lit(False)))
+    series = F.transform(whole, lambda x: F.transform(F.map_entries(F.get(x, 0)), lambda e: F.struct(
+        e["key"].alias("timeseriesdata_id"), e["value"]["values"].alias("values"))))
+    return F.get(series, 0)
+
+
 def keyed_response_to_rows(responses: DataFrame) -> DataFrame:
     """One row per series of every readings response: ``(ds, timeseriesdata_id, values)``.
 
-    ``body`` is a JSON object keyed by series id, each with an array ``values``.  Other
-    members are dropped.  Empty and NULL arrays keep their row; a body that is no
-    complete JSON object has none.
+    Members beside ``values`` are dropped.  Empty and NULL arrays keep their row; a body
+    that is NULL or not one complete JSON object has none.
     """
-    schema = "map<string, struct<`values`: array<struct<timestamp: bigint, value: double>>>>"
-    return responses.select("ds", F.explode(F.from_json("body", schema)).alias("timeseriesdata_id", "_r")) \
-        .select("ds", "timeseriesdata_id", F.col("_r.values").alias("values"))
+    return responses.select("ds", F.inline(response_series(F.col("body")))) \
+        .select("ds", "timeseriesdata_id", "values")

@@ -10,8 +10,10 @@ STATIONS = "station_catalog"
 SERIES = "series_catalog"
 READINGS = "raw_readings"
 RESPONSES = "readings_responses"
+STATION_SNAPSHOTS = "station_snapshots"
+SERIES_SNAPSHOTS = "series_snapshots"
 
-ALL_TABLES = (CATEGORIES, PLACES, STATIONS, SERIES, READINGS)
+ALL_TABLES = (CATEGORIES, PLACES, STATIONS, SERIES, READINGS, RESPONSES, STATION_SNAPSHOTS, SERIES_SNAPSHOTS)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -41,3 +43,11 @@ def readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, RESPONSES)
+
+
+def station_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, STATION_SNAPSHOTS)
+
+
+def series_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, SERIES_SNAPSHOTS)
