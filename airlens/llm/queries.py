@@ -9,7 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlens.llm import fingerprints as prints
-from airlens.llm import mixing, passages, pieces, quality, simhash, suffix_dedup, token_files, url_filter, web_archive
+from airlens.llm import (
+    mixing,
+    passages,
+    pieces,
+    quality,
+    simhash,
+    source_divergence,
+    suffix_dedup,
+    token_files,
+    url_filter,
+    vector_codes,
+    web_archive,
+)
 from airlens.plans.workspace import shared_folder
 
 
@@ -78,3 +90,13 @@ def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
 def near_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that share a passage of 50 words or more with another, nearly or exactly."""
     return passages.near_passages(_table(spark, folder, "documents"))
+
+
+def source_distances(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of every language differ in their words, and the words that set each apart."""
+    return source_divergence.audit(_table(spark, folder, "documents"))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's code under codebooks fitted to all of them, and what the codes lose."""
+    return vector_codes.compress(_table(spark, folder, "embeddings"))
