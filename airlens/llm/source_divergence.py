@@ -35,42 +35,50 @@ CELLS, MOST_TERMS = 1 << 20, 2048
 #: Pairs of sources that are walked at once.
 PAIRS = 2048
 #: Distinct terms that a task holds before it passes their counts on.
-HELD = 200_000
+HELD = 250_000
 
 # Bytes of a term as they are counted: A to Z in lower case, all from 0x80 on as they are, others apart.
 _LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
 
 
-def count_terms(docs: DataFrame, text: str = "text", lang: str = "lang", source: str = "source") -> DataFrame:
-    """``(lang, source, term, n, documents)``: occurrences of every term in a group and documents that have it.
+def count_terms(docs: DataFrame, text: str = "text", lang: str = "lang", source: str = "source",
+                least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
+    """``(lang, source, term, n, of_lang)``: occurrences in a source and in its language, of every kept term.
 
     Terms are runs of letters and of characters beyond ASCII.  NULL counts as an empty text, language or source.
     """
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found: dict[tuple, tuple[Counter, Counter]] = {}
+        held = 0
 
-        def rows() -> pd.DataFrame:
-            parts = [pd.DataFrame({"lang": k[0], "source": k[1], "term": list(n), "n": list(n.values()), "documents": [d[t] for t in n]})
-                     for k, (n, d) in found.items()]
-            found.clear()
-            return pd.concat(parts) if parts else pd.DataFrame(columns=["lang", "source", "term", "n", "documents"])
+        def rows() -> Iterator[pd.DataFrame]:
+            for (of_lang, of_source), (n, documents) in found.items():
+                yield pd.DataFrame({"lang": of_lang, "source": of_source, "term": list(n), "n": list(n.values()),
+                                    "documents": list(map(documents.__getitem__, n))})
 
         for batch in batches:
             for key_lang, key_source, body in zip(batch["lang"], batch["source"], batch["text"]):
                 terms = Counter(body.translate(_LETTERS).split())
                 n, documents = found.setdefault((key_lang, key_source), (Counter(), Counter()))
+                held -= len(n)
                 n.update(terms)
                 documents.update(terms.keys())
-            if sum(len(n) for n, _ in found.values()) > HELD:
-                yield rows()
-        yield rows()
+                held += len(n)
+                if held > HELD:
+                    yield from rows()
+                    found, held = {}, 0
+        yield from rows()
 
     blank = lambda c: F.coalesce(F.col(c), F.lit(""))
+    of_term = Window.partitionBy("lang", "term")
+    # One shuffle by language and term serves all three steps; the rows come partly added up.
     return docs.select(blank(lang).alias("lang"), blank(source).alias("source"), blank(text).cast("binary").alias("text")) \
         .mapInPandas(counted, "lang string, source string, term binary, n bigint, documents bigint") \
-        .groupBy("lang", "source", F.col("term").cast("string").alias("term")) \
-        .agg(F.sum("n").alias("n"), F.sum("documents").alias("documents"))
+        .repartition("lang", "term").groupBy("lang", "term", "source").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents")) \
+        .withColumns({"of_lang": F.sum("n").over(of_term), "documents": F.sum("documents").over(of_term)}) \
+        .where(F.col("documents") >= least_documents) \
+        .select("lang", "source", F.col("term").cast("string").alias("term"), "n", "of_lang")
 
 
 def probabilities(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
@@ -134,25 +142,23 @@ def audit(docs: DataFrame, text: str = "text", lang: str = "lang", source: str =
     """
     spark, group = docs.sparkSession, ["lang", "source"]
     path = f"{shared_folder(spark).rstrip('/')}/term-counts-{uuid.uuid4().hex}"
-    count_terms(docs, text, lang, source).write.parquet(path)  # read several times below
-    counts = spark.read.schema("lang string, source string, term string, n bigint, documents bigint").parquet(path)
+    count_terms(docs, text, lang, source, least_documents).write.parquet(path)  # read several times below
+    used = spark.read.schema("lang string, source string, term string, n bigint, of_lang bigint").parquet(path)
     groups = docs.select(F.coalesce(lang, F.lit("")).alias("lang"), F.coalesce(source, F.lit("")).alias("source")).distinct()
 
-    terms = counts.groupBy("lang", "term").agg(F.sum("n").alias("of_lang"), F.sum("documents").alias("documents")) \
-        .where(F.col("documents") >= least_documents).drop("documents")
+    terms = used.groupBy("lang", "term").agg(F.first("of_lang").alias("of_lang"))
     sizes = groups.groupBy("lang").agg(F.count(F.lit(1)).alias("sources")) \
         .join(terms.groupBy("lang").agg(F.count(F.lit(1)).alias("terms"), F.sum("of_lang").alias("lang_total")), "lang", "left") \
         .fillna(0, ["terms", "lang_total"]) \
         .withColumn("blocks", F.greatest(F.lit(1), F.ceil(F.col("terms") / F.greatest(
             F.lit(1), F.least(F.lit(MOST_TERMS), F.floor(F.lit(CELLS) / F.col("sources")))))))
-    kept = counts.drop("documents").join(terms, ["lang", "term"]).join(sizes, "lang")
-    totals = groups.join(kept.groupBy(*group).agg(F.sum("n").alias("total")), group, "left").fillna(0, ["total"]) \
+    totals = groups.join(used.groupBy(*group).agg(F.sum("n").alias("total")), group, "left").fillna(0, ["total"]) \
         .join(sizes, "lang").withColumn("total", F.col("total") + SMOOTHING * F.col("terms"))
 
-    block = F.pmod(F.xxhash64("term"), F.col("blocks"))
-    ids = terms.join(sizes, "lang").withColumn("block", block) \
+    # Dealt anew after the join, as a language's terms would else stay in one task.
+    ids = terms.join(sizes, "lang").withColumn("block", F.pmod(F.xxhash64("term"), F.col("blocks"))).repartition("lang", "block") \
         .withColumn("id", F.row_number().over(Window.partitionBy("lang", "block").orderBy(F.desc("of_lang"), "term")) - 1)
-    cells = counts.join(ids.select("lang", "term", "block", "id"), ["lang", "term"]).select(*group, "block", "id", "n")
+    cells = used.join(ids.select("lang", "term", "block", "id"), ["lang", "term"]).select(*group, "block", "id", "n")
     # Every block also has a row for each source with its total, so that sources without its terms are there.
     heads = totals.select(*group, F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("block"),
                           F.lit(-1).alias("id"), F.col("total").alias("n"))
@@ -173,7 +179,7 @@ def audit(docs: DataFrame, text: str = "text", lang: str = "lang", source: str =
     pairs = apart.select("lang", both, "value").withColumn("rank", F.row_number().over(by_value)).withColumn("part", F.lit("pair"))
 
     share = lambda n, total: F.expr(f"(CAST({SCALE} AS DECIMAL(10,0)) * CAST({n} + {SMOOTHING} AS DECIMAL(20,0))) DIV {total}")
-    used_more = kept.join(totals.select(*group, "total"), group) \
+    used_more = used.join(totals, group) \
         .withColumn("value", share("n", "total") - share("of_lang", f"(lang_total + {SMOOTHING} * terms)")).where("value > 0") \
         .select(*group, F.col("term").alias("item"), "value") \
         .withColumn("rank", F.row_number().over(by_value)).where(F.col("rank") <= top).withColumn("part", F.lit("term"))
