@@ -20,6 +20,7 @@ from airlens.llm import (
     token_files,
     url_filter,
     vector_codes,
+    vector_neighbours,
     web_archive,
 )
 from airlens.plans.workspace import shared_folder
@@ -100,3 +101,8 @@ def source_distances(spark: SparkSession, folder: str) -> DataFrame:
 def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Every vector's code under codebooks fitted to all of them, and what the codes lose."""
     return vector_codes.compress(_table(spark, folder, "embeddings"))
+
+
+def linked_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's number of near duplicates and the group that they form."""
+    return vector_neighbours.near_duplicates(_table(spark, folder, "embeddings"))

@@ -33,10 +33,10 @@ SCALE, MOST = 4096.0, 1 << 27
 OWNED = 1 << 20
 
 
-def usable(rows: DataFrame, vector: str = "embedding") -> DataFrame:
-    """Rows whose vector is not NULL and has finite components only."""
+def is_usable(vector: Column) -> Column:
+    """Whether a vector is not NULL and has finite components only."""
     bad = lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))
-    return rows.where(F.col(vector).isNotNull() & ~F.exists(vector, bad))
+    return vector.isNotNull() & ~F.exists(vector, bad)
 
 
 def _integers(vector: Column) -> Column:
@@ -62,7 +62,7 @@ def fit(rows: DataFrame, key: str = "vec_id", vector: str = "embedding", parts:
     They start as the parts of the vectors with the least keys; with fewer vectors they have fewer
     entries.  Vectors of another length than the first are left out.  An entry without members stays.
     """
-    spark, good = rows.sparkSession, usable(rows, vector).select(F.col(key).alias("k"), _integers(F.col(vector)).alias("v"))
+    spark, good = rows.sparkSession, rows.where(is_usable(F.col(vector))).select(F.col(key).alias("k"), _integers(F.col(vector)).alias("v"))
     start = np.array([r["v"] for r in (lambda s: [r for r in s if len(r["v"]) == len(s[0]["v"])])(
         good.orderBy("k", "v").limit(entries).collect())], np.int64)
     if not start.size:
@@ -130,7 +130,7 @@ def encode(rows: DataFrame, codebooks: np.ndarray, vector: str = "embedding") ->
         digits = np.stack([at for at, _ in found], axis=1).astype(np.uint8)
         return pd.DataFrame({"code": [row.tobytes().hex() for row in digits], "error": sum(apart for _, apart in found)})
 
-    fitting = usable(rows, vector).where(F.size(vector) == (parts * size if entries else -2))
+    fitting = rows.where(is_usable(F.col(vector)) & (F.size(vector) == (parts * size if entries else -2)))
     return fitting.withColumn("_coded", coded(_integers(F.col(vector)))) \
         .withColumns({"code": F.col("_coded.code"), "error": F.col("_coded.error")}).drop("_coded")
 
