@@ -1,4 +1,6 @@
-"""SentencePiece encoding and decoding by the best path through a relational lattice of pieces.
+"""SentencePiece encoding and decoding of text columns, for both kinds of models.
+
+A likelihood model asks for the best path through a lattice of pieces:
 
 1. Texts are cut into words, and each distinct word is kept once.
 2. Its substrings up to the longest piece's length are exploded and equi-joined to the piece
@@ -9,13 +11,16 @@
 4. The paths go back to the texts.  Words that make up more than one in ``MOST_FREQUENT`` of all
    words are broadcast, since there can be no more than that many of them.  All others are
    joined to the texts that have them.
+
+A byte-pair model has ranks of merges instead.  Its pieces are what the merges leave, in order of rank, which
+is seldom the path with the best sum of any scores.  So the merges are made where each text is read.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -30,16 +35,18 @@ WORD = r"[ \n][^ \n]{0,63}|[^ \n]{1,64}"
 MOST_FREQUENT = 1 << 20
 #: Log-likelihood of a character that is no piece; below any path of ordinary pieces.
 _UNKNOWN = -100.0
+#: Characters that are merged at once; longer texts are cut at spaces that no piece crosses.
+LONGEST = 1 << 18
 
 
 class PieceTable:
     """Pieces of a SentencePiece model with a log-likelihood each; spaces are written as such.
 
-    A byte-pair model scores pieces by the rank of their merge.  Word frequencies fall
-    with rank, so the log-likelihood is taken as minus the log of the rank.
+    ``merging`` is the model itself if its scores are ranks of merges.
     """
 
-    def __init__(self, pieces: list[str], scores: list[float]):
+    def __init__(self, pieces: list[str], scores: list[float], merging: bytes | None = None):
+        self.merging = merging
         self.bytes = [0] * 256
         self.scores: dict[str, tuple[int, float]] = {}
         self.values: dict[int, bytes] = {}
@@ -54,21 +61,23 @@ class PieceTable:
 
     @classmethod
     def load(cls, model_file: str) -> PieceTable:
-        """Read a model in the byte-pair format of the sentencepiece library."""
+        """Read a model file of the sentencepiece library."""
         from sentencepiece import SentencePieceProcessor
 
         model = SentencePieceProcessor(model_file=model_file)
         ids = range(model.get_piece_size())
-        # Runs of spaces have a score far below all ranks; they count as the last rank.
-        rank = lambda i: min(-model.get_score(i), len(ids))
-        return cls([model.id_to_piece(i) for i in ids], [-float(np.log(rank(i) + 2)) - 3 for i in ids])
+        scores = [model.get_score(i) for i in ids]
+        # Ranks count the pieces from the first merge on; runs of spaces have none.
+        own = [i for i in ids if i > 2 and not model.is_byte(i)]
+        by_rank = all(scores[i] in (own[0] - i, min(scores)) for i in own)
+        return cls([model.id_to_piece(i) for i in ids], scores, model.serialized_model_proto() if by_rank else None)
 
     def rows(self, spark: SparkSession) -> DataFrame:
         return spark.createDataFrame([(p, i, s) for p, (i, s) in self.scores.items()], "piece string, id int, score double")
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text that ``ids`` encode."""
-        return b"".join(self.values[i] for i in map(int, ids)).decode("utf-8", "replace")[1:]
+        return b"".join(map(self.values.__getitem__, ids)).decode("utf-8", "replace")[1:]
 
 
 def _utf8(point: Column) -> Column:
@@ -110,6 +119,42 @@ def best_paths(words: DataFrame, table: PieceTable) -> DataFrame:
         .select("word", "n", F.when(F.exists("path", lambda i: i < 0), spelled).otherwise(F.col("path")).alias("ids"))
 
 
+def merged(docs: DataFrame, table: PieceTable, text: str, name: str, longest: int = LONGEST) -> DataFrame:
+    """``docs`` with the pieces that a byte-pair model's merges leave of ``text`` in column ``name``."""
+    model = docs.sparkSession.sparkContext.broadcast(table.merging)  # as small as the model file
+    as_bytes, cut = table.bytes, re.compile(r"(?<=[^ ]) (?=[^ ])")
+    if any(" " in piece.lstrip(" ") for piece in table.scores):
+        raise ValueError("the model has pieces that cross the end of a word")
+
+    def parts(body: str) -> Iterator[str]:
+        start = 0
+        while len(body) - start > longest and (space := cut.search(body, start + longest)):
+            yield body[start:space.start()]  # the model puts a space before each part
+            start = space.end()
+        yield body[start:]
+
+    @F.pandas_udf("array<int>")
+    def ids(texts: pd.Series) -> pd.Series:
+        from sentencepiece import SentencePieceProcessor
+
+        encoder = SentencePieceProcessor(model_proto=model.value)
+
+        def whole(body: str) -> list[int]:
+            # The model's own sign for a space is a character like any other; one that no text has stands in for it.
+            other = next((c for c in map(chr, range(0xE000, 0xF900)) if c not in body), None) if "▁" in body else None
+            found = [i for part in parts(body.replace("▁", other) if other else body) for i in encoder.encode(part)]
+            if other:
+                sign, stand_in = ([as_bytes[b] for b in c.encode()] for c in ("▁", other))
+                for at in range(len(found) - 2):
+                    if found[at:at + 3] == stand_in:
+                        found[at:at + 3] = sign
+            return found
+
+        return texts.map(lambda body: whole(body) if body else [])
+
+    return docs.withColumn(name, ids(F.col(text)))
+
+
 def encode(docs: DataFrame, model_file: str, text: str = "text", name: str = "piece_ids") -> DataFrame:
     """``docs`` with the ids of the pieces of ``text`` in column ``name`` (array of integers).
 
@@ -117,6 +162,12 @@ def encode(docs: DataFrame, model_file: str, text: str = "text", name: str = "pi
     pieces.  A column called ``name`` is replaced.
     """
     spark, table = docs.sparkSession, PieceTable.load(model_file)
+    return merged(docs, table, text, name) if table.merging else best_pieces(docs, table, text, name)
+
+
+def best_pieces(docs: DataFrame, table: PieceTable, text: str = "text", name: str = "piece_ids") -> DataFrame:
+    """``docs`` with the ids of the best path of ``text`` through the lattice in column ``name``."""
+    spark = docs.sparkSession
     found = F.regexp_extract_all(F.concat(F.lit(" "), F.col(text)), F.lit(WORD), F.lit(0))
     filled = docs.where(F.length(text) > 0)
     counts = filled.select(F.explode(found).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
@@ -155,6 +206,6 @@ def decode(rows: DataFrame, model_file: str, ids: str = "piece_ids", name: str =
 
     @F.pandas_udf("string")
     def texts(column: pd.Series) -> pd.Series:
-        return column.map(lambda x: table.value.decode(x if x is not None else ()))
+        return column.map(lambda x: table.value.decode(np.asarray(x, np.int64).tolist()) if x is not None else "")
 
     return rows.withColumn(name, texts(F.col(ids)))

@@ -82,10 +82,12 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
-    """The piece ids of every document."""
+    """The piece ids of every document, and whether they decode to its exact text."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return pieces.encode(_table(spark, folder, "documents").select("doc_id", "text"), model) \
-        .select("doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), "piece_ids")
+    encoded = pieces.encode(_table(spark, folder, "documents").select("doc_id", "text"), model)
+    return pieces.decode(encoded, model).select(
+        "doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), "piece_ids",
+        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"))
 
 
 def near_passages(spark: SparkSession, folder: str) -> DataFrame:
