@@ -68,8 +68,8 @@ class PieceTable:
         ids = range(model.get_piece_size())
         scores = [model.get_score(i) for i in ids]
         # Ranks count the pieces from the first merge on; runs of spaces have none.
-        own = [i for i in ids if i > 2 and not model.is_byte(i)]
-        by_rank = all(scores[i] in (own[0] - i, min(scores)) for i in own)
+        own, none = [i for i in ids if i > 2 and not model.is_byte(i)], min(scores)
+        by_rank = all(scores[i] in (own[0] - i, none) for i in own)
         return cls([model.id_to_piece(i) for i in ids], scores, model.serialized_model_proto() if by_rank else None)
 
     def rows(self, spark: SparkSession) -> DataFrame:
