@@ -9,6 +9,8 @@ date present in the readings.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,9 +26,9 @@ from airlens.operators import (
     sensors,
     series_versions,
 )
-from airlens.plans import dated_catalogs, jobs, responses
+from airlens.plans import dated_catalogs, jobs, responses, updates
 from airlens.plans.workspace import new_lake, shared_folder
-from airlens.schemas import CLEAN_READINGS
+from airlens.schemas import CITY_POLLUTION, CLEAN_READINGS
 from airlens.sinks.files import replace_days
 from airlens.sources import tables
 from airlens.sources.files import read_clean_day as read_day_partition
@@ -454,3 +456,34 @@ def series_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_max_8h_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     return sensors.daily_max_8h_mean(clean_readings(spark, data_dir), run_days(spark, data_dir))
+
+
+# -- published states -----------------------------------------------------------
+
+def update_changed_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publishes all reports from first landings, then updates the dates that changed since; returns the changes."""
+    lake, raw, stations = new_lake(spark, "updates"), tables.readings(spark, data_dir), station_snapshot(spark, data_dir)
+    first = readings.choose_landing(raw, "first")
+    updates.publish_reports(lake, stations, first, readings.run_dates(raw))
+    return updates.update_reports(lake, stations, first, raw)
+
+
+def expire_warehouse_versions(spark: SparkSession, data_dir: str, present: dt.datetime | None = None,
+                              age: dt.timedelta = dt.timedelta(days=14)) -> DataFrame:
+    """Publishes every landing's city pollution as a version, expires old ones and returns the rows of all others."""
+    raw, name = tables.readings(spark, data_dir), "pollution_per_city_and_category"
+    warehouse, stations = new_lake(spark, "expiry").warehouse, station_snapshot(spark, data_dir)
+    landed: dict[str, list[dt.datetime]] = {}
+    for r in readings.landings(raw).orderBy("landed_at").collect():  # one row for each run
+        landed.setdefault(r["ds"], []).append(r["landed_at"])
+    for turn in range(max(map(len, landed.values()), default=0)):
+        published = {ds: times[turn] for ds, times in landed.items() if len(times) > turn}
+        chosen = spark.createDataFrame(list(published.items()), "ds string, landed_at timestamp")
+        means = readings.series_daily_average(readings.clean_readings(readings.select_landing(raw, chosen), "all"))
+        report = reports.pollution_per_city_and_category(reports.stations_average_value(stations, means, sorted(published)))
+        warehouse.replace_days(report, name, list(published), published=published)
+    if landed:
+        warehouse.expire(spark, name, present or max(t for times in landed.values() for t in times), age)
+        warehouse.free(spark, name)
+    return warehouse.history(spark, name, CITY_POLLUTION).select(
+        "station_native_city", "station_category_id", "ds", "published_at", "superseded_at", "city_average_value")
