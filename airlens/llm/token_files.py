@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -36,17 +37,22 @@ _MARK = "\ue000"
 BLOCK_SCHEMA = "doc_ids array<bigint>, lengths array<bigint>, offsets array<bigint>, words binary"
 
 
-def pack(ids: np.ndarray) -> np.ndarray:
-    """The words that hold ``ids`` (unsigned 64-bit integers), each as full as its widest id allows."""
-    n = len(ids)
+def pack_documents(ids: np.ndarray, lengths: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """The words that hold ``ids`` (unsigned 64-bit integers), and where each document's words begin.
+
+    ``lengths`` are those of the documents, one or more ids each.  A word is as full as its widest id
+    allows and holds ids of one document only.
+    """
+    n, ends = len(ids), np.cumsum(lengths, dtype=np.int64)
     ids = ids.astype(np.uint64)
+    room = np.repeat(ends, lengths) - np.arange(n)  # ids up to the end of the document
     step = np.zeros(n, np.int64)  # the selector to use if a word starts here
     widest = int(ids.max(initial=0)).bit_length()
     starts = np.arange(n)
     for selector in range(len(COUNTS), 0, -1):  # what fits in fewer bits fits in more
         count = COUNTS[selector - 1]
         width = 60 // count
-        starts = starts[:np.searchsorted(starts, n - count, side="right")]
+        starts = starts[room[starts] >= count]
         for k in range(count if widest > width else 0):
             starts = starts[ids[starts + k] >> np.uint64(width) == 0]
         step[starts] = selector
@@ -59,7 +65,7 @@ def pack(ids: np.ndarray) -> np.ndarray:
     starts = np.array(starts, np.int64)
     chosen = step[starts]
     escaped = chosen == _ESCAPE
-    place = np.arange(len(starts)) + np.concatenate(([0], np.cumsum(escaped)[:-1])) if len(starts) else starts
+    place = np.arange(len(starts)) + np.cumsum(escaped) - escaped
     words = np.zeros(len(starts) + int(escaped.sum()), np.uint64)
     words[place] = chosen.astype(np.uint64) << np.uint64(60)
     words[place[escaped] + 1] = ids[starts[escaped]]
@@ -67,7 +73,12 @@ def pack(ids: np.ndarray) -> np.ndarray:
         own = chosen == selector
         for k in range(count if own.any() else 0):
             words[place[own]] |= ids[starts[own] + k] << np.uint64(k * (60 // count))
-    return words
+    return words, place[np.searchsorted(starts, ends - np.asarray(lengths, np.int64))]
+
+
+def pack(ids: np.ndarray) -> np.ndarray:
+    """The words that hold ``ids``."""
+    return pack_documents(ids, [len(ids)])[0] if len(ids) else np.zeros(0, np.uint64)
 
 
 def unpack(words: np.ndarray) -> np.ndarray:
@@ -111,10 +122,9 @@ class WordTokenizer:
             self._learn(new[low:low + 4096])
         return [np.frombuffer(b"".join([known[word] for word in words]), np.uint32) for words in split]
 
-
     def _learn(self, words: list[str]) -> None:
         """Encode many words as one text, which is cut again at a mark that stands between them."""
-        ids = lambda text: np.array(self._encoder.encode(text, add_special_tokens=False).ids, np.uint32)
+        ids = lambda text: np.array(self._encoder.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
         marked = [word for word in words if _MARK in word]
         self._known.update((word, ids(word).tobytes()) for word in marked)
         plain = [word for word in words if _MARK not in word]
@@ -127,6 +137,13 @@ class WordTokenizer:
             at = int(end) + len(mark)
 
 
+@lru_cache(1)
+def _tokenizer(file: str) -> WordTokenizer:
+    """One tokenizer for all tasks of a worker process, which so keeps the words it knows."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return WordTokenizer(file)
+
+
 def write_ids(docs: DataFrame, path: str, file: str, end_id: int, key: str = "doc_id", text: str = "text",
               block_ids: int = BLOCK_IDS) -> None:
     """Encode every text, append ``end_id`` and write the blocks to ``path`` in ascending key order.
@@ -137,15 +154,13 @@ def write_ids(docs: DataFrame, path: str, file: str, end_id: int, key: str = "do
     """
 
     def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer, keys, parts, held = WordTokenizer(file), [], [], 0
+        tokenizer, keys, parts, held = _tokenizer(file), [], [], 0
         end = np.array([end_id], np.uint32)
 
         def block() -> pd.DataFrame:
-            packed = [pack(part) for part in parts]
-            offsets = np.cumsum([0, *map(len, packed)])[:-1]
-            return pd.DataFrame({"doc_ids": [keys], "lengths": [[len(p) for p in parts]],
-                                 "offsets": [offsets.tolist()], "words": [np.concatenate(packed).tobytes()]})
+            lengths = list(map(len, parts))
+            words, offsets = pack_documents(np.concatenate(parts), lengths)
+            return pd.DataFrame({"doc_ids": [keys], "lengths": [lengths], "offsets": [offsets.tolist()], "words": [words.tobytes()]})
 
         for batch in batches:
             rows = list(zip(batch["k"], batch["t"]))
@@ -184,3 +199,15 @@ def read_ids(spark: SparkSession, path: str) -> DataFrame:
         .mapInPandas(documents, "doc_id bigint, n_tokens bigint, ids_crc32 bigint")
     order = [F.col("doc_id").asc_nulls_first(), F.col("n_tokens").asc(), F.col("ids_crc32").asc()]
     return total_before(found, order, "n_tokens", "start").select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def read_document(spark: SparkSession, path: str, key: int) -> list[int]:
+    """The ids of one document, decoded from its offset on; without such a document an error."""
+    found = spark.read.schema(BLOCK_SCHEMA).parquet(path).where(F.array_contains("doc_ids", key)) \
+        .withColumn("at", F.array_position("doc_ids", key).cast("int")) \
+        .select(F.element_at("offsets", F.col("at")).alias("first"), F.get("offsets", F.col("at")).alias("next"),
+                F.element_at("lengths", F.col("at")).alias("n"), "words").limit(1).collect()
+    if not found:
+        raise KeyError(key)
+    words = np.frombuffer(found[0]["words"], np.uint64)[found[0]["first"]:found[0]["next"]]
+    return unpack(words)[:found[0]["n"]].tolist()
