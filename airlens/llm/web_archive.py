@@ -172,6 +172,8 @@ def read_archives(index: DataFrame, folder: str) -> DataFrame:
 
     # One row per file, whose size and so number of records is bounded when it is written.
     by_file = index.groupBy("path").agg(F.collect_list(F.struct("frame", "first", "length")).alias("places"))
+    # The index is small, so Spark would read many large files in one task.
+    by_file = by_file.repartition(max(1, index.select("path").distinct().count()), "path")
     return by_file.mapInPandas(records, "page_id bigint, payload_bytes bigint, payload_digest string,"
                                         "record_type string, refers_to bigint")
 
