@@ -150,7 +150,8 @@ def merged(docs: DataFrame, table: PieceTable, text: str, name: str, longest: in
                         found[at:at + 3] = sign
             return found
 
-        return texts.map(lambda body: whole(body) if body else [])
+        # Arrays are a tenth of the size of lists, of which a batch of long texts would hold many.
+        return texts.map(lambda body: np.array(whole(body) if body else [], np.int32))
 
     return docs.withColumn(name, ids(F.col(text)))
 
