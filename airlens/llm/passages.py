@@ -16,7 +16,6 @@ all passages of the least length or more.
 from __future__ import annotations
 
 import uuid
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -80,53 +79,62 @@ def _laid_out(members: list[tuple[np.ndarray, int]], least: int) -> tuple[np.nda
     return rows, edges
 
 
-def _near_with_repeats(x: np.ndarray, y: np.ndarray, least: int, similarity: float) -> np.ndarray:
-    """For every start, whether the passages are near as sets or place by place; a step costs constant time."""
-    same = np.concatenate(([0], np.cumsum(x == y)))
-    common = same[least:] - same[:-least]
-    near = common >= similarity * (2 * least - common)
-    sides, both = (Counter(), Counter()), 0
-    values = x.tolist(), y.tolist()
-    for end in range(len(x)):
-        for own, other, row in zip(sides, sides[::-1], values):
-            own[row[end]] += 1
-            both += own[row[end]] == 1 and row[end] in other
-            if end >= least:
-                gone = row[end - least]
-                own[gone] -= 1
-                if not own[gone]:
-                    del own[gone]
-                    both -= gone in other
-        if end >= least - 1:
-            near[end - least + 1] |= both >= similarity * (len(sides[0]) + len(sides[1]) - both)
-    return near
-
-
-def _compared(rows: np.ndarray, edges: np.ndarray, repeats: np.ndarray, a: np.ndarray, b: np.ndarray,
-              least: int, similarity: float) -> np.ndarray:
+def _own_starts(rows: np.ndarray, repeats: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each shingle the least start whose passage has it first at this place, and how many different ones each passage has."""
+    column, reach = np.arange(rows.shape[1]), least - 1
+    low = np.tile(np.maximum(column - reach, 0), (len(rows), 1))
+    distinct = np.full((len(rows), least), least)
+    some = np.flatnonzero(repeats)
+    if len(some):
+        order = np.argsort(rows[some], axis=1, kind="stable")
+        values = np.take_along_axis(rows[some], order, axis=1)
+        n, at = np.nonzero(values[:, 1:] == values[:, :-1])
+        place = some[n], order[n, at + 1]
+        low[place] = np.maximum(low[place], order[n, at] + 1)
+        distinct[some] = _covered(np.repeat(np.arange(len(some)), len(column)), low[some].ravel(),
+                                  np.tile(np.minimum(column, reach) + 1, len(some)), len(some), least)
+    return low, distinct
+
+
+def _covered(row: np.ndarray, low: np.ndarray, high: np.ndarray, count: int, least: int) -> np.ndarray:
+    """How many of a row's intervals of starts, from ``low`` to before ``high``, have each start."""
+    some, size = low < high, count * (least + 1)
+    base = row[some] * (least + 1)
+    steps = np.bincount(base + low[some], minlength=size) - np.bincount(base + high[some], minlength=size)
+    return np.cumsum(steps.reshape(-1, least + 1), axis=1)[:, :least]
+
+
+def _compared(rows: np.ndarray, edges: np.ndarray, repeats: np.ndarray, own: tuple[np.ndarray, np.ndarray],
+              a: np.ndarray, b: np.ndarray, least: int, similarity: float) -> np.ndarray:
     """(a, b, first and last offset) of the pairs that have near-equal passages around the shared shingle.
 
-    Passages with every start are compared.  A shingle that stands at two places counts for
-    the starts that reach both, so their counts are running sums of where these begin and end.
+    Passages with every start are compared.  With the shingles of both in one order, each start
+    counts a shingle where its passages have it first.  The starts that it loses to the other
+    side's shingle before it are those whose passages both have it, also where shingles repeat.
+    Passages with repeats are near copies too if they are equal place by place.
     """
-    bits, reach, found = np.uint64((2 * least).bit_length()), least - 1, []
-    column, side = np.arange(2 * least - 1, dtype=np.uint64), np.uint64(1) << bits
-    starts = np.arange(least)
+    low, distinct = own
+    bits, reach, found = np.uint64((2 * least).bit_length() + 1), least - 1, []
+    column, one = np.arange(2 * least - 1, dtype=np.uint64) << np.uint64(1), np.uint64(1)
+    starts, places = np.arange(least), (one << bits) - one
+    marked = rows >> bits << bits | column
     for k in range(0, len(a), 4096):
         i, j = a[k:k + 4096], b[k:k + 4096]
-        keys = np.concatenate((rows[i] >> bits + np.uint64(1) << bits + np.uint64(1) | column,
-                               rows[j] >> bits + np.uint64(1) << bits + np.uint64(1) | column | side), axis=1)
+        keys = np.concatenate((marked[i], marked[j] | one), axis=1)
         keys.sort(axis=1)
-        pair, at = np.nonzero((keys[:, 1:] ^ keys[:, :-1]) >> bits == 1)
-        u, v = (keys[pair, at] & side - np.uint64(1)).astype(np.int64), (keys[pair, at + 1] & side - np.uint64(1)).astype(np.int64)
-        low, high = np.maximum(np.maximum(u, v) - reach, 0), np.minimum(np.minimum(u, v), reach) + 1
-        some, size = low < high, len(i) * (least + 1)
-        base = pair[some] * (least + 1)
-        steps = np.bincount(base + low[some], minlength=size) - np.bincount(base + high[some], minlength=size)
-        both = np.cumsum(steps.reshape(-1, least + 1), axis=1)[:, :least]
-        near = both >= similarity * (2 * least - both)
-        for n in np.flatnonzero(repeats[i] | repeats[j]).tolist():
-            near[n] = _near_with_repeats(rows[i[n]], rows[j[n]], least, similarity)
+        change = keys[:, 1:] ^ keys[:, :-1]
+        pair, at = np.nonzero((change <= places) & (change & one == one))
+        before, after = keys[pair, at] & places, keys[pair, at + 1] & places
+        member = np.where(after & one == one, j[pair], i[pair])
+        both = _covered(pair, low[member, (after >> one).astype(np.int64)],
+                        np.minimum((before >> one).astype(np.int64), reach) + 1, len(i), least)
+        near = both >= similarity * (distinct[i] + distinct[j] - both)
+        some = np.flatnonzero(repeats[i] | repeats[j])
+        if len(some):
+            same = np.zeros((len(some), 2 * least), np.int64)
+            np.cumsum(rows[i[some]] == rows[j[some]], axis=1, out=same[:, 1:])
+            common = same[:, least:] - same[:, :-least]
+            near[some] |= common >= similarity * (2 * least - common)
         near &= (starts >= np.maximum(edges[i, 0], edges[j, 0])[:, None]) \
             & (starts + least <= np.minimum(edges[i, 1], edges[j, 1])[:, None])
         hit = np.flatnonzero(near.any(axis=1))
@@ -218,6 +226,7 @@ def compare_groups(members: list[tuple[np.ndarray, int]], cuts: list[int], least
     rows, edges = _laid_out(members, least)
     ordered = np.sort(rows, axis=1)
     repeats = (ordered[:, 1:] == ordered[:, :-1]).any(axis=1)
+    own = _own_starts(rows, repeats, least)
     a, b, found = [], [], []
     for low, high in zip(cuts, cuts[1:]):
         if high - low <= SMALL:
@@ -226,17 +235,17 @@ def compare_groups(members: list[tuple[np.ndarray, int]], cuts: list[int], least
             b.append(j + low)
         else:
             for i, j in _candidates(rows[low:high], edges[low:high], repeats[low:high], least, similarity):
-                found.append(_compared(rows, edges, repeats, i + low, j + low, least, similarity))
+                found.append(_compared(rows, edges, repeats, own, i + low, j + low, least, similarity))
     if a:
-        found.append(_compared(rows, edges, repeats, np.concatenate(a), np.concatenate(b), least, similarity))
+        found.append(_compared(rows, edges, repeats, own, np.concatenate(a), np.concatenate(b), least, similarity))
     links = np.concatenate(found) if found else np.zeros((0, 4), np.int32)
     links = np.concatenate((links, links[:, [1, 0, 2, 3]]))
     links = links[np.argsort(links[:, 0], kind="stable")]
     at = np.searchsorted(links[:, 0], np.arange(len(members) + 1))
     for low, high in zip(cuts, cuts[1:]):
-        own = links[at[low]:at[high]]
+        inner = links[at[low]:at[high]]
         inside = np.zeros(high - low, bool)
-        for group in covering_groups(high - low, own[own[:, 0] > own[:, 1], :2] - low) if len(own) else ():
+        for group in covering_groups(high - low, inner[inner[:, 0] > inner[:, 1], :2] - low) if len(inner) else ():
             inside[group] = True
             out = []
             for i in group:
@@ -302,6 +311,7 @@ def near_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", leas
     hashed = lambda df, *more: df.select(words_of(F.col("t")).alias("w"), *more) \
         .select(F.transform("w", lambda w: F.xxhash64(w)).alias("w"), *more)
     fields = "signature bigint, around bigint, at bigint, k bigint, h bigint"
+    linked = "signature bigint, around bigint, group bigint, low bigint, high bigint"
 
     def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -384,7 +394,9 @@ def near_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", leas
     large = kinds.groupBy("signature").agg(F.count(F.lit(1)).alias("kinds")).where(F.col("kinds") > most).select("signature")
     dealt = unique.withColumn("part", F.lit(0).cast("bigint")) if large.isEmpty() else _split(unique, large, least, similarity, most)
     cut_out = dealt.repartition("signature", "part").sortWithinPartitions("signature", "part", "around")
-    links = cut_out.mapInPandas(compared, "signature bigint, around bigint, group bigint, low bigint, high bigint") \
+    # Written, as the groups and their sizes both come from it.
+    cut_out.mapInPandas(compared, linked).write.parquet(f"{path}/links")
+    links = spark.read.schema(linked).parquet(f"{path}/links") \
         .groupBy("signature", "around", "group").agg(F.min("low").alias("low"), F.max("high").alias("high"))
     span = F.struct((F.col("at") + F.col("low")).alias("first"), (F.col("at") + F.col("high") + SHINGLE_WORDS - 2).alias("last"))
     found = places.join(links, ["signature", "around"]) \

@@ -83,6 +83,29 @@ def test_every_link_is_in_a_group(count):
             assert (low, high) == (min(r[0] for r in reach), max(r[1] for r in reach))
 
 
+@pytest.mark.parametrize("count", [20, 50])
+def test_repeated_shingles_count_once(count):
+    """Passages whose words repeat are compared as sets, as a plain loop over all starts does."""
+    rng = np.random.default_rng(count)
+    base, members = rng.integers(1, 1 << 60, 30).astype(np.uint64), []
+    stem = base[rng.integers(0, 30, 25)]
+    for _ in range(count):
+        own = np.concatenate((stem[:12], base[:1], stem[12:]))
+        change = rng.integers(0, 26, 4)
+        own[change[change != 12]] = base[rng.integers(0, 30, int((change != 12).sum()))]
+        members.append((own[3:24], 9))
+    groups = list(passages.compare_groups(members, [0, count], 12))
+    found = {(i, j) for group in groups for i, _, _ in group for j, _, _ in group if i > j}
+
+    def in_place(x: np.ndarray, y: np.ndarray) -> bool:
+        same = [int((x[s:s + 12] == y[s:s + 12]).sum()) for s in range(len(x) - 11)]
+        return any(n >= 0.8 * (24 - n) for n in same)
+
+    assert found == {(i, j) for i in range(count) for j in range(i)
+                     if _brute_force(*members[i], *members[j], 12) or in_place(members[i][0], members[j][0])}
+    assert 0 < len(found) < count * (count - 1) / 2
+
+
 def test_shortest_passage_with_a_changed_word():
     """Only one start compares the two passages in line."""
     stem = np.random.default_rng(1).integers(1, 1 << 60, 50)
