@@ -17,7 +17,10 @@ from pyspark.sql import functions as F
 from airlens.operators import (
     catalogs,
     colocation,
+    episodes,
+    forecasts,
     geocode,
+    hourly,
     insights,
     place_estimates,
     quality,
@@ -154,6 +157,13 @@ def sort_cities_by_station_count(spark: SparkSession, data_dir: str) -> DataFram
 # Daily-mean limits per category id used by the exceedance report by default.
 DEFAULT_LIMITS = {"101": 50.0, "104": 25.0}
 
+# Daily means per category id that make a day part of a pollution episode.
+EPISODE_LIMITS = {"101": 45.0, "104": 15.0}
+
+# Hourly means per category id at which the air-quality index rises by one.
+INDEX_LIMITS = {"101": [20.0, 40.0, 50.0, 100.0], "102": [40.0, 90.0, 120.0, 230.0],
+                "103": [50.0, 100.0, 130.0, 240.0], "104": [10.0, 20.0, 25.0, 50.0]}
+
 
 def labelled_city_pollution(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.labelled_city_pollution(
@@ -458,6 +468,34 @@ def daily_max_8h_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     return sensors.daily_max_8h_mean(clean_readings(spark, data_dir), run_days(spark, data_dir))
 
 
+def forecast_next_day(spark: SparkSession, data_dir: str, ds: str | None = None) -> DataFrame:
+    """Hourly values of every series on run date ``ds`` (default: the newest), from earlier run dates only."""
+    ds, clean = _run_date(spark, data_dir, ds), clean_readings(spark, data_dir)
+    return forecasts.forecast_day(clean, ds or "1970-01-01")  # without readings there is nothing to forecast
+
+
+# -- stations hour by hour --------------------------------------------------------
+
+def _station_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hourly.station_hours(clean_readings(spark, data_dir), catalogs.flatten_stations(tables.stations(spark, data_dir)))
+
+
+def station_air_quality_index(spark: SparkSession, data_dir: str,
+                              limits: dict[str, list[float]] | None = None) -> DataFrame:
+    return hourly.station_air_quality_index(_station_hours(spark, data_dir), INDEX_LIMITS if limits is None else limits)
+
+
+def neighbour_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    stations = tables.stations(spark, data_dir)
+    return hourly.neighbour_outliers(
+        _station_hours(spark, data_dir), hourly.nearest_stations(stations, catalogs.flatten_stations(stations)))
+
+
+def pollution_episodes(spark: SparkSession, data_dir: str, limits: dict[str, float] | None = None) -> DataFrame:
+    return episodes.pollution_episodes(
+        stations_average_value(spark, data_dir), tables.stations(spark, data_dir), EPISODE_LIMITS if limits is None else limits)
+
+
 # -- published states -----------------------------------------------------------
 
 def update_changed_reports(spark: SparkSession, data_dir: str) -> DataFrame:
