@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -33,6 +34,8 @@ SIMILARITY = 0.8
 #: A pair at the least similarity is missed by all functions once in 5 ** 3, if it has a single window.
 FUNCTIONS = 3
 BATCH = 20_000
+#: A task compares so many surroundings at a time, and all of the last shingle's.
+COMPARED = 4_000
 #: Groups of up to so many surroundings are compared pair by pair, larger ones by their rare shingles.
 SMALL = 24
 
@@ -82,8 +85,8 @@ def _laid_out(members: list[tuple[np.ndarray, int]], least: int) -> tuple[np.nda
 def _own_starts(rows: np.ndarray, repeats: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
     """For each shingle the least start whose passage has it first at this place, and how many different ones each passage has."""
     column, reach = np.arange(rows.shape[1]), least - 1
-    low = np.tile(np.maximum(column - reach, 0), (len(rows), 1))
-    distinct = np.full((len(rows), least), least)
+    low = np.tile(np.maximum(column - reach, 0).astype(np.int32), (len(rows), 1))
+    distinct = np.full((len(rows), least), least, np.int32)
     some = np.flatnonzero(repeats)
     if len(some):
         order = np.argsort(rows[some], axis=1, kind="stable")
@@ -104,39 +107,59 @@ def _covered(row: np.ndarray, low: np.ndarray, high: np.ndarray, count: int, lea
     return np.cumsum(steps.reshape(-1, least + 1), axis=1)[:, :least]
 
 
-def _compared(rows: np.ndarray, edges: np.ndarray, repeats: np.ndarray, own: tuple[np.ndarray, np.ndarray],
-              a: np.ndarray, b: np.ndarray, least: int, similarity: float) -> np.ndarray:
+class Surroundings(NamedTuple):
+    """Surroundings of a batch, made ready for comparing many pairs of them."""
+
+    least: int
+    keys: np.ndarray  #: each shingle's number in the batch, its place, and a bit for the side of a pair
+    bits: int  #: how many bits of a key hold the place and the side
+    edges: np.ndarray
+    repeats: np.ndarray
+    low: np.ndarray
+    distinct: np.ndarray
+
+
+def _surroundings(rows: np.ndarray, edges: np.ndarray, least: int) -> Surroundings:
+    values, numbers = np.unique(rows, return_inverse=True)
+    bits = (2 * least).bit_length() + 1
+    numbers = numbers.reshape(rows.shape).astype(np.uint32 if len(values) < 1 << 32 - bits else np.uint64)
+    ordered = np.sort(numbers, axis=1)
+    repeats = (ordered[:, 1:] == ordered[:, :-1]).any(axis=1)
+    place = np.arange(rows.shape[1], dtype=numbers.dtype) << 1
+    return Surroundings(least, numbers << bits | place, bits, edges, repeats, *_own_starts(numbers, repeats, least))
+
+
+def _compared(all_: Surroundings, a: np.ndarray, b: np.ndarray, similarity: float) -> np.ndarray:
     """(a, b, first and last offset) of the pairs that have near-equal passages around the shared shingle.
 
-    Passages with every start are compared.  With the shingles of both in one order, each start
-    counts a shingle where its passages have it first.  The starts that it loses to the other
-    side's shingle before it are those whose passages both have it, also where shingles repeat.
-    Passages with repeats are near copies too if they are equal place by place.
+    Passages with every start are compared.  Two are near copies if enough of their shingles
+    are equal place by place.  If the first and the last start are, the pair needs no more.  Else the
+    shingles of both are put in one order, where each start counts a shingle where its passages have
+    it first.  The starts that it loses to the other side's shingle before it are those whose
+    passages both have it, also where shingles repeat.
     """
-    low, distinct = own
-    bits, reach, found = np.uint64((2 * least).bit_length() + 1), least - 1, []
-    column, one = np.arange(2 * least - 1, dtype=np.uint64) << np.uint64(1), np.uint64(1)
-    starts, places = np.arange(least), (one << bits) - one
-    marked = rows >> bits << bits | column
-    for k in range(0, len(a), 4096):
-        i, j = a[k:k + 4096], b[k:k + 4096]
-        keys = np.concatenate((marked[i], marked[j] | one), axis=1)
-        keys.sort(axis=1)
-        change = keys[:, 1:] ^ keys[:, :-1]
-        pair, at = np.nonzero((change <= places) & (change & one == one))
-        before, after = keys[pair, at] & places, keys[pair, at + 1] & places
-        member = np.where(after & one == one, j[pair], i[pair])
-        both = _covered(pair, low[member, (after >> one).astype(np.int64)],
-                        np.minimum((before >> one).astype(np.int64), reach) + 1, len(i), least)
-        near = both >= similarity * (distinct[i] + distinct[j] - both)
-        some = np.flatnonzero(repeats[i] | repeats[j])
+    least, reach, found = all_.least, all_.least - 1, []
+    starts, places = np.arange(least), (1 << all_.bits) - 1
+    for k in range(0, len(a), 1024):
+        i, j = a[k:k + 1024], b[k:k + 1024]
+        x, y = all_.keys[i], all_.keys[j]
+        first = np.maximum(all_.edges[i, 0], all_.edges[j, 0])
+        last = np.minimum(all_.edges[i, 1], all_.edges[j, 1]) - least
+        same = np.zeros((len(i), 2 * least), np.int16)
+        np.cumsum(x == y, axis=1, out=same[:, 1:])
+        common = same[:, least:] - same[:, :-least]
+        near, each = common >= similarity * (2 * least - common), np.arange(len(i))
+        some = np.flatnonzero((first <= last) & ~(near[each, np.minimum(first, reach)] & near[each, np.maximum(last, 0)]))
         if len(some):
-            same = np.zeros((len(some), 2 * least), np.int64)
-            np.cumsum(rows[i[some]] == rows[j[some]], axis=1, out=same[:, 1:])
-            common = same[:, least:] - same[:, :-least]
-            near[some] |= common >= similarity * (2 * least - common)
-        near &= (starts >= np.maximum(edges[i, 0], edges[j, 0])[:, None]) \
-            & (starts + least <= np.minimum(edges[i, 1], edges[j, 1])[:, None])
+            keys = np.concatenate((x[some], y[some] | 1), axis=1)
+            keys.sort(axis=1)
+            change = keys[:, 1:] ^ keys[:, :-1]
+            pair, at = np.nonzero((change <= places) & (change & 1 == 1))
+            before, after = (keys[pair, at] & places).astype(np.int64), (keys[pair, at + 1] & places).astype(np.int64)
+            member = np.where(after & 1 == 1, j[some][pair], i[some][pair])
+            both = _covered(pair, all_.low[member, after >> 1], np.minimum(before >> 1, reach) + 1, len(some), least)
+            near[some] |= both >= similarity * (all_.distinct[i[some]] + all_.distinct[j[some]] - both)
+        near &= (starts >= first[:, None]) & (starts <= last[:, None])
         hit = np.flatnonzero(near.any(axis=1))
         found.append(np.stack((i[hit], j[hit], near[hit].argmax(axis=1) - reach,
                                least - near[hit, ::-1].argmax(axis=1)), axis=1).astype(np.int32))
@@ -223,10 +246,7 @@ def compare_groups(members: list[tuple[np.ndarray, int]], cuts: list[int], least
     ``members`` are surroundings, those of one shingle from one of ``cuts`` to the next.
     Likeness does not carry over from one pair to another, so a member can be in several groups.
     """
-    rows, edges = _laid_out(members, least)
-    ordered = np.sort(rows, axis=1)
-    repeats = (ordered[:, 1:] == ordered[:, :-1]).any(axis=1)
-    own = _own_starts(rows, repeats, least)
+    ready = _surroundings(*_laid_out(members, least), least)
     a, b, found = [], [], []
     for low, high in zip(cuts, cuts[1:]):
         if high - low <= SMALL:
@@ -234,10 +254,10 @@ def compare_groups(members: list[tuple[np.ndarray, int]], cuts: list[int], least
             a.append(i + low)
             b.append(j + low)
         else:
-            for i, j in _candidates(rows[low:high], edges[low:high], repeats[low:high], least, similarity):
-                found.append(_compared(rows, edges, repeats, own, i + low, j + low, least, similarity))
+            for i, j in _candidates(ready.keys[low:high] >> ready.bits, ready.edges[low:high], ready.repeats[low:high], least, similarity):
+                found.append(_compared(ready, i + low, j + low, similarity))
     if a:
-        found.append(_compared(rows, edges, repeats, own, np.concatenate(a), np.concatenate(b), least, similarity))
+        found.append(_compared(ready, np.concatenate(a), np.concatenate(b), similarity))
     links = np.concatenate(found) if found else np.zeros((0, 4), np.int32)
     links = np.concatenate((links, links[:, [1, 0, 2, 3]]))
     links = links[np.argsort(links[:, 0], kind="stable")]
@@ -246,14 +266,18 @@ def compare_groups(members: list[tuple[np.ndarray, int]], cuts: list[int], least
         inner = links[at[low]:at[high]]
         inside = np.zeros(high - low, bool)
         for group in covering_groups(high - low, inner[inner[:, 0] > inner[:, 1], :2] - low) if len(inner) else ():
+            own = np.array(group) + low
+            if len(own) == 2:
+                one = links[at[own[0]]:at[own[0] + 1]]
+                _, _, first, last = one[one[:, 1] == own[1]][0].tolist()
+                yield [(int(i), first, last) for i in own]
+                continue
             inside[group] = True
-            out = []
-            for i in group:
-                reach = links[at[low + i]:at[low + i + 1]]
-                reach = reach[inside[reach[:, 1] - low]]
-                out.append((low + i, int(reach[:, 2].min()), int(reach[:, 3].max())))
+            reach = np.concatenate([links[at[i]:at[i + 1]] for i in own.tolist()])
+            reach = reach[inside[reach[:, 1] - low]]
             inside[group] = False
-            yield out
+            cut = np.flatnonzero(np.diff(reach[:, 0], prepend=-1))
+            yield list(zip(own.tolist(), np.minimum.reduceat(reach[:, 2], cut).tolist(), np.maximum.reduceat(reach[:, 3], cut).tolist()))
 
 
 def _split(unique: DataFrame, large: DataFrame, least: int, similarity: float, most: int) -> DataFrame:
@@ -369,21 +393,24 @@ def near_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", leas
             signature, around = part["signature"].to_numpy(), part["around"].to_numpy()
             cuts = [0, *edges(part), len(part)]
             members = [(np.frombuffer(x, np.uint64), at) for x, at in zip(part["own"], part["at"])]
-            out = []
+            found: list[tuple[int, int, int]] = []
+            names: list[np.ndarray] = []
             for group in compare_groups(members, cuts, least, similarity):
-                own = [i for i, _, _ in group]
-                name = _mixed(around[own].view(np.uint64)).sum().view(np.int64)
-                out += [(signature[i], around[i], name, low, high) for i, low, high in group]
+                found += group
+                name = _mixed(around[[i for i, _, _ in group]].view(np.uint64)).sum().view(np.int64)
+                names.append(np.full(len(group), name))
             # Copies of one surrounding are near copies as far as it reaches.
-            out += [(signature[i], around[i], around[i], -members[i][1], len(members[i][0]) - members[i][1])
-                    for i in np.flatnonzero(part["n"].to_numpy() > 1).tolist() if len(members[i][0]) >= least]
-            return pd.DataFrame(out, columns=["signature", "around", "group", "low", "high"])
+            copied = [i for i in np.flatnonzero(part["n"].to_numpy() > 1).tolist() if len(members[i][0]) >= least]
+            found += [(i, -members[i][1], len(members[i][0]) - members[i][1]) for i in copied]
+            own, low, high = np.array(found, np.int64).reshape(-1, 3).T
+            return pd.DataFrame({"signature": signature[own], "around": around[own], "group": np.concatenate([*names, around[np.array(copied, np.int64)]]),
+                                 "low": low, "high": high})
 
         held = pd.DataFrame()
         for batch in batches:
             held = pd.concat([held, batch], ignore_index=True)
             whole = [0, *edges(held)][-1] if len(held) else 0
-            if whole >= BATCH:
+            if whole >= COMPARED:
                 yield result(held[:whole])
                 held = held[whole:]
         if len(held):
