@@ -9,8 +9,9 @@ all passages of the least length or more.
    window drop out, and equal surroundings count as copies of one.
 2. One of each different surroundings is cut out and compared around the shared shingle:
    two passages are near copies if their shingles have a Jaccard similarity of 0.8 or more.
+   Near copies, and near copies of those, form a group.
 3. The intervals found with any of the hash functions are merged for every document, which
-   also keeps the groups of near copies that each of its passages is in.
+   also keeps the group that each of its passages is in.
 """
 
 from __future__ import annotations
@@ -119,13 +120,10 @@ class Surroundings(NamedTuple):
     distinct: np.ndarray
 
 
-def _surroundings(rows: np.ndarray, edges: np.ndarray, least: int) -> Surroundings:
-    values, numbers = np.unique(rows, return_inverse=True)
+def _surroundings(numbers: np.ndarray, edges: np.ndarray, repeats: np.ndarray, least: int) -> Surroundings:
     bits = (2 * least).bit_length() + 1
-    numbers = numbers.reshape(rows.shape).astype(np.uint32 if len(values) < 1 << 32 - bits else np.uint64)
-    ordered = np.sort(numbers, axis=1)
-    repeats = (ordered[:, 1:] == ordered[:, :-1]).any(axis=1)
-    place = np.arange(rows.shape[1], dtype=numbers.dtype) << 1
+    numbers = numbers.astype(np.uint32 if int(numbers.max(initial=0)) < 1 << 32 - bits else np.uint64)
+    place = np.arange(numbers.shape[1], dtype=numbers.dtype) << 1
     return Surroundings(least, numbers << bits | place, bits, edges, repeats, *_own_starts(numbers, repeats, least))
 
 
@@ -166,118 +164,184 @@ def _compared(all_: Surroundings, a: np.ndarray, b: np.ndarray, similarity: floa
     return np.concatenate(found) if found else np.zeros((0, 4), np.int32)
 
 
-def rare_shingles(ranks: np.ndarray, edges: np.ndarray, repeats: np.ndarray, least: int,
-                  similarity: float, any_repeats: bool) -> tuple[np.ndarray, np.ndarray]:
-    """(member, rank) of the first shingles of all its passages, in an order that all members share.
+def _spare(least: int, similarity: float, any_repeats: np.ndarray | bool) -> np.ndarray:
+    """How many shingles of a passage its near copies may lack.
+
+    A passage with repeats has fewer different shingles, so more of the other's may be missing.
+    """
+    return (least * (1 - similarity) / np.where(any_repeats, 1, 1 + similarity) + 1e-9).astype(np.int64)
+
+
+def rare_shingles(ranks: np.ndarray, valid: np.ndarray, repeats: np.ndarray, spare: int) -> tuple[np.ndarray, np.ndarray]:
+    """(member, rank) of the first shingles of all its ``valid`` passages, in an order that all members share.
 
-    Near-equal passages differ in few shingles, so the first one that they share is among the
+    Near-equal passages differ in up to ``spare`` shingles, so the first one that they share is among the
     first few of both.  Ranked by count, phrases that many texts have, but that are shorter than a
     passage, come last and bring no candidates.
     """
-    # A passage with repeats has fewer different shingles, so more of the other's may be missing.
-    spare = int(least * (1 - similarity) / (1 if any_repeats else 1 + similarity) + 1e-9) + 1
-    owners, values = [], []
-    starts = np.arange(least)
+    least, first = valid.shape[1], spare + 1
+    owners, values = [np.zeros(0, np.int64)], [np.zeros(0, ranks.dtype)]
     for k in range(0, len(ranks), 500):
-        part, edge = ranks[k:k + 500], edges[k:k + 500]
-        first = np.partition(np.lib.stride_tricks.sliding_window_view(part, least, axis=1), spare - 1, axis=2)[:, :, :spare]
-        valid = (starts >= edge[:, :1]) & (starts + least <= edge[:, 1:]) & ~repeats[k:k + 500, None]
-        owner, _ = np.nonzero(valid)
-        whole = np.flatnonzero(repeats[k:k + 500])
-        owners += [np.repeat(owner, spare) + k, np.repeat(whole, part.shape[1]) + k]
-        values += [first[valid].ravel(), part[whole].ravel()]
+        part, whole = ranks[k:k + 500], np.flatnonzero(repeats[k:k + 500])
+        owner, start = np.nonzero(valid[k:k + 500] & ~repeats[k:k + 500, None])
+        windows = np.lib.stride_tricks.sliding_window_view(part, least, axis=1)[owner, start]
+        owners += [np.repeat(owner, first) + k, np.repeat(whole, part.shape[1]) + k]
+        values += [np.partition(windows, spare, axis=1)[:, :first].ravel(), part[whole].ravel()]
     found = np.unique(np.stack((np.concatenate(owners), np.concatenate(values)), axis=1), axis=0)
     return found[:, 0], found[:, 1]
 
 
-def _candidates(rows: np.ndarray, edges: np.ndarray, repeats: np.ndarray, least: int,
-                similarity: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs of a large group's members that share a rare shingle, some at a time."""
-    _, kind, counts = np.unique(rows, return_inverse=True, return_counts=True)
-    rank = np.empty(len(counts), np.int64)
-    rank[np.argsort(counts, kind="stable")] = np.arange(len(counts))
-    alone = int((counts == 1).sum())
-    owner, value = rare_shingles(rank[kind].reshape(rows.shape), edges, repeats, least, similarity, bool(repeats.any()))
-    owner, value = owner[value >= alone], value[value >= alone]
+def _candidates(held: np.ndarray, numbers: np.ndarray, valid: np.ndarray, asked: np.ndarray, repeats: np.ndarray,
+                spare: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of an ``asked`` member of a large group and one that shares a rare shingle with it, some at a time.
+
+    ``held`` counts in how many places of the group each shingle is.
+    """
+    ranks = held.astype(np.int64) << 32 | numbers.astype(np.int64)
+    owner, value = rare_shingles(ranks, valid, repeats, spare)
+    owner, value = owner[value >> 32 > 1], value[value >> 32 > 1]
     by_value = np.argsort(value, kind="stable")
     lists, ordered = owner[by_value], value[by_value]
     low, high = np.searchsorted(ordered, value), np.searchsorted(ordered, value, "right")
-    bounds = np.searchsorted(owner, np.arange(len(rows) + 1))
-    a, b, held = [], [], 0
-    for i in range(len(rows)):
-        met = np.zeros(len(rows), bool)
+    bounds = np.searchsorted(owner, np.arange(len(numbers) + 1))
+    a, b, pairs = [], [], 0
+    for i in np.flatnonzero(asked).tolist():
+        met = np.zeros(len(numbers), bool)
         for n in range(bounds[i], bounds[i + 1]):
             met[lists[low[n]:high[n]]] = True
-        others = np.flatnonzero(met[:i])
+        met[:i + 1] &= ~asked[:i + 1]
+        met[i] = False
+        others = np.flatnonzero(met)
         a.append(np.full(len(others), i))
         b.append(others)
-        held += len(others)
-        if held > 1 << 16:
+        pairs += len(others)
+        if pairs > 1 << 16:
             yield np.concatenate(a), np.concatenate(b)
-            a, b, held = [], [], 0
-    if held:
+            a, b, pairs = [], [], 0
+    if pairs:
         yield np.concatenate(a), np.concatenate(b)
 
 
-def covering_groups(count: int, links: np.ndarray) -> Iterator[list[int]]:
-    """Groups whose members are all linked to each other; every link is in one of them."""
-    linked = [0] * count
-    for i, j in links.tolist():
-        linked[i] |= 1 << j
-        linked[j] |= 1 << i
-    left = list(linked)
-    for i in range(count):
-        while left[i]:
-            group, mask, rest = [i], 1 << i, left[i]
-            while rest:
-                j = (rest & -rest).bit_length() - 1
-                group.append(j)
-                mask |= 1 << j
-                rest &= linked[j]
-            for j in group:
-                left[j] &= ~mask
-            yield group
+def _joined(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``label`` with the least member of each class, after the classes of every ``a`` and its ``b`` are joined."""
+    label = label.copy()
+    while len(a):
+        one, two = label[a], label[b]
+        low = np.minimum(one, two)
+        np.minimum.at(label, one, low)
+        np.minimum.at(label, two, low)
+        while (label[label] != label).any():
+            label = label[label]
+        apart = label[a] != label[b]
+        a, b = a[apart], b[apart]
+    return label
+
+
+class _Classes:
+    """Classes of surroundings, and the first and last start whose passages have a near copy."""
+
+    def __init__(self, ready: Surroundings, valid: np.ndarray, group: np.ndarray, similarity: float):
+        self.ready, self.valid, self.group, self.similarity = ready, valid, group, similarity
+        count, self.least = valid.shape
+        self.label, self.first, self.last = np.arange(count), np.full(count, self.least), np.full(count, -1)
+        self.ends = valid.argmax(axis=1), self.least - 1 - valid[:, ::-1].argmax(axis=1)
+
+    def add(self, a: np.ndarray, b: np.ndarray, first: np.ndarray, last: np.ndarray) -> None:
+        for own in (a, b):
+            np.minimum.at(self.first, own, first)
+            np.maximum.at(self.last, own, last)
+        self.label = _joined(self.label, a, b)
+
+    def compare(self, a: np.ndarray, b: np.ndarray) -> None:
+        a, b, low, high = _compared(self.ready, a, b, self.similarity).T
+        self.add(a, b, low + self.least - 1, high - 1)
+
+    def add_equal(self, numbers: np.ndarray) -> None:
+        """Join those with equal passages at the same start; no pair is compared."""
+        sums = np.zeros((len(numbers), 2 * self.least), np.uint64)
+        np.cumsum(_mixed(numbers.astype(np.uint64) + np.uint64(1)), axis=1, out=sums[:, 1:])
+        keys = _mixed(sums[:, self.least:] - sums[:, :-self.least] + np.arange(self.least, dtype=np.uint64))
+        owner, start = np.nonzero(self.valid)
+        keys = keys[owner, start]
+        order = np.argsort(keys, kind="stable")
+        owner, start, keys = owner[order], start[order], keys[order]
+        new = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
+        head = np.repeat(new, np.diff(np.append(new, len(keys))))
+        rest = np.flatnonzero(head != np.arange(len(keys)))
+        self.add(owner[rest], owner[head[rest]], start[rest], start[rest])
+
+    def unsettled(self) -> np.ndarray:
+        """Members that another comparison may tell more about.
+
+        Those of a group's largest class are settled once the first and last passage that may have a
+        near copy are known to have one: every link that is left is either inside of the class or
+        has an unsettled end.
+        """
+        size = np.bincount(self.label, minlength=len(self.label))[self.label]
+        order = np.lexsort((self.label, size, self.group))
+        largest = order[np.flatnonzero(np.append(np.diff(self.group[order]), 1))]  # the last of each group
+        main = np.zeros(int(self.group.max(initial=0)) + 1, np.int64)
+        main[self.group[largest]] = self.label[largest]
+        return (self.label != main[self.group]) | (self.ends[0] < self.first) | (self.ends[1] > self.last)
 
 
 def compare_groups(members: list[tuple[np.ndarray, int]], cuts: list[int], least: int = PASSAGE,
-                   similarity: float = SIMILARITY) -> Iterator[list[tuple[int, int, int]]]:
-    """Groups of (member, first and last offset) that are near copies of each other.
+                   similarity: float = SIMILARITY) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(member, class, first and last offset) of all that have a near copy.
+
+    ``members`` are surroundings, those of one shingle from one of ``cuts`` to the next.  A class
+    holds those that near copies connect, and is named by its least member.  The offsets span all
+    passages of a member that have a near copy.
 
-    ``members`` are surroundings, those of one shingle from one of ``cuts`` to the next.
-    Likeness does not carry over from one pair to another, so a member can be in several groups.
+    Passages with more shingles of their own than near copies may differ in are never compared,
+    equal ones need no comparison, and a typical member settles most of the rest.
     """
-    ready = _surroundings(*_laid_out(members, least), least)
-    a, b, found = [], [], []
-    for low, high in zip(cuts, cuts[1:]):
+    rows, edges = _laid_out(members, least)
+    group = np.repeat(np.arange(len(cuts) - 1), np.diff(cuts))
+    # Numbered for each group, so that a number's count is that of its group.
+    _, numbers, counts = np.unique(rows ^ _mixed(group.astype(np.uint64) + np.uint64(1))[:, None],
+                                   return_inverse=True, return_counts=True)
+    numbers = numbers.reshape(rows.shape)
+    held = counts[numbers]
+    ordered = np.sort(np.where(held > 1, numbers, -1 - np.arange(rows.shape[1])), axis=1)
+    repeats = (ordered[:, 1:] == ordered[:, :-1]).any(axis=1)
+    spare = _spare(least, similarity, np.bincount(group, repeats, minlength=len(cuts) - 1) > 0)
+    alone = np.zeros((len(rows), 2 * least), np.int32)
+    np.cumsum(held == 1, axis=1, out=alone[:, 1:])
+    starts = np.arange(least)
+    valid = (starts >= edges[:, :1]) & (starts + least <= edges[:, 1:]) & (alone[:, least:] - alone[:, :-least] <= spare[group][:, None])
+
+    some = np.flatnonzero(valid.any(axis=1))
+    if not len(some):
+        return some, some, some, some
+    numbers, held, repeats, valid, group = numbers[some], held[some], repeats[some], valid[some], group[some]
+    found = _Classes(_surroundings(numbers, edges[some], repeats, least), valid, group, similarity)
+    found.add_equal(numbers)
+    bounds = np.flatnonzero(np.diff(group, prepend=-1, append=-1))
+    sizes = np.diff(bounds)
+    large = np.repeat(sizes > SMALL, sizes)
+    typical = np.lexsort((held.sum(axis=1), group))[bounds[1:] - 1]
+    pivot = np.repeat(typical, sizes)
+    asked = np.flatnonzero(found.unsettled() & large & (pivot != np.arange(len(some))))
+    found.compare(asked, pivot[asked])
+
+    left, a, b = found.unsettled(), [], []
+    for low, high in zip(bounds.tolist(), bounds[1:].tolist()):
+        if not left[low:high].any():
+            continue
         if high - low <= SMALL:
             i, j = np.tril_indices(high - low, -1)
-            a.append(i + low)
-            b.append(j + low)
+            wanted = left[i + low] | left[j + low]
+            a.append(i[wanted] + low)
+            b.append(j[wanted] + low)
         else:
-            for i, j in _candidates(ready.keys[low:high] >> ready.bits, ready.edges[low:high], ready.repeats[low:high], least, similarity):
-                found.append(_compared(ready, i + low, j + low, similarity))
+            own = slice(low, high)
+            for i, j in _candidates(held[own], numbers[own], valid[own], left[own], repeats[own], int(spare[group[low]])):
+                found.compare(i + low, j + low)
     if a:
-        found.append(_compared(ready, np.concatenate(a), np.concatenate(b), similarity))
-    links = np.concatenate(found) if found else np.zeros((0, 4), np.int32)
-    links = np.concatenate((links, links[:, [1, 0, 2, 3]]))
-    links = links[np.argsort(links[:, 0], kind="stable")]
-    at = np.searchsorted(links[:, 0], np.arange(len(members) + 1))
-    for low, high in zip(cuts, cuts[1:]):
-        inner = links[at[low]:at[high]]
-        inside = np.zeros(high - low, bool)
-        for group in covering_groups(high - low, inner[inner[:, 0] > inner[:, 1], :2] - low) if len(inner) else ():
-            own = np.array(group) + low
-            if len(own) == 2:
-                one = links[at[own[0]]:at[own[0] + 1]]
-                _, _, first, last = one[one[:, 1] == own[1]][0].tolist()
-                yield [(int(i), first, last) for i in own]
-                continue
-            inside[group] = True
-            reach = np.concatenate([links[at[i]:at[i + 1]] for i in own.tolist()])
-            reach = reach[inside[reach[:, 1] - low]]
-            inside[group] = False
-            cut = np.flatnonzero(np.diff(reach[:, 0], prepend=-1))
-            yield list(zip(own.tolist(), np.minimum.reduceat(reach[:, 2], cut).tolist(), np.maximum.reduceat(reach[:, 3], cut).tolist()))
+        found.compare(np.concatenate(a), np.concatenate(b))
+    linked = np.flatnonzero(found.last >= 0)
+    return some[linked], some[found.label[linked]], found.first[linked] - least + 1, found.last[linked] + 1
 
 
 def _split(unique: DataFrame, large: DataFrame, least: int, similarity: float, most: int) -> DataFrame:
@@ -296,12 +360,13 @@ def _split(unique: DataFrame, large: DataFrame, least: int, similarity: float, m
         for batch in batches:
             for signature, some in batch.groupby("signature"):
                 rows, edges = _laid_out([(np.frombuffer(x, np.uint64), at) for x, at in zip(some["own"], some["at"])], least)
-                ordered = np.sort(rows, axis=1)
+                ordered, starts = np.sort(rows, axis=1), np.arange(least)
+                valid = (starts >= edges[:, :1]) & (starts + least <= edges[:, 1:])
                 ranks = (rows >> np.uint64(2)).view(np.int64)
                 common = some["common"].iloc[0]
                 for n, value in enumerate(common if common is not None else ()):
                     ranks[rows.view(np.int64) == value["value"]] = (1 << 62) + n
-                owner, rank = rare_shingles(ranks, edges, (ordered[:, 1:] == ordered[:, :-1]).any(axis=1), least, similarity, True)
+                owner, rank = rare_shingles(ranks, valid, (ordered[:, 1:] == ordered[:, :-1]).any(axis=1), int(_spare(least, similarity, True)))
                 yield pd.DataFrame({"signature": signature, "around": some["around"].to_numpy()[owner], "part": rank})
 
     many = unique.join(large, "signature", "left_semi")
@@ -323,9 +388,9 @@ def near_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", leas
     """``(key, like, n_passages, n_words, passages, n_links, groups)`` for every key with a near-duplicate passage.
 
     ``passages`` lists the first and last word of each merged passage, ``n_words`` adds them
-    up, and ``like`` is a key that has a near copy of one of them.  ``groups`` has every single
-    passage with the id of its group: two keys have a near copy in common if, and only if, they
-    have a group in common.  ``n_links`` adds up the other keys of all groups.  Texts without such a
+    up, and ``like`` is another key of one of its groups.  ``groups`` has every single
+    passage with the id of its group: keys that have near copies of one passage share a group, as do those
+    that a chain of near copies around one shingle connects.  ``n_links`` adds up the other keys of all groups.  Texts without such a
     passage, NULL texts and those under ``least + 4`` words have no row.  Rows that repeat a key
     count as one document with the passages of all.  A shingle with over ``most`` different
     surroundings is dealt to several tasks.
@@ -393,18 +458,14 @@ def near_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", leas
             signature, around = part["signature"].to_numpy(), part["around"].to_numpy()
             cuts = [0, *edges(part), len(part)]
             members = [(np.frombuffer(x, np.uint64), at) for x, at in zip(part["own"], part["at"])]
-            found: list[tuple[int, int, int]] = []
-            names: list[np.ndarray] = []
-            for group in compare_groups(members, cuts, least, similarity):
-                found += group
-                name = _mixed(around[[i for i, _, _ in group]].view(np.uint64)).sum().view(np.int64)
-                names.append(np.full(len(group), name))
+            own, names, low, high = compare_groups(members, cuts, least, similarity)
             # Copies of one surrounding are near copies as far as it reaches.
-            copied = [i for i in np.flatnonzero(part["n"].to_numpy() > 1).tolist() if len(members[i][0]) >= least]
-            found += [(i, -members[i][1], len(members[i][0]) - members[i][1]) for i in copied]
-            own, low, high = np.array(found, np.int64).reshape(-1, 3).T
-            return pd.DataFrame({"signature": signature[own], "around": around[own], "group": np.concatenate([*names, around[np.array(copied, np.int64)]]),
-                                 "low": low, "high": high})
+            lengths, at = np.array([len(x) for x, _ in members]), part["at"].to_numpy()
+            copied = np.flatnonzero((part["n"].to_numpy() > 1) & (lengths >= least))
+            name = np.arange(len(part))
+            name[own] = names
+            own, low, high = (np.concatenate(x) for x in ((own, copied), (low, -at[copied]), (high, lengths[copied] - at[copied])))
+            return pd.DataFrame({"signature": signature[own], "around": around[own], "group": around[name[own]], "low": low, "high": high})
 
         held = pd.DataFrame()
         for batch in batches:

@@ -57,30 +57,45 @@ def _brute_force(x: np.ndarray, at: int, y: np.ndarray, other: int, least: int)
     return (-max(near), least - min(near)) if near else None
 
 
-@pytest.mark.parametrize("count", [12, 60])
-def test_every_link_is_in_a_group(count):
-    """Copies with a word changed, added or left out are near the original, but often not near each other."""
+def _check_classes(members, least, reach):
+    """Classes and offsets of one group equal those from ``reach`` of every pair."""
+    spans, linked = {}, {i: {i} for i in range(len(members))}
+    for i in range(len(members)):
+        for j in range(i):
+            if near := reach(*members[i], *members[j]):
+                for k in (i, j):
+                    low, high = spans.get(k, near)
+                    spans[k] = min(low, near[0]), max(high, near[1])
+                linked[i] |= linked[j]
+                for k in linked[i]:
+                    linked[k] = linked[i]
+    found = list(zip(*(x.tolist() for x in passages.compare_groups(members, [0, len(members)], least))))
+    assert {i: (low, high) for i, _, low, high in found} == spans
+    classes: dict[int, set[int]] = {}
+    for i, name, _, _ in found:
+        classes.setdefault(name, set()).add(i)
+    assert {frozenset(c) for c in classes.values()} == {frozenset(c) for c in linked.values() if len(c) > 1}
+    return spans, classes
+
+
+@pytest.mark.parametrize("count", [24, 60, 150])
+def test_every_near_copy_is_found(count):
+    """Copies with a word or two changed, added or left out are near some of the others, in two unlike families."""
     rng = np.random.default_rng(count)
-    stem, members = rng.integers(1, 1 << 60, 60), []
+    stems, members = rng.integers(1, 1 << 60, (2, 60)), []
+    stems[1, 25:35] = stems[0, 25:35]
+    shared = passages.shingles(stems[0])[28]
     for n in range(count):
-        own = stem.copy()
-        if n:
+        own = stems[int(n % 5 == 4)].copy()
+        for _ in range(n % 4):
             at = int(rng.integers(4, 56))
-            new = rng.integers(1, 1 << 60, 1)
+            new = rng.integers(1, 9, 1)
             own = np.concatenate((own[:at], new[:n % 3 > 0], own[at + (n % 3 < 2):]))
         hashes = passages.shingles(own)
-        places = np.flatnonzero(hashes == passages.shingles(stem)[28])
-        if len(places):
-            at = int(places[0])
+        for at in np.flatnonzero(hashes == shared)[:1].tolist():
             members.append((hashes[max(0, at - 45):at + 46], min(at, 45)))
-    expected = {(i, j) for i in range(len(members)) for j in range(i) if _brute_force(*members[i], *members[j], 46)}
-    groups = list(passages.compare_groups(members, [0, len(members)]))
-    found = {(i, j) for group in groups for i, _, _ in group for j, _, _ in group if i > j}
-    assert found == expected and len(expected) < len(members) * (len(members) - 1) / 2
-    for group in groups:
-        for i, low, high in group:
-            reach = [_brute_force(*members[i], *members[j], 46) for j, _, _ in group if i != j]
-            assert (low, high) == (min(r[0] for r in reach), max(r[1] for r in reach))
+    spans, classes = _check_classes(members, 46, lambda *pair: _brute_force(*pair, 46))
+    assert 0 < len(spans) < len(members) and len(classes) > 1
 
 
 @pytest.mark.parametrize("count", [20, 50])
@@ -94,16 +109,20 @@ def test_repeated_shingles_count_once(count):
         change = rng.integers(0, 26, 4)
         own[change[change != 12]] = base[rng.integers(0, 30, int((change != 12).sum()))]
         members.append((own[3:24], 9))
-    groups = list(passages.compare_groups(members, [0, count], 12))
-    found = {(i, j) for group in groups for i, _, _ in group for j, _, _ in group if i > j}
 
-    def in_place(x: np.ndarray, y: np.ndarray) -> bool:
-        same = [int((x[s:s + 12] == y[s:s + 12]).sum()) for s in range(len(x) - 11)]
-        return any(n >= 0.8 * (24 - n) for n in same)
+    def reach(x, at, y, other):
+        near = []
+        for before in range(12):
+            i = at - before
+            if i >= 0 and i + 12 <= len(x):
+                one, two = x[i:i + 12], y[i:i + 12]
+                in_place, both = int((one == two).sum()), len(set(one.tolist()) & set(two.tolist()))
+                if in_place >= 0.8 * (24 - in_place) or both >= 0.8 * len(set(one.tolist()) | set(two.tolist())):
+                    near.append(before)
+        return (-max(near), 12 - min(near)) if near else None
 
-    assert found == {(i, j) for i in range(count) for j in range(i)
-                     if _brute_force(*members[i], *members[j], 12) or in_place(members[i][0], members[j][0])}
-    assert 0 < len(found) < count * (count - 1) / 2
+    spans, _ = _check_classes(members, 12, reach)
+    assert 0 < len(spans)
 
 
 def test_shortest_passage_with_a_changed_word():
@@ -113,7 +132,8 @@ def test_shortest_passage_with_a_changed_word():
     changed[20] += 1
     one, two = passages.shingles(stem), passages.shingles(changed)
     for at in np.flatnonzero(one == two).tolist():
-        assert list(passages.compare_groups([(one, at), (two, at)], [0, 2])) == [[(0, -at, 46 - at), (1, -at, 46 - at)]]
+        found = passages.compare_groups([(one, at), (two, at)], [0, 2])
+        assert [x.tolist() for x in found] == [[0, 1], [0, 0], [-at, -at], [46 - at, 46 - at]]
 
 
 def test_links_of_different_passages_stay(spark):
