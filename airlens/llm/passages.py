@@ -39,6 +39,8 @@ BATCH = 20_000
 COMPARED = 4_000
 #: Groups of up to so many surroundings are compared pair by pair, larger ones by their rare shingles.
 SMALL = 24
+#: In larger groups, so many members are tried for each before all that may have a near copy.
+TYPICAL = 16
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -191,35 +193,43 @@ def rare_shingles(ranks: np.ndarray, valid: np.ndarray, repeats: np.ndarray, spa
     return found[:, 0], found[:, 1]
 
 
-def _candidates(held: np.ndarray, numbers: np.ndarray, valid: np.ndarray, asked: np.ndarray, repeats: np.ndarray,
-                spare: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs of an ``asked`` member of a large group and one that shares a rare shingle with it, some at a time.
+class _Places:
+    """Where the shingles of a large group are, the rarest first."""
 
-    ``held`` counts in how many places of the group each shingle is.
-    """
-    ranks = held.astype(np.int64) << 32 | numbers.astype(np.int64)
-    owner, value = rare_shingles(ranks, valid, repeats, spare)
-    owner, value = owner[value >> 32 > 1], value[value >> 32 > 1]
-    by_value = np.argsort(value, kind="stable")
-    lists, ordered = owner[by_value], value[by_value]
-    low, high = np.searchsorted(ordered, value), np.searchsorted(ordered, value, "right")
-    bounds = np.searchsorted(owner, np.arange(len(numbers) + 1))
-    a, b, pairs = [], [], 0
-    for i in np.flatnonzero(asked).tolist():
-        met = np.zeros(len(numbers), bool)
-        for n in range(bounds[i], bounds[i + 1]):
-            met[lists[low[n]:high[n]]] = True
-        met[:i + 1] &= ~asked[:i + 1]
-        met[i] = False
-        others = np.flatnonzero(met)
-        a.append(np.full(len(others), i))
-        b.append(others)
-        pairs += len(others)
-        if pairs > 1 << 16:
+    def __init__(self, held: np.ndarray, numbers: np.ndarray, repeats: np.ndarray, spare: int):
+        self.ranks, self.repeats, self.spare = held.astype(np.int64) << 32 | numbers, repeats, spare
+        order = np.argsort(self.ranks, axis=None, kind="stable")
+        self.ordered, self.members = self.ranks.ravel()[order], order // numbers.shape[1]
+
+    def candidates(self, wanted: np.ndarray, most: int | None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pairs of a member with ``wanted`` passages and one that may have a near copy, some at a time.
+
+        Without ``most`` these are all that may have one, else only about so many for each member, those that
+        share its rarest shingles.
+        """
+        asked = np.flatnonzero(wanted.any(axis=1))
+        owner, value = rare_shingles(self.ranks[asked], wanted[asked], self.repeats[asked], self.spare)
+        owner, value = owner[value >> 32 > 1], value[value >> 32 > 1]
+        low, high = np.searchsorted(self.ordered, value), np.searchsorted(self.ordered, value, "right")
+        bounds = np.searchsorted(owner, np.arange(len(asked) + 1))
+        a, b, pairs = [], [], 0
+        for n, i in enumerate(asked.tolist()):
+            met = np.zeros(len(self.ranks), bool)
+            left = most
+            for k in range(bounds[n], bounds[n + 1]):
+                met[self.members[low[k]:high[k] if left is None else min(high[k], low[k] + left)]] = True
+                if left is not None and (left := left - int(high[k] - low[k])) <= 0:
+                    break
+            met[i] = False
+            others = np.flatnonzero(met)
+            a.append(np.full(len(others), i))
+            b.append(others)
+            pairs += len(others)
+            if pairs > 1 << 16:
+                yield np.concatenate(a), np.concatenate(b)
+                a, b, pairs = [], [], 0
+        if pairs:
             yield np.concatenate(a), np.concatenate(b)
-            a, b, pairs = [], [], 0
-    if pairs:
-        yield np.concatenate(a), np.concatenate(b)
 
 
 def _joined(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -244,7 +254,6 @@ class _Classes:
         self.ready, self.valid, self.group, self.similarity = ready, valid, group, similarity
         count, self.least = valid.shape
         self.label, self.first, self.last = np.arange(count), np.full(count, self.least), np.full(count, -1)
-        self.ends = valid.argmax(axis=1), self.least - 1 - valid[:, ::-1].argmax(axis=1)
 
     def add(self, a: np.ndarray, b: np.ndarray, first: np.ndarray, last: np.ndarray) -> None:
         for own in (a, b):
@@ -257,10 +266,18 @@ class _Classes:
         self.add(a, b, low + self.least - 1, high - 1)
 
     def add_equal(self, numbers: np.ndarray) -> None:
-        """Join those with equal passages at the same start; no pair is compared."""
-        sums = np.zeros((len(numbers), 2 * self.least), np.uint64)
-        np.cumsum(_mixed(numbers.astype(np.uint64) + np.uint64(1)), axis=1, out=sums[:, 1:])
-        keys = _mixed(sums[:, self.least:] - sums[:, :-self.least] + np.arange(self.least, dtype=np.uint64))
+        """Join those whose passages at the same start have the same shingles; no pair is compared."""
+        hashes, sums = _mixed(numbers.astype(np.uint64) + np.uint64(1)), np.zeros((len(numbers), 2 * self.least), np.uint64)
+        np.cumsum(hashes, axis=1, out=sums[:, 1:])
+        sums = sums[:, self.least:] - sums[:, :-self.least]
+        some = np.flatnonzero(self.ready.repeats)  # a shingle counts at the starts whose passages have it first there
+        low, high = self.ready.low[some], np.minimum(np.arange(numbers.shape[1]), self.least - 1) + 1
+        row, place = np.nonzero(low < high)
+        steps = np.zeros((len(some), self.least + 1), np.uint64)
+        np.add.at(steps, (row, low[row, place]), hashes[some[row], place])
+        np.subtract.at(steps, (row, high[place]), hashes[some[row], place])
+        sums[some] = np.cumsum(steps, axis=1)[:, :-1]
+        keys = _mixed(sums + np.arange(self.least, dtype=np.uint64))
         owner, start = np.nonzero(self.valid)
         keys = keys[owner, start]
         order = np.argsort(keys, kind="stable")
@@ -271,18 +288,18 @@ class _Classes:
         self.add(owner[rest], owner[head[rest]], start[rest], start[rest])
 
     def unsettled(self) -> np.ndarray:
-        """Members that another comparison may tell more about.
+        """For each member the starts of passages that another comparison may tell more about.
 
-        Those of a group's largest class are settled once the first and last passage that may have a
-        near copy are known to have one: every link that is left is either inside of the class or
-        has an unsettled end.
+        In a group's largest class these are the passages before the first and after the last one known to have a
+        near copy, in other classes all: every other link is inside of the largest class or has an end that is left.
         """
         size = np.bincount(self.label, minlength=len(self.label))[self.label]
         order = np.lexsort((self.label, size, self.group))
         largest = order[np.flatnonzero(np.append(np.diff(self.group[order]), 1))]  # the last of each group
         main = np.zeros(int(self.group.max(initial=0)) + 1, np.int64)
         main[self.group[largest]] = self.label[largest]
-        return (self.label != main[self.group]) | (self.ends[0] < self.first) | (self.ends[1] > self.last)
+        starts, apart = np.arange(self.least), self.label != main[self.group]
+        return self.valid & (apart[:, None] | (starts < self.first[:, None]) | (starts > self.last[:, None]))
 
 
 def compare_groups(members: list[tuple[np.ndarray, int]], cuts: list[int], least: int = PASSAGE,
@@ -322,24 +339,38 @@ def compare_groups(members: list[tuple[np.ndarray, int]], cuts: list[int], least
     large = np.repeat(sizes > SMALL, sizes)
     typical = np.lexsort((held.sum(axis=1), group))[bounds[1:] - 1]
     pivot = np.repeat(typical, sizes)
-    asked = np.flatnonzero(found.unsettled() & large & (pivot != np.arange(len(some))))
+    asked = np.flatnonzero(found.unsettled().any(axis=1) & large & (pivot != np.arange(len(some))))
     found.compare(asked, pivot[asked])
 
-    left, a, b = found.unsettled(), [], []
-    for low, high in zip(bounds.tolist(), bounds[1:].tolist()):
-        if not left[low:high].any():
-            continue
-        if high - low <= SMALL:
+    # The most common passage of each start settles what the typical member cannot, where it differs itself.
+    common = np.zeros((len(some), 2 * least))
+    np.cumsum(held, axis=1, out=common[:, 1:])
+    common = np.where(valid, common[:, least:] - common[:, :-least], -1)
+    left, pairs = found.unsettled(), [np.zeros(0, np.int64)]
+    for low, high in zip(bounds[:-1][sizes > SMALL].tolist(), bounds[1:][sizes > SMALL].tolist()):
+        i, start = np.nonzero(left[low:high])
+        pairs.append(np.unique((i + low) * len(some) + common[low:high].argmax(axis=0)[start] + low))
+    one, other = np.divmod(np.concatenate(pairs), max(1, len(some)))
+    found.compare(one[one != other], other[one != other])
+
+    places: dict[int, _Places] = {}
+    for most in (TYPICAL, None):
+        left = found.unsettled()
+        for low, high in zip(bounds[:-1][sizes > SMALL].tolist(), bounds[1:][sizes > SMALL].tolist()):
+            own = slice(low, high)
+            if left[own].any():
+                if low not in places:
+                    places[low] = _Places(held[own], numbers[own], repeats[own], int(spare[group[low]]))
+                for i, j in places[low].candidates(left[own], most):
+                    found.compare(i + low, j + low)
+    left, a, b = found.unsettled().any(axis=1), [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for low, high in zip(bounds[:-1][sizes <= SMALL].tolist(), bounds[1:][sizes <= SMALL].tolist()):
+        if left[low:high].any():
             i, j = np.tril_indices(high - low, -1)
             wanted = left[i + low] | left[j + low]
             a.append(i[wanted] + low)
             b.append(j[wanted] + low)
-        else:
-            own = slice(low, high)
-            for i, j in _candidates(held[own], numbers[own], valid[own], left[own], repeats[own], int(spare[group[low]])):
-                found.compare(i + low, j + low)
-    if a:
-        found.compare(np.concatenate(a), np.concatenate(b))
+    found.compare(np.concatenate(a), np.concatenate(b))
     linked = np.flatnonzero(found.last >= 0)
     return some[linked], some[found.label[linked]], found.first[linked] - least + 1, found.last[linked] + 1
 
