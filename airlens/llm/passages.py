@@ -34,7 +34,8 @@ PASSAGE = 46
 SIMILARITY = 0.8
 #: A pair at the least similarity is missed by all functions once in 5 ** 3, if it has a single window.
 FUNCTIONS = 3
-BATCH = 20_000
+#: Most surroundings of one shingle that a task takes, at up to 8 KB each while they are compared.
+BATCH = 50_000
 #: A task compares so many surroundings at a time, and all of the last shingle's.
 COMPARED = 4_000
 #: Groups of up to so many surroundings are compared pair by pair, larger ones by their rare shingles.
@@ -196,10 +197,18 @@ def rare_shingles(ranks: np.ndarray, valid: np.ndarray, repeats: np.ndarray, spa
 class _Places:
     """Where the shingles of a large group are, the rarest first."""
 
-    def __init__(self, held: np.ndarray, numbers: np.ndarray, repeats: np.ndarray, spare: int):
+    def __init__(self, held: np.ndarray, numbers: np.ndarray, valid: np.ndarray, repeats: np.ndarray, spare: int):
         self.ranks, self.repeats, self.spare = held.astype(np.int64) << 32 | numbers, repeats, spare
         order = np.argsort(self.ranks, axis=None, kind="stable")
         self.ordered, self.members = self.ranks.ravel()[order], order // numbers.shape[1]
+        # One member stands for all that have the same passage at a start.
+        least, places = valid.shape[1], np.arange(numbers.shape[1], dtype=np.uint64) << np.uint64(40)
+        sums = np.zeros((len(numbers), 2 * least), np.uint64)
+        np.cumsum(_mixed(numbers.astype(np.uint64) + places + np.uint64(1)), axis=1, out=sums[:, 1:])
+        owner, start = np.nonzero(valid)
+        _, first = np.unique(_mixed((sums[:, least:] - sums[:, :-least])[owner, start] + start.astype(np.uint64)), return_index=True)
+        self.stands = np.zeros(valid.shape, bool)
+        self.stands[owner[first], start[first]] = True
 
     def candidates(self, wanted: np.ndarray, most: int | None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Pairs of a member with ``wanted`` passages and one that may have a near copy, some at a time.
@@ -220,6 +229,8 @@ class _Places:
                 met[self.members[low[k]:high[k] if left is None else min(high[k], low[k] + left)]] = True
                 if left is not None and (left := left - int(high[k] - low[k])) <= 0:
                     break
+            if most is None:
+                met &= self.stands[:, wanted[i]].any(axis=1)
             met[i] = False
             others = np.flatnonzero(met)
             a.append(np.full(len(others), i))
@@ -360,7 +371,7 @@ def compare_groups(members: list[tuple[np.ndarray, int]], cuts: list[int], least
             own = slice(low, high)
             if left[own].any():
                 if low not in places:
-                    places[low] = _Places(held[own], numbers[own], repeats[own], int(spare[group[low]]))
+                    places[low] = _Places(held[own], numbers[own], valid[own], repeats[own], int(spare[group[low]]))
                 for i, j in places[low].candidates(left[own], most):
                     found.compare(i + low, j + low)
     left, a, b = found.unsettled().any(axis=1), [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
