@@ -2,25 +2,23 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airlens.functions import haversine_km
+from airlens.functions import EARTH_RADIUS_KM, haversine_km
 from airlens.operators.colocation import station_points
 from airlens.operators.components import connected_components
 from airlens.operators.geocode import place_cells, search_cells
 
 EPISODE_KM = 25.0
-#: Grid cell for the search of near positions, in degrees.
-EPISODE_CELL_DEG = 0.25
 
 
-def near_positions(points: DataFrame, radius_km: float, cell_deg: float) -> DataFrame:
-    """``(lon, lat, lon2, lat2)`` of all positions within ``radius_km`` of each other, each with itself too."""
-    spots = points.select("lon", "lat").distinct()
-    others = place_cells(spots, cell_deg).withColumnsRenamed({"lon": "lon2", "lat": "lat2"})
-    return search_cells(spots, radius_km, cell_deg=cell_deg).join(others, ["_band", "_col"]) \
-        .where(haversine_km("lon", "lat", "lon2", "lat2") <= radius_km).select("lon", "lat", "lon2", "lat2")
+def _cell_deg(radius_km: float) -> float:
+    """Side of grid cells, in degrees, whose points are all within ``radius_km`` of each other."""
+    side = math.degrees(radius_km / EARTH_RADIUS_KM) / math.sqrt(2) * 0.999
+    return 360 / math.ceil(360 / side)
 
 
 def pollution_episodes(report: DataFrame, stations: DataFrame, limits: dict[str, float],
@@ -32,23 +30,27 @@ def pollution_episodes(report: DataFrame, stations: DataFrame, limits: dict[str,
     each other; episodes are the connected components.  Stations without a position are left
     out.
 
-    Stations at one position are one node a day.  Positions meet once, before the dates come in.
+    Stations in one grid cell are near each other and so are one node a day, however many they are.  Pairs of
+    stations are compared for neighbouring cells only, and what is kept of them is whether the cells are linked.
     """
     limit = F.create_map(*[x for k, v in limits.items() for x in (F.lit(k), F.lit(float(v)))])
     over = report.where(F.col("station_category_id").isin(list(limits))) \
         .where(F.col("average_value") > limit[F.col("station_category_id")]) \
         .groupBy("station_id", "station_category_id", "ds").agg(F.max("average_value").alias("value"))
-    node = F.struct("station_category_id", F.unix_date(F.col("ds").cast("date")).alias("day"), "lon", "lat")
+    keys, cell = ["station_category_id", "day", "_band", "_col"], _cell_deg(radius_km)
     # Kept, since the links and the report both read it.
-    placed = over.join(station_points(stations), "station_id").withColumn("node", node).checkpoint()
-
-    spots = placed.select("node.*").distinct()
-    near = near_positions(spots, radius_km, EPISODE_CELL_DEG)
-    reached = spots.join(near, ["lon", "lat"]).select(
-        F.struct("station_category_id", "day", "lon", "lat").alias("a"), "station_category_id",
-        F.explode(F.array(F.col("day"), F.col("day") + 1)).alias("day"), F.col("lon2").alias("lon"), F.col("lat2").alias("lat"))
-    links = reached.join(spots, ["station_category_id", "day", "lon", "lat"]) \
-        .select("a", F.struct("station_category_id", "day", "lon", "lat").alias("b"))
+    placed = place_cells(over.join(station_points(stations), "station_id"), cell) \
+        .withColumn("day", F.unix_date(F.col("ds").cast("date"))).withColumn("node", F.struct(*keys)).checkpoint()
+
+    spots = placed.select("node", *keys, "lon", "lat").distinct()
+    nodes = placed.select("node", *keys).distinct()
+    next_day = nodes.withColumn("day", F.col("day") + 1).withColumnRenamed("node", "a").join(nodes, keys).select("a", F.col("node").alias("b"))
+    reached = search_cells(spots.withColumnRenamed("node", "a"), radius_km, cell_deg=cell) \
+        .where((F.col("_band") != F.col("a._band")) | (F.col("_col") != F.col("a._col"))) \
+        .withColumn("day", F.explode(F.array(F.col("day"), F.col("day") + 1)))
+    others = spots.select(F.col("node").alias("b"), *keys, F.col("lon").alias("lon2"), F.col("lat").alias("lat2"))
+    near = reached.join(others, keys).where(haversine_km("lon", "lat", "lon2", "lat2") <= radius_km).select("a", "b")
+    links = next_day.unionByName(near).distinct().checkpoint()
     labels = connected_components(links)
 
     # Long episodes have few stations, but many days: those of a station are added up first.

@@ -68,3 +68,19 @@ def test_episodes_match_a_plain_search(spark, small_dir):
         expected.append((min(c for _, c, _ in group), name[first[0]], first[1], name[max(d for _, _, d in group)],
                          len({i for i, _, _ in group}), len(group), max(values[k] for k in group)))
     assert sorted(tuple(r) for r in found.collect()) == sorted(expected) and len(expected) > 5
+
+
+def test_stations_close_together_are_not_linked_in_pairs(spark, monkeypatch):
+    sizes, components = [], episodes.connected_components
+
+    def counted(links):
+        sizes.append(links.count())
+        return components(links)
+
+    monkeypatch.setattr(episodes, "connected_components", counted)
+    spots = spark.range(60).selectExpr(
+        "named_struct('id', id) AS properties", "named_struct('coordinates', array(float(4.001 + id / 100000), float(50.001))) AS geometry")
+    report = spark.range(60).selectExpr("id AS station_id", "'a' AS station_category_id", "explode(array('2024-03-01', '2024-03-02', '2024-03-03')) AS ds", "9.0D AS average_value")
+    found = episodes.pollution_episodes(report, spots, {"a": 1.0}).collect()
+    assert [(r["first_ds"], r["last_ds"], r["stations"], r["station_days"]) for r in found] == [("2024-03-01", "2024-03-03", 60, 180)]
+    assert sizes == [2]
