@@ -217,7 +217,8 @@ def publish(lake: Lake, name: str, df: DataFrame, days: list[str]) -> DataFrame:
     """
     replace_days(df, lake.derived(name), days, rebalance=True)
     published = read_published(df.sparkSession, lake, name, days)
-    lake.warehouse.replace_days(published, name, days)
+    # The files are laid out by date already.
+    lake.warehouse.replace_days(published, name, days, rebalance=False)
     return published
 
 
