@@ -46,6 +46,18 @@ def test_hours_and_units(spark):
     assert {tuple(r) for r in mix.collect()} == {("d1", "101", "a", 3, 0.5), ("d1", "101", "b", 3, 0.5), ("d1", "5", None, 1, 1.0)}
 
 
+def test_daily_peak_needs_few_points(spark):
+    end, nan = 1_709_251_200_000, math.nan  # 00:00 UTC of 2024-03-01
+    batches = [[(end - 5, 2.0), (end - 9, 2.0), (end - 7, 1.0), (end - 1, None), (end - 2, nan), (end + 1, 9.0)], [(end, 2.0)], [(end - 3, nan)], [], None]
+    raw = spark.createDataFrame([("2024-03-01", "7", b) for b in batches],
+                                "ds string, timeseriesdata_id string, `values` array<struct<timestamp:bigint,value:double>>")
+    few = readings.highest_points(raw)
+    assert readings.clean_readings(few, "all").count() == 3
+    peaks = [tuple(r) for r in insights.daily_peak_hour(readings.clean_readings(few, "all")).collect()]
+    assert peaks == [tuple(r) for r in insights.daily_peak_hour(readings.clean_readings(raw, "all")).collect()]
+    assert [p[:4] for p in peaks] == [("2024-03-01", 7, 2.0, end - 9)]
+
+
 def test_duplicates_tell_null_from_empty_and_nan(spark):
     nan = math.nan
     batches = [None, [], [(1, None)], [(1, nan)], [(2, 0.0)], [(2, -0.0)], [(3, 1.0)], [(3, None)]]
