@@ -11,6 +11,7 @@ from airlens.functions.columns import (
     epoch_ntz,
     epoch_seconds,
     haversine_km,
+    hour_bit,
     in_request_window,
     integer_id,
     local_ntz,
@@ -22,6 +23,6 @@ from airlens.functions.columns import (
 
 __all__ = [
     "CET_ZONE", "DAY_MS", "EARTH_RADIUS_KM", "HOUR_MS", "city_from_label", "coordinate_item",
-    "decimal_text_to_float", "epoch_ntz", "epoch_seconds", "haversine_km", "in_request_window",
-    "integer_id", "local_ntz", "local_text", "nan_to_null", "utc_text", "window_bounds_ms",
+    "decimal_text_to_float", "epoch_ntz", "epoch_seconds", "haversine_km", "hour_bit",
+    "in_request_window", "integer_id", "local_ntz", "local_text", "nan_to_null", "utc_text", "window_bounds_ms",
 ]
