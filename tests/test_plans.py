@@ -41,7 +41,7 @@ def test_geocoding_keeps_every_station_series_row(spark, odd_dir):
     assert q.clean_stations(spark, odd_dir).count() == q.flatten_stations(spark, odd_dir).count()
 
 
-@pytest.mark.parametrize("name", ["daily_coverage"])
+@pytest.mark.parametrize("name", ["daily_coverage", "series_hours_over_limit"])
 def test_hours_are_counted_per_series_and_day(spark, small_dir, name):
     keys = re.findall(r"keys=\[(ds#.*?)\]", _plan(getattr(q, name)(spark, small_dir)))
     assert keys and all(k.count("#") == 2 for k in keys), keys
