@@ -14,6 +14,8 @@ landed again for every date.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -38,6 +40,25 @@ class Written:
     rows: int
 
 
+@contextmanager
+def open_partitions(spark: SparkSession, most: int = 100) -> Iterator[None]:
+    """Writes inside the block keep up to ``most`` partitions open in each task.
+
+    Spark otherwise sorts a task's rows by partition before it writes the first one, which
+    spills to disk once they outgrow the memory.  Rows of further partitions are still sorted.
+    """
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, str(most))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, before)
+
+
 def _rebalanced(df: DataFrame, cols: tuple[str, ...], rebalance: bool) -> DataFrame:
     # Rows that come out of a shuffle are spread over every date, so each task
     # would write a file per date; rebalancing by the partition columns lets
@@ -60,8 +81,9 @@ def replace_days(df: DataFrame, table: str, days: list[str], fmt: str = "parquet
     out = _rebalanced(out, ("ds", *partition_by), rebalance)
     seen = Observation(f"written-{uuid.uuid4().hex}")
     observed = out.observe(seen, F.collect_set("ds").alias("days"), F.count(F.lit(1)).alias("rows"))
-    (observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .options(**(JSON_OPTIONS if fmt == "json" else {})).partitionBy("ds", *partition_by).format(fmt).save(table))
+    with open_partitions(df.sparkSession):
+        (observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .options(**(JSON_OPTIONS if fmt == "json" else {})).partitionBy("ds", *partition_by).format(fmt).save(table))
     metrics = seen.get
     present = frozenset(metrics.get("days") or [])
     empty = [d for d in days if d not in present]

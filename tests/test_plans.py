@@ -7,6 +7,7 @@ import re
 import pytest
 
 from airlens import entrypoints as q
+from airlens.sinks.files import open_partitions
 
 BANNED = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython",
           "FlatMapGroupsInPandas", "MapInPandas")
@@ -45,3 +46,13 @@ def test_geocoding_keeps_every_station_series_row(spark, odd_dir):
 def test_hours_are_counted_per_series_and_day(spark, small_dir, name):
     keys = re.findall(r"keys=\[(ds#.*?)\]", _plan(getattr(q, name)(spark, small_dir)))
     assert keys and all(k.count("#") == 2 for k in keys), keys
+
+
+def test_dates_are_written_without_sorting(spark, scratch_dir):
+    spark.sql(f"CREATE TABLE dated_rows (x bigint, ds string) USING parquet PARTITIONED BY (ds) LOCATION '{scratch_dir}/t'")
+    plan = lambda: spark.sql("EXPLAIN INSERT INTO dated_rows SELECT id, string(id % 3) FROM range(9)").first()[0]
+    assert "Sort" in plan()
+    with open_partitions(spark):
+        assert "Sort" not in plan()
+    assert "Sort" in plan()
+    spark.sql("DROP TABLE dated_rows")
