@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airlens.operators.day_hours import HOURS, hour_at, hour_sums
 from airlens.operators.hourly import measured
 
 #: After so many days a value counts half as much.
@@ -24,14 +25,16 @@ def forecast_day(clean: DataFrame, ds: str, half_life_days: float = HALF_LIFE_DA
     """
     last = (dt.date.fromisoformat(ds) - dt.date(1970, 1, 1)).days * 24
     # Beyond a thousand half-lives the weight would be zero.
-    weight = F.pow(F.lit(0.5), F.least(F.greatest(F.lit(last) - F.col("_hour"), F.lit(0)) / (24 * half_life_days), F.lit(1000.0)))
-    hours = measured(clean).where((F.col("ds") < ds) & (F.abs("value") < float("inf"))) \
-        .groupBy("timeseriesdata_id", F.floor(F.col("epoch_seconds") / 3600).alias("_hour")).agg(F.avg("value").alias("value"))
-    profile = hours.groupBy("timeseriesdata_id", F.pmod("_hour", F.lit(24)).cast("int").alias("at")) \
-        .agg(F.sum(weight).alias("weight"), F.sum(weight * F.col("value")).alias("total")) \
-        .groupBy("timeseriesdata_id").agg(
-            (F.sum("total") / F.sum("weight")).alias("mean"),
-            F.map_from_entries(F.collect_list(F.struct("at", F.col("total") / F.col("weight")))).alias("profile"))  # 24 at most
+    weight = lambda h: F.when(F.col(f"n{h}") > 0, F.pow(F.lit(0.5), F.least(
+        F.greatest(F.lit(last) - hour_at(h), F.lit(0)) / (24 * half_life_days), F.lit(1000.0))))
+    days = hour_sums(measured(clean).where((F.col("ds") < ds) & (F.abs("value") < float("inf"))),
+                     ["ds", "timeseriesdata_id"], F.floor(F.col("epoch_seconds") / 3600))
+    sums = days.groupBy("timeseriesdata_id").agg(
+        *[F.sum(weight(h)).alias(f"weight{h}") for h in HOURS],
+        *[F.sum(weight(h) * F.col(f"total{h}") / F.col(f"n{h}")).alias(f"total{h}") for h in HOURS])
+    whole = lambda part: sum((F.coalesce(f"{part}{h}", F.lit(0.0)) for h in HOURS), F.lit(0.0))
+    profile = sums.select("timeseriesdata_id", (whole("total") / whole("weight")).alias("mean"),
+                          F.array(*[F.col(f"total{h}") / F.col(f"weight{h}") for h in HOURS]).alias("profile"))
     return profile.select("timeseriesdata_id", "mean", "profile", F.explode(F.sequence(F.lit(last - 23), F.lit(last))).alias("_hour")).select(
         "timeseriesdata_id", F.timestamp_seconds(F.col("_hour") * 3600).alias("hour"),
-        F.coalesce(F.try_element_at("profile", F.pmod("_hour", F.lit(24))), "mean").alias("predicted_value"))
+        F.coalesce(F.get("profile", F.pmod("_hour", F.lit(24))), "mean").alias("predicted_value"))
