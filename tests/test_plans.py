@@ -48,6 +48,12 @@ def test_hours_are_counted_per_series_and_day(spark, small_dir, name):
     assert keys and all(k.count("#") == 2 for k in keys), keys
 
 
+@pytest.mark.parametrize("name", ["forecast_next_day", "station_air_quality_index", "neighbour_outliers", "daily_max_8h_mean"])
+def test_hours_of_a_day_share_a_row(spark, small_dir, name):
+    keys = re.findall(r"keys=\[(.*?)\]", _plan(getattr(q, name)(spark, small_dir)))
+    assert keys and not [k for k in keys if "hour" in k or "_groupingexpression" in k], keys
+
+
 def test_dates_are_written_without_sorting(spark, scratch_dir):
     spark.sql(f"CREATE TABLE dated_rows (x bigint, ds string) USING parquet PARTITIONED BY (ds) LOCATION '{scratch_dir}/t'")
     plan = lambda: spark.sql("EXPLAIN INSERT INTO dated_rows SELECT id, string(id % 3) FROM range(9)").first()[0]
