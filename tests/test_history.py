@@ -56,6 +56,12 @@ def test_repeated_requests_hold_every_series_once(spark):
     assert sorted((r["ds"], i) for r in asked for i in r["requested_ids"]) == sorted(tuple(r) for r in missing.collect())
 
 
+def test_only_run_dates_are_broadcast_to_deal_requests(spark):
+    missing = spark.createDataFrame([("d1", f"s{i}") for i in range(57)], "ds string, timeseriesdata_id string")
+    plan = responses.requests_to_repeat(missing, 10)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "BuildRight" in plan and "BuildLeft" not in plan
+
+
 def test_run_dates_take_the_newest_catalog_before_them():
     pairs = dated_catalogs.catalog_dates(["2024-03-10", "2024-03-01"], ["2024-02-29", "2024-03-01", "2024-03-09", "2024-03-10", "2024-04-01"])
     assert pairs == [("2024-03-01", "2024-03-01"), ("2024-03-01", "2024-03-09"), ("2024-03-10", "2024-03-10"), ("2024-03-10", "2024-04-01")]
