@@ -9,7 +9,7 @@ import random
 from pyspark.sql import functions as F
 
 from airlens import entrypoints
-from airlens.operators import episodes, forecasts
+from airlens.operators import episodes, forecasts, hourly
 from airlens.sources import tables
 
 HOUR = 3600
@@ -84,3 +84,24 @@ def test_stations_close_together_are_not_linked_in_pairs(spark, monkeypatch):
     found = episodes.pollution_episodes(report, spots, {"a": 1.0}).collect()
     assert [(r["first_ds"], r["last_ds"], r["stations"], r["station_days"]) for r in found] == [("2024-03-01", "2024-03-03", 60, 180)]
     assert sizes == [2]
+
+
+def test_many_stations_at_one_position_are_not_compared_in_pairs(spark, monkeypatch):
+    compared = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def distance(lon, lat, other_lon, other_lat):
+        compared.add(1)
+        return abs(lat - other_lat) * 111.0
+
+    monkeypatch.setattr(hourly, "haversine_km", distance)
+    # 200 stations at one position and two others 11 km north of it.
+    rows = [((i,), ([4.0, 50.0 if i < 200 else 50.1],)) for i in range(202)]
+    stations = spark.createDataFrame(rows, "properties struct<id:bigint>, geometry struct<coordinates:array<float>>")
+    flat = stations.select(F.col("properties.id").alias("station_id"), F.lit("101").alias("timeseries_category_id"))
+    found = {}
+    for r in hourly.nearest_stations(stations, flat).collect():
+        found.setdefault(r["station_id"], set()).add(r["neighbour_id"])
+    assert len(found) == 202 and found[2] == {0, 1, 3, 4, 5} and found[150] == {0, 1, 2, 3, 4}
+    assert found[200] == {201, 0, 1, 2, 3} and found[201] == {200, 0, 1, 2, 3}
+    assert compared.value < 1000
