@@ -205,6 +205,22 @@ def series_station_mismatch(series: DataFrame, stations: DataFrame) -> DataFrame
     return joined.select("timeseries_id", "series_station_id", "catalog_station_ids", status.alias("status"))
 
 
+def _series_batches(batches: DataFrame) -> DataFrame:
+    """``(ds, timeseriesdata_id, all)``: each series' batches of a run date as an array of ``(role, values)``.
+
+    Batches are shuffled as they are, so a task holds arrays of points and no entry for each point.
+    """
+    return batches.where(F.size("values") > 0).select("ds", "timeseriesdata_id", "role", "values") \
+        .repartition("ds", "timeseriesdata_id").groupBy("ds", "timeseriesdata_id") \
+        .agg(F.collect_list(F.struct("role", "values")).alias("all"))
+
+
+def _in_order(batches: str) -> Column:
+    """All points of an array of batches by timestamp, role and value; NULL comes first and NaN last."""
+    return F.sort_array(F.flatten(F.transform(batches, lambda b: F.transform(b["values"], lambda p: F.struct(
+        p["timestamp"].alias("timestamp"), b["role"].alias("role"), p["value"].alias("value"))))))
+
+
 def duplicate_deliveries(raw: DataFrame) -> DataFrame:
     """Repeated batches over all landings and repeated points within the latest landing."""
     # Rows are compared through a 128-bit fingerprint (two independent 64-bit
@@ -219,14 +235,18 @@ def duplicate_deliveries(raw: DataFrame) -> DataFrame:
     rows = raw.groupBy("ds", F.col("values").isNull().alias("_null"), h1.alias("_h1"), h2.alias("_h2")) \
         .agg(F.count(F.lit(1)).alias("_n")) \
         .groupBy("ds").agg(F.sum(F.col("_n") - 1).cast("long").alias("duplicate_rows"))
-    # Values conflict if they differ, or if only some are NULL; NaN equals NaN.
-    mixed = (F.min("value") != F.max("value")) | (F.count("value").between(1, F.count(F.lit(1)) - 1))
-    pts = points(latest_landing(raw)).groupBy("ds", "timeseriesdata_id", "timestamp").agg(
-        F.count(F.lit(1)).alias("_n"), F.when(mixed, 2).otherwise(1).alias("_v")
-    ).groupBy("ds").agg(
-        (F.sum("_n") - F.count(F.lit(1))).cast("long").alias("duplicate_points"),
-        F.count(F.when(F.col("_v") > 1, True)).cast("long").alias("conflicting_points"),
-    )
+    before = lambda i: F.get("points", i - 1)
+    # Values are in order, so they conflict where one differs from the value before it; NaN equals NaN.
+    conflicts = F.filter("points", lambda p, i: (i > 0) & before(i)["timestamp"].eqNullSafe(p["timestamp"])
+                         & ~before(i)["value"].eqNullSafe(p["value"]))
+    times = lambda some: F.size(F.array_distinct(some["timestamp"]))
+    series = _series_batches(latest_landing(raw).withColumn("role", F.lit(1))) \
+        .withColumn("found", F.flatten("all.values")).withColumn("repeated", F.size("found") - times(F.col("found")))
+    # Only series with a repeated time are put in order.
+    pts = series.withColumn("points", F.when(F.col("repeated") > 0, _in_order("all"))) \
+        .select("ds", "repeated", F.when(F.col("repeated") > 0, times(conflicts)).otherwise(0).alias("conflicts")) \
+        .groupBy("ds").agg(F.sum("repeated").cast("long").alias("duplicate_points"),
+                           F.sum("conflicts").cast("long").alias("conflicting_points"))
     out = rows.join(pts, on="ds", how="left")
     return out.select(
         "ds", "duplicate_rows",

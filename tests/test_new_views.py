@@ -69,6 +69,17 @@ def test_duplicates_tell_null_from_empty_and_nan(spark):
     assert readings.run_dates(raw) == ["2024-03-01"]
 
 
+def test_points_are_checked_without_a_row_for_each(spark):
+    nan = math.nan
+    first, last = [(1, 1.0), (2, nan), (3, None), (3, 2.0)], [(1, 1.0), (1, 5.0), (2, nan), (3, 2.0), (4, None)]
+    raw = spark.createDataFrame([(1, first), (2, last[:2]), (2, last[2:])], "at long, `values` array<struct<timestamp:bigint,value:double>>") \
+        .selectExpr("'2024-03-01' ds", "timestamp_seconds(at) landed_at", "'7' timeseriesdata_id", "`values`")
+    repeated = quality.duplicate_deliveries(raw)
+    row = repeated.first()
+    assert (row["duplicate_rows"], row["duplicate_points"], row["conflicting_points"]) == (0, 1, 1)
+    assert "Generate" not in repeated._jdf.queryExecution().executedPlan().toString()
+
+
 def test_sorted_reports_are_in_order(spark, small_dir):
     from airlens import entrypoints as q
 
