@@ -273,19 +273,17 @@ def late_landings(raw: DataFrame) -> DataFrame:
         F.count(F.when(F.col("_role") == 1, True)).alias("rows_first"),
         F.count(F.when(F.col("_role") == 2, True)).alias("rows_last"),
     )
-    keys = points(tagged.select("ds", "_role", "timeseriesdata_id", "values")).groupBy(
-        "ds", "timeseriesdata_id", "timestamp"
-    ).agg(
-        F.max(F.when(F.col("_role") == 1, True)).alias("_in_first"),
-        F.max(F.when(F.col("_role") == 2, True)).alias("_in_last"),
-        F.max(F.when(F.col("_role") == 1, F.col("value"))).alias("_v1"),
-        F.max(F.when(F.col("_role") == 2, F.col("value"))).alias("_v2"),
-    )
-    changes = keys.groupBy("ds").agg(
-        F.count(F.when(F.col("_in_last") & F.col("_in_first").isNull(), True)).alias("points_added"),
-        F.count(F.when(F.col("_in_last") & F.col("_in_first") & ~F.col("_v1").eqNullSafe(F.col("_v2")), True))
-        .alias("values_revised"),
-    )
+    after, before = (lambda i: F.get("points", i + 1)), (lambda i: F.get("keys", i - 1))
+    # The last of a landing's points at a time has the greatest value.
+    keys = F.filter("points", lambda p, i: after(i).isNull() | ~after(i)["timestamp"].eqNullSafe(p["timestamp"])
+                    | (after(i)["role"] != p["role"]))
+    in_first = lambda p, i: (i > 0) & before(i)["timestamp"].eqNullSafe(p["timestamp"])
+    added = F.filter("keys", lambda p, i: (p["role"] == 2) & ~in_first(p, i))
+    revised = F.filter("keys", lambda p, i: (p["role"] == 2) & in_first(p, i) & ~before(i)["value"].eqNullSafe(p["value"]))
+    changes = _series_batches(tagged.withColumnRenamed("_role", "role")) \
+        .select("ds", _in_order("all").alias("points")).select("ds", keys.alias("keys")) \
+        .select("ds", F.size(added).alias("added"), F.size(revised).alias("revised")) \
+        .groupBy("ds").agg(F.sum("added").alias("points_added"), F.sum("revised").alias("values_revised"))
     out = per_ds.join(row_counts, on="ds", how="left").join(changes, on="ds", how="left")
     return out.select(
         "ds", "first_landed_at", "last_landed_at", "landings",

@@ -74,10 +74,13 @@ def test_points_are_checked_without_a_row_for_each(spark):
     first, last = [(1, 1.0), (2, nan), (3, None), (3, 2.0)], [(1, 1.0), (1, 5.0), (2, nan), (3, 2.0), (4, None)]
     raw = spark.createDataFrame([(1, first), (2, last[:2]), (2, last[2:])], "at long, `values` array<struct<timestamp:bigint,value:double>>") \
         .selectExpr("'2024-03-01' ds", "timestamp_seconds(at) landed_at", "'7' timeseriesdata_id", "`values`")
-    repeated = quality.duplicate_deliveries(raw)
+    late, repeated = quality.late_landings(raw), quality.duplicate_deliveries(raw)
+    row = late.first()
+    assert (row["rows_first"], row["rows_last"], row["points_added"], row["values_revised"]) == (1, 2, 1, 1)
     row = repeated.first()
     assert (row["duplicate_rows"], row["duplicate_points"], row["conflicting_points"]) == (0, 1, 1)
-    assert "Generate" not in repeated._jdf.queryExecution().executedPlan().toString()
+    for found in (late, repeated):
+        assert "Generate" not in found._jdf.queryExecution().executedPlan().toString()
 
 
 def test_sorted_reports_are_in_order(spark, small_dir):
