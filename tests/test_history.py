@@ -6,11 +6,13 @@ import json
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from airlens.operators import place_estimates, readings, sensors, series_versions
+from airlens.operators.reports import stamp_station_series
 from airlens.plans import dated_catalogs, responses
 from airlens.plans.workspace import Lake
-from airlens.schemas import READINGS_BATCH
+from airlens.schemas import READINGS_BATCH, STATION_AVERAGE_COLUMNS
 from airlens.sources import tables
 from airlens.sources.files import read_days
 
@@ -119,3 +121,17 @@ def test_versions_end_when_a_series_drops_out(spark, small_dir):
     assert {(r["series_id"], r["uom"], r["valid_from"], r["valid_to"]) for r in found.collect()} == {
         ("a", "x", "1", "3"), ("a", "x", "4", None), ("b", None, "1", "3"), ("b", "y", "3", None), ("0a", "x", "3", "4")}
     assert {r["series_id"] for r in series_versions.at_date(found, "3").collect()} == {"b", "0a"}
+
+
+def test_station_rows_take_the_means_of_their_own_catalog(spark):
+    # Made-up catalogs for the test: a series that moves between them, and one that reports nothing.
+    columns = [c for c in STATION_AVERAGE_COLUMNS if c not in ("ds", "average_value")]
+    values = lambda label, series: [{"station_label": label, "timeseries_id": series}.get(c) for c in columns]
+    rows = [("s1", ["2024-03-01", "2024-03-02"], *values("old", "7")), ("s2", ["2024-03-03"], *values("new", "7")),
+            ("s2", ["2024-03-03"], *values("silent", "8"))]
+    stations = spark.createDataFrame(rows, "snapshot_ds string, _days array<string>, " + ", ".join(f"{c} string" for c in columns))
+    means = spark.createDataFrame([("s1", "2024-03-01", 7, 1.0), ("s2", "2024-03-03", 7, 3.0)],
+                                  "snapshot_ds string, ds string, timeseriesdata_id int, average_value double")
+    got = stamp_station_series(stations, means, ("snapshot_ds",))
+    assert sorted(tuple(r) for r in got.select("ds", "station_label", F.coalesce("average_value", F.lit(-1.0))).collect()) == [
+        ("2024-03-01", "old", 1.0), ("2024-03-02", "old", -1.0), ("2024-03-03", "new", 3.0), ("2024-03-03", "silent", -1.0)]
